@@ -1,0 +1,23 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension, in rows, that is ever shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+                       ) -> DataFrame:
+    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows``.
+
+    The check counts at most ``max_rows + 1`` rows, so its cost is bounded
+    whatever the table's size. Beyond the bound the plain DataFrame is
+    returned and Spark plans a shuffle join (adaptive execution may still
+    switch to a broadcast from runtime sizes, and splits skewed partitions).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
