@@ -75,4 +75,45 @@ rollup AS (
 purchases AS (
   SELECT product_id, count(*) AS purchases FROM lines_all
   WHERE product_id IS NOT NULL GROUP BY product_id
+),
+rfm_in AS (
+  SELECT client, avg_last_days, orders, products,
+         coalesce(products, 0) AS monetary_input FROM profile
+),
+rfm_sorted AS (
+  SELECT list_sort(list(avg_last_days)) AS r, list_sort(list(orders)) AS f,
+         list_sort(list(monetary_input)) AS m, count(*) AS n FROM rfm_in
+),
+rfm_splits AS (
+  SELECT DISTINCT 'r' AS c, r[greatest(1, CAST(ceil(CAST(i AS DOUBLE) / 10 * n) AS BIGINT))] AS s
+  FROM rfm_sorted, (SELECT range AS i FROM range(1, 10))
+  UNION
+  SELECT DISTINCT 'f', CAST(f[greatest(1, CAST(ceil(CAST(i AS DOUBLE) / 10 * n) AS BIGINT))] AS DOUBLE)
+  FROM rfm_sorted, (SELECT range AS i FROM range(1, 10))
+  UNION
+  SELECT DISTINCT 'm', CAST(m[greatest(1, CAST(ceil(CAST(i AS DOUBLE) / 10 * n) AS BIGINT))] AS DOUBLE)
+  FROM rfm_sorted, (SELECT range AS i FROM range(1, 10))
+),
+deciles AS (
+  SELECT client, avg_last_days, orders, products,
+         CAST((SELECT count(*) FROM rfm_splits WHERE c = 'r' AND s <= avg_last_days) AS DOUBLE) AS recency,
+         CAST((SELECT count(*) FROM rfm_splits WHERE c = 'f' AND s <= orders) AS DOUBLE) AS frequency,
+         CAST((SELECT count(*) FROM rfm_splits WHERE c = 'm' AND s <= monetary_input) AS DOUBLE) AS monetary
+  FROM rfm_in
+),
+fixed_seg AS (
+  SELECT client, recency, frequency, monetary,
+         CAST(floor((frequency + monetary) / 5) AS INTEGER) AS segment FROM deciles
+),
+seg_orders AS (
+  SELECT o.order_id, o.user_id AS client_id, s.segment
+  FROM orders_d o JOIN fixed_seg s ON o.user_id = s.client
+),
+transactions AS (
+  SELECT l.order_id AS basket_id,
+         coalesce(list_sort(list(DISTINCT c.product_name) FILTER (WHERE c.product_name IS NOT NULL)), []) AS items,
+         count(l.product_id) AS k, so.client_id, so.segment
+  FROM lines_all l JOIN seg_orders so ON l.order_id = so.order_id
+  LEFT JOIN cat c ON l.product_id = c.product_id
+  GROUP BY l.order_id, so.client_id, so.segment
 )
