@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from basketry.plans import mining, segments, tables
+from basketry.plans import jobs, mining, segments, tables
+from basketry.streaming import jobs as streams
 
 
 def _pick(module, names):
@@ -33,4 +34,12 @@ JOBS = {
         "frequent_itemsets", "association_rules", "segment_rules",
         "recommend_items", "category_association_rules",
         "department_frequent_itemsets", "segment_top_products")),
+    **_pick(jobs, (
+        "curate_retail_tables", "reuse_or_rebuild_curated", "validate_order_feed",
+        "segment_clients_by_rfm", "export_segments", "upsert_shopper_profiles",
+        "retail_analytics_end_to_end", "exploratory_report")),
+    **_pick(streams, (
+        "stream_basket_lines", "stream_upsert_shopper_profiles", "stream_dedupe_orders",
+        "stream_hourly_store_orders", "stream_late_orders", "stream_client_counters",
+        "stream_product_purchases")),
 }
