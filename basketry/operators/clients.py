@@ -10,11 +10,11 @@ Definitions the rest of the project relies on:
 * monetary (``products``) counts order lines, not money and not distinct
   products.
 
-Everything here is computed from de-duplicated orders and from the basket
-table of :func:`basketry.operators.curation.basket_rollup` (one row per
-basket), never from individual lines, and every per-client table is the
-result of an aggregation on the client key, so the joins that assemble the
-profile find both sides already partitioned on it.
+Everything here is computed from de-duplicated orders and per-order line
+counts (one row per order or basket), never by joining individual lines:
+lines are counted per ``order_id`` map-side before any shuffle. The client
+table itself is one chain of aggregations (per order, per client and hour,
+per client), so each feed is read once and nothing is joined back.
 """
 
 from __future__ import annotations
@@ -118,15 +118,62 @@ def client_weekday_pivot(rollup: DataFrame) -> DataFrame:
     return _line_features(rollup).select("client", *WEEKDAYS)
 
 
-def client_profile(orders: DataFrame, rollup: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """One row per distinct order: its fields and its line counts.
+
+    Lines are counted per order first, then joined to the de-duplicated
+    orders; both sides are aggregates on ``order_id``, so the join needs no
+    further shuffle. Orders without lines keep ``lines`` NULL.
+    """
+    per_order = (prior.select("order_id", "product_id")
+                 .unionByName(train.select("order_id", "product_id"))
+                 .groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.count("product_id").alias("products")))
+    return distinct_orders(orders, ORDER_FIELDS).join(per_order, "order_id", "left")
+
+
+def client_profile(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
     """The client table: one row per client with a recency value.
 
-    Clients with orders but no lines keep NULL products, weekday counts and
-    typical hour.
+    One chain of aggregations over :func:`order_facts`, first per (client,
+    hour) and then per client, yields every feature at once: order counts
+    and mean gap, line counts per weekday, and the typical hour. The lines
+    and orders are each read once. Clients with orders but no lines keep
+    NULL products, weekday counts and typical hour.
     """
-    base = (order_client_stats(orders).where(F.col("complete_orders") > 0)
-            .select("client", "avg_last_days", "orders"))
-    hours = client_typical_hour(client_hour_activity(rollup))
-    return (base.join(_line_features(rollup), "client", "left")
-            .join(hours, "client", "left")
-            .select(*PROFILE_COLUMNS))
+    complete = F.lit(True)
+    for c in ORDER_FIELDS:
+        complete = complete & F.col(c).isNotNull()
+    has_lines = F.col("lines").isNotNull()
+    per_hour = (order_facts(orders, prior, train)
+                .where(F.col("user_id").isNotNull())
+                .groupBy(F.col("user_id").alias("client"),
+                         F.col("order_hour_of_day").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("orders"),
+                     F.count(F.when(complete, 1)).alias("complete_orders"),
+                     F.sum(F.when(complete, F.col("days_since_prior_order"))).alias("gap_sum"),
+                     F.count(F.when(has_lines, 1)).alias("baskets"),
+                     F.sum("products").alias("hour_products"),
+                     F.sum("lines").alias("lines"),
+                     *[F.sum(F.when(F.col("order_dow") == d, F.col("lines")).otherwise(F.lit(0)))
+                       .alias(name) for d, name in enumerate(WEEKDAYS)]))
+    best = F.max(F.when(F.col("baskets") > 0, F.struct(
+        F.col("baskets"), F.col("hour_products"), F.col("hour").isNotNull(),
+        -F.col("hour"), F.col("hour").alias("h"))))
+    per_client = (per_hour.groupBy("client")
+                  .agg(F.sum("orders").alias("orders"),
+                       F.sum("complete_orders").alias("complete_orders"),
+                       F.sum("gap_sum").alias("gap_sum"),
+                       F.sum("baskets").alias("baskets"),
+                       F.sum("lines").alias("products"),
+                       *[F.sum(name).alias(name) for name in WEEKDAYS],
+                       best.alias("_best")))
+    lined = F.col("baskets") > 0
+    return (per_client.where(F.col("complete_orders") > 0)
+            .select("client",
+                    (F.col("gap_sum") / F.col("complete_orders")).alias("avg_last_days"),
+                    "orders",
+                    F.when(lined, F.col("products")).alias("products"),
+                    *[F.when(lined, F.col(name)).alias(name) for name in WEEKDAYS],
+                    F.col("_best.h").alias("typical_hour")))

@@ -41,7 +41,7 @@ def build_curated(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     prior, train, orders = raw["order_lines_prior"], raw["order_lines_train"], raw["shop_orders"]
     return {
         "lines": T.basket_lines(prior, train, orders),
-        "clients": C.client_profile(orders, T.basket_rollup(prior, train, orders)),
+        "clients": C.client_profile(orders, prior, train),
         "catalog": T.product_catalog(raw["products"], raw["aisles"], raw["departments"]),
     }
 
@@ -130,7 +130,7 @@ def segment_clients_by_rfm(spark: SparkSession, folder: str,
     out_dir = out_dir or default_dir(spark, "segments", fresh=True)
     prior, train = read_feed(spark, folder, "order_lines_prior"), read_feed(spark, folder, "order_lines_train")
     orders = read_feed(spark, folder, "shop_orders")
-    clients = C.client_profile(orders, T.basket_rollup(prior, train, orders))
+    clients = C.client_profile(orders, prior, train)
     return run_segmentation(spark, clients, out_dir).segments
 
 
@@ -189,7 +189,7 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = load_raw_tables(spark, folder)
     prior, train, orders = raw["order_lines_prior"], raw["order_lines_train"], raw["shop_orders"]
     rollup = T.basket_rollup(prior, train, orders)
-    clients = C.client_profile(orders, rollup)
+    clients = C.client_profile(orders, prior, train)
     cat = T.product_catalog(raw["products"], raw["aisles"], raw["departments"])
     purchases = R.product_purchases(prior, train)
     from basketry.plans.tables import table_overview

@@ -37,7 +37,8 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clients(spark: SparkSession, folder: str) -> DataFrame:
-    return C.client_profile(_orders(spark, folder), _rollup(spark, folder))
+    prior, train = order_lines(spark, folder)
+    return C.client_profile(_orders(spark, folder), prior, train)
 
 
 def _purchases(spark, folder):

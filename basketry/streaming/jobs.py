@@ -6,32 +6,26 @@ point without losing or repeating rows. Run once with ``availableNow`` it
 processes everything present and stops; the final tables then hold exactly
 what the batch jobs compute from the same files.
 
-Order lines and orders can arrive in either order and orders are re-delivered.
-:func:`order_line_events` pairs them with one stateful operator keyed by
-``order_id`` (``applyInPandasWithState``; state lives in the RocksDB store):
-it remembers each order's client, hour and weekday once seen, and emits
-
-* ``line`` events: a line whose order is already known, fully enriched;
-* ``pending`` events: a line whose order has not arrived, with NULL order
-  fields (the state counts them);
-* ``order`` events: the first delivery of an order, carrying its fields and
-  the number of pending lines it resolves. Copies of an order emit nothing.
-
-The enriched line table is then the ``line`` events plus the ``pending``
-events completed from their ``order`` event, if one ever came; a line whose
-order never arrives keeps NULLs. Client counters are a streaming aggregate of
-the same events. A stream-stream join could not do this: without an event
-time on lines it cannot emit NULL rows for unmatched lines, nor bound state.
+Order lines and orders arrive in either order, and orders are re-delivered.
+:func:`order_baskets` keeps one streaming aggregate per ``order_id`` over
+both feeds, entirely in the JVM with state in the RocksDB store: the order's
+fields (the maximum of a struct, so copies change nothing and a missing order
+leaves NULLs), whether the order has arrived, and the list of its lines'
+products (as structs, so NULL products are kept). Each micro-batch upserts
+the orders it touched. The enriched line table is that per-order table with
+its product lists exploded, so a line seen before its order is enriched as
+soon as the order arrives, and a line whose order never comes keeps NULL
+fields. Per-client order and line counts are a roll-up of the same per-order
+table. A stream-stream join could not do this: lines carry no event time, so
+a left join could neither emit unmatched lines nor bound its state.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketry.operators.profiles import SHOPPER_COLUMNS, STATE_COLUMNS
 from basketry.session import work_root
@@ -39,123 +33,73 @@ from basketry.streaming.sinks import LatestTable, append_table, feed_stream
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
-EVENT_SCHEMA = ("kind string, basket_id bigint, product_id bigint, client_id bigint, "
-                "purchase_hour int, purchase_day int, lines bigint")
-_PAIR_STATE = "known boolean, client_id bigint, purchase_hour int, purchase_day int, pending bigint"
-_INPUT_COLUMNS = ["order_id", "kind", "product_id", "user_id", "order_hour_of_day", "order_dow"]
+BASKET_SCHEMA = ("order_id bigint, arrived boolean, client_id bigint, purchase_hour int, "
+                 "purchase_day int, products array<struct<product_id:bigint>>")
 
 
 def _job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or f"{work_root(spark)}/basketry/streams/{job}/{uuid.uuid4().hex}"
 
 
-def _value(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _pair_orders_and_lines(key, batches, state):
-    """Per order_id: emit enriched, pending and order events (see module doc)."""
-    (order_id,) = key
-    if state.exists:
-        known, client, hour, day, pending = state.get
-    else:
-        known, client, hour, day, pending = False, None, None, None, 0
-    rows = pd.concat(list(batches), ignore_index=True)
-    orders = rows[rows["kind"] == "order"]
-    lines = rows[rows["kind"] == "line"]
-    out = []
-    if not known and len(orders):
-        first = orders.iloc[0]
-        known = True
-        client = _value(first["user_id"])
-        hour = _value(first["order_hour_of_day"])
-        day = _value(first["order_dow"])
-        out.append(("order", order_id, None, client, hour, day, pending))
-        pending = 0
-    for product in lines["product_id"]:
-        if known:
-            out.append(("line", order_id, _value(product), client, hour, day, 1))
-        else:
-            out.append(("pending", order_id, _value(product), None, None, None, 1))
-    if not known:
-        pending += len(lines)
-    state.update((known, client, hour, day, pending))
-    frame = pd.DataFrame(out, columns=["kind", "basket_id", "product_id", "client_id",
-                                       "purchase_hour", "purchase_day", "lines"])
-    for col in ("basket_id", "product_id", "client_id", "lines"):
-        frame[col] = frame[col].astype("Int64")
-    for col in ("purchase_hour", "purchase_day"):
-        frame[col] = frame[col].astype("Int32")
-    yield frame
-
-
-def order_line_events(spark: SparkSession, folder: str, files_per_trigger: int | None = None
-                      ) -> DataFrame:
-    """The paired event stream of orders and lines (see module doc)."""
+def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | None = None
+                  ) -> DataFrame:
+    """Streaming per-order aggregate of the order feed and both line feeds."""
+    null_long = F.lit(None).cast("bigint")
     orders = feed_stream(spark, folder, "shop_orders", files_per_trigger).select(
-        "order_id", F.lit("order").alias("kind"), F.lit(None).cast("bigint").alias("product_id"),
-        "user_id", "order_hour_of_day", "order_dow")
+        "order_id", F.lit(True).alias("is_order"), null_long.alias("product_id"),
+        F.struct(F.col("user_id").alias("client_id"),
+                 F.col("order_hour_of_day").alias("purchase_hour"),
+                 F.col("order_dow").alias("purchase_day")).alias("fields"))
+    empty_fields = F.lit(None).cast(
+        "struct<client_id:bigint,purchase_hour:int,purchase_day:int>")
     lines = [feed_stream(spark, folder, name, files_per_trigger).select(
-        "order_id", F.lit("line").alias("kind"), "product_id",
-        F.lit(None).cast("bigint").alias("user_id"),
-        F.lit(None).cast("int").alias("order_hour_of_day"),
-        F.lit(None).cast("int").alias("order_dow"))
+        "order_id", F.lit(False).alias("is_order"), "product_id", empty_fields.alias("fields"))
         for name in ("order_lines_prior", "order_lines_train")]
-    stream = orders.unionByName(lines[0]).unionByName(lines[1]).select(*_INPUT_COLUMNS)
-    return stream.groupBy("order_id").applyInPandasWithState(
-        _pair_orders_and_lines, EVENT_SCHEMA, _PAIR_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def run_order_line_events(spark: SparkSession, folder: str, out_dir: str,
-                          files_per_trigger: int | None = None) -> str:
-    path = f"{out_dir}/events"
-    append_table(order_line_events(spark, folder, files_per_trigger), path,
-                 f"{out_dir}/_checkpoints/events")
-    return path
-
-
-def enriched_lines(events: DataFrame) -> DataFrame:
-    """The basket-line table from the event log."""
-    cols = ["basket_id", "product_id", "client_id", "purchase_hour", "purchase_day"]
-    done = events.where(F.col("kind") == "line").select(*cols)
-    resolved = (events.where(F.col("kind") == "order")
-                .select("basket_id", F.col("client_id").alias("c"),
-                        F.col("purchase_hour").alias("h"), F.col("purchase_day").alias("d")))
-    pending = (events.where(F.col("kind") == "pending").select("basket_id", "product_id")
-               .join(resolved, "basket_id", "left")
-               .select("basket_id", "product_id", F.col("c").alias("client_id"),
-                       F.col("h").alias("purchase_hour"), F.col("d").alias("purchase_day")))
-    return done.unionByName(pending)
+    events = orders.unionByName(lines[0]).unionByName(lines[1])
+    line_item = F.when(~F.col("is_order"), F.struct(F.col("product_id").alias("product_id")))
+    return (events.groupBy("order_id")
+            .agg(F.max("is_order").alias("arrived"),
+                 F.max("fields").alias("fields"),
+                 F.collect_list(line_item).alias("products"))
+            .select("order_id", "arrived", "fields.client_id", "fields.purchase_hour",
+                    "fields.purchase_day", "products"))
+
+
+def run_order_baskets(spark: SparkSession, folder: str, out_dir: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the per-order table current; return its current rows."""
+    table = LatestTable(f"{out_dir}/baskets", ["order_id"])
+    table.sink(order_baskets(spark, folder, files_per_trigger),
+               f"{out_dir}/_checkpoints/baskets")
+    return table.read(spark, BASKET_SCHEMA)
+
+
+def enriched_lines(baskets: DataFrame) -> DataFrame:
+    """The basket-line table: one row per line of the per-order table."""
+    return baskets.select(
+        F.col("order_id").alias("basket_id"), F.explode("products").alias("p"),
+        "client_id", "purchase_hour", "purchase_day").select(
+        "basket_id", "p.product_id", "client_id", "purchase_hour", "purchase_day")
+
+
+def client_counters(baskets: DataFrame) -> DataFrame:
+    """Per client of an arrived order: its orders and its lines."""
+    return (baskets.where(F.col("arrived") & F.col("client_id").isNotNull())
+            .groupBy(F.col("client_id").alias("client"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum(F.size("products")).cast("bigint").alias("products")))
 
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     out_dir = _job_dir(spark, "basket_lines", out_dir)
-    path = run_order_line_events(spark, folder, out_dir, files_per_trigger)
-    return enriched_lines(spark.read.parquet(path))
+    return enriched_lines(run_order_baskets(spark, folder, out_dir, files_per_trigger))
 
 
 def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
-    """Per client: distinct orders and order lines, from the event log.
-
-    A second streaming query reads the event log as it grows and keeps the
-    per-client sums in state; each batch upserts the changed clients.
-    """
     out_dir = _job_dir(spark, "client_counters", out_dir)
-    path = run_order_line_events(spark, folder, out_dir, files_per_trigger)
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(path)
-    is_order = F.col("kind") == "order"
-    counts = (events.where(F.col("client_id").isNotNull())
-              .groupBy(F.col("client_id").alias("client"))
-              .agg(F.sum(F.when(is_order, 1).otherwise(0)).cast("bigint").alias("orders"),
-                   F.sum(F.when(is_order, F.col("lines")).otherwise(1)).cast("bigint")
-                   .alias("products")))
-    table = LatestTable(f"{out_dir}/counters", ["client"])
-    table.sink(counts, f"{out_dir}/_checkpoints/counters")
-    return (table.read(spark, "client bigint, orders bigint, products bigint")
-            .where(F.col("orders") > 0))
+    return client_counters(run_order_baskets(spark, folder, out_dir, files_per_trigger))
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str, out_dir: str | None = None,

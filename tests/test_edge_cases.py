@@ -91,7 +91,7 @@ def raw(spark, tmp_path_factory):
 def test_client_profile(raw):
     orders, prior, train = raw["shop_orders"], raw["order_lines_prior"], raw["order_lines_train"]
     got = {r["client"]: tuple(r)[1:] for r in
-           C.client_profile(orders, T.basket_rollup(prior, train, orders)).collect()}
+           C.client_profile(orders, prior, train).collect()}
     assert got == {
         1: (7.0, 3, 9, 7, 2, 0, 0, 0, 0, 0, 9),
         2: (28.0, 2, 3, 0, 0, 3, 0, 0, 0, 0, 20),
