@@ -1,2 +1,2 @@
 """Reusable column-level and table-level building blocks: statistics,
-quantiles, rankings and guarded joins."""
+quantiles, rankings and saved intermediate tables."""

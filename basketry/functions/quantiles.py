@@ -2,20 +2,19 @@
 
 An exact quantile is the value of 1-based rank ``r = ceil(q * n)``. Sorting a
 whole column in one task, or collecting it, does not scale, so
-:func:`exact_quantiles` narrows each rank down in three distributed passes:
+:func:`exact_quantiles` narrows each rank down in two distributed passes:
 
 1. one aggregate gives ``n`` and, from ``percentile_approx``, a bracket
    ``[lo, hi]`` per quantile that provably holds the answer (the sketch's rank
    error is at most ``n / accuracy``, and the bracket is three errors wide on
    each side);
-2. one aggregate counts, per quantile, the values below ``lo``;
-3. values inside the brackets are counted per distinct value (ties collapse
-   map-side) and a running count per bracket finds the value whose rank
-   reaches ``r``.
+2. one aggregate counts, per bracket, the values below it under a single key
+   and the values inside it per distinct value (ties collapse map-side); a
+   running count per bracket then finds the value whose rank reaches ``r``.
 
 Only the brackets (a few numbers per quantile) and the answers reach the
 driver. Each bracket holds about ``6 n / accuracy`` distinct values at most,
-so the running count in step 3 stays small per task. If a bracket ever missed
+so the running count in step 2 stays small per task. If a bracket ever missed
 (it cannot while the sketch keeps its guarantee) it is widened and the search
 repeats.
 """
@@ -63,34 +62,39 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         if not brackets:
             break
 
-        below = df.agg(*[
-            F.count(F.when(values[c] < F.lit(lo), 1)).alias(f"b_{c}_{i}")
-            for (c, i), (lo, _, _) in brackets.items()]).first()
-
+        # Values below a bracket are counted under one key per bracket (NULL,
+        # which sorts first), values inside it under their own value; the
+        # running count over that order reaches r at the answer.
         parts = []
         for c in {c for c, _ in brackets}:
-            inside = [F.when((values[c] >= F.lit(lo)) & (values[c] <= F.lit(hi)),
-                             F.lit(i))
-                      for (cc, i), (lo, hi, _) in brackets.items() if cc == c]
-            parts.append(df.select(
+            tagged = []
+            for (cc, i), (lo, hi, _) in brackets.items():
+                if cc != c:
+                    continue
+                x = values[c]
+                tagged.append(
+                    F.when(x < F.lit(lo), F.struct(F.lit(i).alias("idx"),
+                                                   F.lit(None).cast("double").alias("x")))
+                    .when(x <= F.lit(hi), F.struct(F.lit(i).alias("idx"), x.alias("x"))))
+            parts.append(df.where(values[c].isNotNull()).select(
                 F.lit(c).alias("name"),
-                F.explode(F.filter(F.array(*inside), lambda v: v.isNotNull())).alias("idx"),
-                values[c].alias("x")))
+                F.explode(F.filter(F.array(*tagged), lambda v: v.isNotNull())).alias("t"))
+                .select("name", "t.idx", "t.x"))
         long = parts[0]
         for p in parts[1:]:
             long = long.unionByName(p)
 
         target = None
         for (c, i), (_, _, r) in brackets.items():
-            need = r - below[f"b_{c}_{i}"]
             cond = (F.col("name") == c) & (F.col("idx") == i)
-            target = (F.when(cond, F.lit(need)) if target is None
-                      else target.when(cond, F.lit(need)))
-        w = Window.partitionBy("name", "idx").orderBy("x")
+            target = (F.when(cond, F.lit(r)) if target is None
+                      else target.when(cond, F.lit(r)))
+        w = Window.partitionBy("name", "idx").orderBy(F.col("x").asc_nulls_first())
         found = (long.groupBy("name", "idx", "x").count()
                  .withColumn("need", target)
                  .withColumn("upto", F.sum("count").over(w))
-                 .where((F.col("upto") >= F.col("need"))
+                 .where(F.col("x").isNotNull()
+                        & (F.col("upto") >= F.col("need"))
                         & (F.col("upto") - F.col("count") < F.col("need")))
                  .select("name", "idx", "x")
                  .collect())

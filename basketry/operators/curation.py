@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.joins import broadcast_if_small
 from basketry.sources.raw import distinct_orders, distinct_products
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered",
@@ -78,10 +77,15 @@ def basket_rollup(prior: DataFrame, train: DataFrame, orders: DataFrame
 def product_catalog(products: DataFrame, aisles: DataFrame,
                     departments: DataFrame) -> DataFrame:
     """One row per product with its aisle name as ``category`` and its
-    department name; NULL where the id is NULL or names nothing."""
+    department name; NULL where the id is NULL or names nothing.
+
+    Aisles and departments are small reference tables (ids are unique), so
+    Spark's size-based planning broadcasts them; the products are grouped on
+    their id once, map-side first.
+    """
     p = distinct_products(products)
-    a = broadcast_if_small(aisles.select("aisle_id", F.col("aisle").alias("category")))
-    d = broadcast_if_small(departments.select("department_id", "department"))
+    a = aisles.select("aisle_id", F.col("aisle").alias("category"))
+    d = departments.select("department_id", "department")
     return (p.join(a, "aisle_id", "left")
             .join(d, "department_id", "left")
             .select("product_id", "product_name", "category", "department"))

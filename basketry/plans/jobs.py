@@ -150,9 +150,8 @@ def export_segments(spark: SparkSession, folder: str, out_dir: str | None = None
 def transactions_from_lines(lines: DataFrame, segments: DataFrame, catalog: DataFrame,
                             item_col: str = "product_name") -> DataFrame:
     """Transactions from a curated line table and any client segmentation."""
-    from basketry.functions.joins import broadcast_if_small
     seg = segments.select(F.col("client").alias("client_id"), "segment")
-    names = broadcast_if_small(catalog.select("product_id", F.col(item_col).alias("item")))
+    names = catalog.select("product_id", F.col(item_col).alias("item"))
     return (lines.join(seg, "client_id")
             .join(names, "product_id", "left")
             .groupBy("basket_id", "client_id", "segment")
