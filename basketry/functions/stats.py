@@ -47,14 +47,30 @@ def _text_struct(name: str) -> Column:
 
 def summary_stats(df: DataFrame, columns: list[str], by: str | None = None,
                   text_columns: list[str] | None = None,
-                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY, exact: bool = False) -> DataFrame:
     """One row per (group,) column: n, mean, sample stddev, min, quartiles, max.
 
     Statistics skip NULLs; ``stddev`` is NULL below two values. Text columns
     (``text_columns``) report their count and their least and greatest value
     in code point order, in ``text_min`` / ``text_max`` columns that appear
-    only when text columns are requested.
+    only when text columns are requested. ``exact=True`` replaces the
+    sketched quartiles by the values of rank ``ceil(q * n)``, found by
+    :func:`basketry.functions.quantiles.exact_quantiles` (ungrouped only).
     """
+    if exact:
+        if by:
+            raise ValueError("exact quartiles are available for ungrouped summaries")
+        from basketry.functions.quantiles import exact_quantiles
+        found = exact_quantiles(df, columns, QUARTILES)
+        out = summary_stats(df, columns, None, text_columns, accuracy)
+        for i, name in enumerate(["p25", "p50", "p75"]):
+            value = F.lit(None).cast("double")
+            for c in columns:
+                q = found[c][i]
+                value = F.when(F.col("column") == F.lit(c),
+                               F.lit(q).cast("double")).otherwise(value)
+            out = out.withColumn(name, value)
+        return out
     text_columns = list(text_columns or [])
     with_text = bool(text_columns)
     structs = [_numeric_struct(c, accuracy, with_text) for c in columns]

@@ -17,6 +17,11 @@ from basketry.functions.stats import summary_stats
 from basketry.operators.clients import WEEKDAYS
 
 
+def preview(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a distributed top-k, not a full sort)."""
+    return df.orderBy(F.asc_nulls_last(key)).limit(n)
+
+
 def baskets_view(rollup: DataFrame) -> DataFrame:
     """One row per basket: non-NULL product lines, client, hour and day."""
     return rollup.select("basket_id", "products", "client_id", "hour", "day")

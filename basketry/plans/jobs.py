@@ -192,8 +192,12 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     cat = T.product_catalog(raw["products"], raw["aisles"], raw["departments"])
     purchases = R.product_purchases(prior, train)
     from basketry.plans.tables import table_overview
+    lines = T.basket_lines(prior, train, orders)
     sections = [
         ("table_overview", table_overview(spark, folder)),
+        ("lines_preview", R.preview(lines, "basket_id", 10)),
+        ("clients_preview", R.preview(clients, "client", 10)),
+        ("catalog_preview", R.preview(cat, "product_id", 30)),
         ("basket_size_summary", R.basket_size_summary(rollup)),
         ("baskets_by_hour", R.baskets_by_hour(rollup)),
         ("baskets_by_day", R.baskets_by_day(rollup)),

@@ -65,3 +65,36 @@ def test_export_round_trip(spark, sf0001, scratch_dir):
     back = jobs.export_segments(spark, sf0001, scratch_dir)
     assert dict(back.dtypes)["prediction"] == "int"
     assert back.count() == tables.client_profile(spark, sf0001).count()
+
+
+def test_curated_csv_round_trip(spark, scratch_dir):
+    # Made-up rows: names with commas, doubled quotes and non-ASCII letters.
+    catalog = spark.createDataFrame(
+        [(1, 'Tray 9" Round, Blue', "kitchen", "home"), (2, "Jalapeño Dip", None, None)],
+        curated.CURATED_SCHEMAS["catalog"])
+    curated.write_table(catalog, f"{scratch_dir}/catalog", "csv")
+    back = curated.read_table(spark, f"{scratch_dir}/catalog",
+                              curated.CURATED_SCHEMAS["catalog"], "csv")
+    assert sorted(back.collect()) == sorted(catalog.collect())
+
+
+def test_segmentation_job_reports_and_exports(spark, sf0001, scratch_dir):
+    from basketry.operators import clients as C
+    orders = read_feed(spark, sf0001, "shop_orders")
+    prior = read_feed(spark, sf0001, "order_lines_prior")
+    train = read_feed(spark, sf0001, "order_lines_train")
+    run = jobs.run_segmentation(spark, C.client_profile(orders, prior, train), scratch_dir,
+                                ks=[3, 4])
+    assert run.k in (3, 4)
+    assert {k for k, _ in run.cv_scores} == {3, 4}
+    assert run.exported_rows == run.segments.count()
+    assert run.segments.select("segment").distinct().count() <= run.k
+    assert sum(r["size"] for r in run.centers.collect()) == run.exported_rows
+    assert -1.0 <= run.silhouette <= 1.0
+
+
+def test_end_to_end_writes_rules(spark, sf0001, scratch_dir):
+    rules = jobs.retail_analytics_end_to_end(spark, sf0001, scratch_dir)
+    assert set(rules.columns) == {"segment", "antecedent", "consequent", "confidence",
+                                  "lift", "support"}
+    assert rules.where("confidence < 0.15").count() == 0

@@ -102,3 +102,10 @@ def test_approximate_scores_stay_near_exact(spark, sf001):
     assert approx.keys() == exact.keys()
     moved = sum(1 for c in approx for s in S.RFM_SCORES if approx[c][s] != exact[c][s])
     assert moved <= 0.01 * 3 * len(approx)
+
+
+def test_exact_summary_quartiles(spark):
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 4, 2, 3, 3, 9, 7]], "x double")
+    row = summary_stats(df, ["x"], exact=True).first()
+    ordered = sorted([5, 1, 4, 2, 3, 3, 9, 7])
+    assert (row["p25"], row["p50"], row["p75"]) == (ordered[1], ordered[3], ordered[5])
