@@ -21,28 +21,31 @@ QUARTILES = [0.25, 0.5, 0.75]
 DEFAULT_ACCURACY = 10_000
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _numeric_struct(name: str, accuracy: int, with_text: bool) -> Column:
-    x = F.col(f"`{name}`").cast("double")
-    q = F.percentile_approx(x, QUARTILES, accuracy)
-    fields = [
-        F.lit(name).alias("column"),
-        F.count(x).alias("n"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("stddev"),
-        F.min(x).alias("min"),
-        q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
-        F.max(x).alias("max"),
-    ]
-    if with_text:
-        fields += [F.lit(None).cast("string").alias(f) for f in TEXT_FIELDS]
-    return F.struct(*fields)
+    # One SQL expression per column, parsed in a single call to the JVM.
+    x = f"CAST({_quote(name)} AS DOUBLE)"
+    q = f"percentile_approx({x}, array(0.25, 0.5, 0.75), {int(accuracy)})"
+    text = (", 'text_min', CAST(NULL AS STRING), 'text_max', CAST(NULL AS STRING)"
+            if with_text else "")
+    return F.expr(
+        f"named_struct('column', {_text(name)}, 'n', count({x}), 'mean', avg({x}), "
+        f"'stddev', stddev_samp({x}), 'min', min({x}), 'p25', {q}[0], 'p50', {q}[1], "
+        f"'p75', {q}[2], 'max', max({x}){text})")
 
 
 def _text_struct(name: str) -> Column:
-    s = F.col(f"`{name}`").cast("string")
-    nulls = [F.lit(None).cast("double").alias(f) for f in NUMERIC_FIELDS[1:]]
-    return F.struct(F.lit(name).alias("column"), F.count(s).alias("n"),
-                    *nulls, F.min(s).alias("text_min"), F.max(s).alias("text_max"))
+    s = f"CAST({_quote(name)} AS STRING)"
+    nulls = ", ".join(f"'{f}', CAST(NULL AS DOUBLE)" for f in NUMERIC_FIELDS[1:])
+    return F.expr(f"named_struct('column', {_text(name)}, 'n', count({s}), {nulls}, "
+                  f"'text_min', min({s}), 'text_max', max({s}))")
 
 
 def summary_stats(df: DataFrame, columns: list[str], by: str | None = None,

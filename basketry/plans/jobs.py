@@ -181,20 +181,30 @@ def retail_analytics_end_to_end(spark: SparkSession, folder: str,
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every exploratory report in one run, one JSON record per report row.
 
-    Columns: ``report`` (its name), ``position`` (row order within the
-    report) and ``record`` (the row as JSON). The sections share their scans
-    and shuffles: Spark reuses identical exchanges across the union.
+    Columns: ``report`` (its name), ``position`` (the rank, for rankings) and
+    ``record`` (the row as JSON). The four tables every section derives from
+    (baskets, clients, catalogue, purchases per product) are computed once
+    and saved; the sections then read those small tables instead of
+    re-joining the line feeds each time.
     """
     raw = load_raw_tables(spark, folder)
     prior, train, orders = raw["order_lines_prior"], raw["order_lines_train"], raw["shop_orders"]
-    rollup = T.basket_rollup(prior, train, orders)
-    clients = C.client_profile(orders, prior, train)
-    cat = T.product_catalog(raw["products"], raw["aisles"], raw["departments"])
-    purchases = R.product_purchases(prior, train)
-    from basketry.plans.tables import table_overview
+    rollup = materialize(T.basket_rollup(prior, train, orders))
+    clients = materialize(C.client_profile(orders, prior, train))
+    cat = materialize(T.product_catalog(raw["products"], raw["aisles"], raw["departments"]))
+    purchases = materialize(R.product_purchases(prior, train))
     lines = T.basket_lines(prior, train, orders)
+    overview = None
+    for name, df, cols in [("lines", prior.select("order_id").unionByName(
+                                train.select("order_id")), T.BASKET_LINE_COLUMNS),
+                           ("clients", clients, C.PROFILE_COLUMNS),
+                           ("catalog", cat, cat.columns)]:
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.array(*[F.lit(c) for c in cols]).alias("columns"))
+        overview = row if overview is None else overview.unionByName(row)
     sections = [
-        ("table_overview", table_overview(spark, folder)),
+        ("table_overview", overview),
         ("lines_preview", R.preview(lines, "basket_id", 10)),
         ("clients_preview", R.preview(clients, "client", 10)),
         ("catalog_preview", R.preview(cat, "product_id", 30)),

@@ -97,13 +97,11 @@ def conform(df: DataFrame, feed: Feed, source: str = "") -> DataFrame:
             where = f" in {source}" if source else ""
             raise MissingColumnError(
                 f"required column '{col}' of {feed.name} is missing{where}")
-    out = []
+    exprs = []
     for col, typ in feed.columns:
-        if col.lower() in present:
-            out.append(F.col(present[col.lower()]).cast(typ).alias(col))
-        else:
-            out.append(F.lit(None).cast(typ).alias(col))
-    return df.select(*out)
+        source = f"`{present[col.lower()]}`" if col.lower() in present else "NULL"
+        exprs.append(f"CAST({source} AS {typ}) AS `{col}`")
+    return df.selectExpr(*exprs)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str,
