@@ -64,34 +64,22 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 
         # Values below a bracket are counted under one key per bracket (NULL,
         # which sorts first), values inside it under their own value; the
-        # running count over that order reaches r at the answer.
-        parts = []
-        for c in {c for c, _ in brackets}:
-            tagged = []
-            for (cc, i), (lo, hi, _) in brackets.items():
-                if cc != c:
-                    continue
-                x = values[c]
-                tagged.append(
-                    F.when(x < F.lit(lo), F.struct(F.lit(i).alias("idx"),
-                                                   F.lit(None).cast("double").alias("x")))
-                    .when(x <= F.lit(hi), F.struct(F.lit(i).alias("idx"), x.alias("x"))))
-            parts.append(df.where(values[c].isNotNull()).select(
-                F.lit(c).alias("name"),
-                F.explode(F.filter(F.array(*tagged), lambda v: v.isNotNull())).alias("t"))
-                .select("name", "t.idx", "t.x"))
-        long = parts[0]
-        for p in parts[1:]:
-            long = long.unionByName(p)
-
-        target = None
-        for (c, i), (_, _, r) in brackets.items():
-            cond = (F.col("name") == c) & (F.col("idx") == i)
-            target = (F.when(cond, F.lit(r)) if target is None
-                      else target.when(cond, F.lit(r)))
+        # running count over that order reaches r at the answer. The bracket
+        # table has one row per (column, quantile), so broadcasting it is safe.
+        spark = df.sparkSession
+        table = spark.createDataFrame(
+            [(c, i, float(lo), float(hi), int(r)) for (c, i), (lo, hi, r) in brackets.items()],
+            "name string, idx int, lo double, hi double, need long")
+        cols_here = sorted({c for c, _ in brackets})
+        stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols_here)
+        long = (df.selectExpr(f"stack({len(cols_here)}, {stacked}) AS (name, x)")
+                .where(F.col("x").isNotNull())
+                .join(F.broadcast(table), "name")
+                .where(F.col("x") <= F.col("hi"))
+                .select("name", "idx", "need",
+                        F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x")))
         w = Window.partitionBy("name", "idx").orderBy(F.col("x").asc_nulls_first())
-        found = (long.groupBy("name", "idx", "x").count()
-                 .withColumn("need", target)
+        found = (long.groupBy("name", "idx", "need", "x").count()
                  .withColumn("upto", F.sum("count").over(w))
                  .where(F.col("x").isNotNull()
                         & (F.col("upto") >= F.col("need"))
