@@ -29,7 +29,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +38,6 @@ from basketry.functions.quantiles import bucket_score, decile_probs, exact_quant
 RFM_INPUTS = ["avg_last_days", "orders", "monetary_input"]
 RFM_SCORES = ["recency", "frequency", "monetary"]
 SCORE_COLUMNS = ["client", "avg_last_days", "orders", "products", *RFM_SCORES]
-CENTER_COLUMNS = ["center_recency", "center_frequency", "center_monetary"]
 
 
 def rfm_inputs(clients: DataFrame) -> DataFrame:
@@ -239,7 +237,3 @@ def select_k(clients: DataFrame, ks=range(10, 2, -1), folds: int = 2,
 def chosen_k(scores: list[tuple[int, float]]) -> int:
     """Largest mean silhouette; ties go to the smaller k."""
     return min(scores, key=lambda km: (-km[1], km[0]))[0]
-
-
-def vector_column(df: DataFrame, col: str = "features") -> Column:
-    return vector_to_array(F.col(col))

@@ -261,20 +261,40 @@ def validate_order_feed(spark: SparkSession, folder: str, out_dir: str | None =
     return run_order_validation(spark, read_feed(spark, folder, "shop_orders"), out_dir).quarantine
 
 
+def _committed_version(spark: SparkSession, table_dir: str) -> int | None:
+    try:
+        row = spark.read.schema("version long").json(f"{table_dir}/_versions") \
+            .agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return row["v"]
+
+
+def read_shopper_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest committed shopper state stored under ``table_dir``, if any."""
+    version = _committed_version(spark, table_dir)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{table_dir}/version={version}").select(*STATE_COLUMNS)
+
+
 def merge_shopper_table(spark: SparkSession, changes: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``changes`` into the shopper state stored at ``table_dir``.
 
-    The new state is saved to the checkpoint folder before it replaces the
-    stored one, so the replacement never reads the files it overwrites.
-    Returns the current shopper table.
+    Each merge writes a complete new version of the state to its own folder
+    and only then appends the version number to ``_versions``; readers take
+    the highest committed version. A merge stopped midway therefore leaves
+    the previous version current, and is simply run again. Returns the
+    current shopper table.
     """
-    try:
-        state = spark.read.parquet(table_dir).select(*STATE_COLUMNS)
-    except AnalysisException:
-        state = None
-    new_state = materialize(merge_profile_changes(state, changes))
-    curated.write_table(new_state, table_dir)
-    return current_shoppers(spark.read.parquet(table_dir))
+    current = _committed_version(spark, table_dir)
+    state = read_shopper_state(spark, table_dir)
+    version = 0 if current is None else current + 1
+    path = f"{table_dir}/version={version}"
+    curated.write_table(merge_profile_changes(state, changes), path)
+    spark.createDataFrame([(version,)], "version long").coalesce(1) \
+        .write.mode("append").json(f"{table_dir}/_versions")
+    return current_shoppers(spark.read.parquet(path))
 
 
 def upsert_shopper_profiles(spark: SparkSession, folder: str, out_dir: str | None = None

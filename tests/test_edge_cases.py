@@ -10,7 +10,6 @@ an aisle and department that do not exist, product 6 never sells.
 
 from __future__ import annotations
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -98,3 +98,14 @@ def test_end_to_end_writes_rules(spark, sf0001, scratch_dir):
     assert set(rules.columns) == {"segment", "antecedent", "consequent", "confidence",
                                   "lift", "support"}
     assert rules.where("confidence < 0.15").count() == 0
+
+
+def test_stopped_merge_keeps_previous_version(spark, sf0001, scratch_dir):
+    changes = read_feed(spark, sf0001, "profile_changes")
+    table = f"{scratch_dir}/shoppers"
+    first = sorted(jobs.merge_shopper_table(spark, changes, table).collect())
+    # A merge stopped after writing its data but before committing it.
+    curated.write_table(changes.limit(3).select("user_id"), f"{table}/version=1")
+    assert sorted(current_shoppers(jobs.read_shopper_state(spark, table)).collect()) == first
+    again = sorted(jobs.merge_shopper_table(spark, changes, table).collect())
+    assert again == first
