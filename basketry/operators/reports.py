@@ -175,3 +175,42 @@ def segment_top_products(lines: DataFrame, segments: DataFrame,
     return (best.join(names, "product_id", "left")
             .select("segment", "rank", "product_id", "purchases", "product_name")
             .orderBy("segment", "rank"))
+
+
+def store_order_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
+                        stores: DataFrame) -> DataFrame:
+    """Per store (NULL store a group): orders, baskets, lines, lines per basket.
+
+    Lines are counted per order before meeting the orders, and the counts
+    are rolled up per store with map-side partial sums, so the store that
+    takes a quarter of all orders never gathers its orders in one task. The
+    store attributes come from the small store table last.
+    """
+    from basketry.sources.raw import distinct_orders
+    per_order = (prior.select("order_id").unionByName(train.select("order_id"))
+                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines")))
+    per_store = (distinct_orders(orders, ("order_id", "store_id"))
+                 .join(per_order, "order_id", "left")
+                 .groupBy("store_id")
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.count("lines").alias("baskets"),
+                      F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines")))
+    info = stores.select("store_id", "store_name", "city", "store_format").dropDuplicates(["store_id"])
+    return (per_store.join(info, "store_id", "left")
+            .select("store_id", "store_name", "city", "store_format", "orders", "baskets",
+                    "lines", (F.col("lines") / F.col("baskets")).alias("lines_per_basket")))
+
+
+def reorder_rate_by_product(prior: DataFrame, train: DataFrame, catalog: DataFrame
+                            ) -> DataFrame:
+    """Per sold product: lines, lines flagged as repeat purchases, their share."""
+    lines = (prior.select("product_id", "reordered")
+             .unionByName(train.select("product_id", "reordered")))
+    per_product = (lines.where(F.col("product_id").isNotNull())
+                   .groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        F.sum(F.when(F.col("reordered") == 1, 1).otherwise(0))
+                        .cast("bigint").alias("reordered_lines")))
+    return (per_product.join(catalog.select("product_id", "product_name"), "product_id", "left")
+            .select("product_id", "product_name", "lines", "reordered_lines",
+                    (F.col("reordered_lines") / F.col("lines")).alias("reorder_rate")))

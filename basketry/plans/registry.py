@@ -23,7 +23,8 @@ JOBS = {
         "top_departments_by_products", "department_size_summary",
         "product_purchases", "product_purchases_summary", "top_products",
         "top_departments_by_purchases", "top_categories_by_purchases",
-        "category_purchases_summary", "approx_distinct_clients_per_product")),
+        "category_purchases_summary", "approx_distinct_clients_per_product",
+        "store_order_summary", "reorder_rate_by_product")),
     **_pick(segments, (
         "exact_rfm_deciles", "rfm_scores", "rfm_vectors", "fixed_rfm_segments",
         "silhouette_score", "segment_sizes", "segment_profiles",

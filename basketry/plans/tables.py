@@ -201,3 +201,12 @@ def category_purchases_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_clients_per_product(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_distinct_clients_per_product(lines(spark, folder))
+
+
+def store_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return R.store_order_summary(_orders(spark, folder), *order_lines(spark, folder),
+                                 read_feed(spark, folder, "stores"))
+
+
+def reorder_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return R.reorder_rate_by_product(*order_lines(spark, folder), catalog(spark, folder))
