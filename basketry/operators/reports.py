@@ -198,7 +198,7 @@ def store_order_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
     info = stores.select("store_id", "store_name", "city", "store_format").dropDuplicates(["store_id"])
     return (per_store.join(info, "store_id", "left")
             .select("store_id", "store_name", "city", "store_format", "orders", "baskets",
-                    "lines", (F.col("lines") / F.col("baskets")).alias("lines_per_basket")))
+                    "lines", F.try_divide(F.col("lines"), F.col("baskets")).alias("lines_per_basket")))
 
 
 def reorder_rate_by_product(prior: DataFrame, train: DataFrame, catalog: DataFrame

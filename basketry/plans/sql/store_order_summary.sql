@@ -6,5 +6,5 @@ q AS (
     ON o.order_id = l.order_id
   GROUP BY o.store_id)
 SELECT q.store_id, s.store_name, s.city, s.store_format, q.orders, q.baskets, q.lines,
-       q.lines / q.baskets AS lines_per_basket
+       CASE WHEN q.baskets > 0 THEN q.lines / q.baskets END AS lines_per_basket
 FROM q LEFT JOIN stores s ON q.store_id = s.store_id
