@@ -154,6 +154,18 @@ def centers_frame(spark, centers: list[list[float]], segmented: DataFrame,
     return out.orderBy("segment")
 
 
+def segment_sizes(segments: DataFrame) -> DataFrame:
+    """(segment, clients), largest first, ties by segment."""
+    return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
+            .orderBy(F.desc("clients"), F.asc("segment")))
+
+
+def segment_profiles(segments: DataFrame, columns: list[str]) -> DataFrame:
+    """Statistics of each column within each segment, in one grouped aggregate."""
+    from basketry.functions.stats import summary_stats
+    return summary_stats(segments, columns, by="segment")
+
+
 # Quality -----------------------------------------------------------------
 
 def silhouette_score(df: DataFrame, features: list[str], label: str = "segment"

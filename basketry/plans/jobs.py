@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.lineage import materialize
-from basketry.functions.stats import summary_stats
 from basketry.operators import clients as C
 from basketry.operators import curation as T
 from basketry.operators import mining as M
@@ -119,8 +118,8 @@ def run_segmentation(spark: SparkSession, clients: DataFrame, out_dir: str,
     back, n = curated.export_segments(spark, assigned, out_dir)
     segments = back.withColumnRenamed("prediction", "segment")
     sil = S.silhouette_score(assigned, S.RFM_SCORES).first()["silhouette"]
-    profiles = summary_stats(assigned, ["avg_last_days", "orders", "products",
-                                        *S.RFM_SCORES], by="segment")
+    profiles = S.segment_profiles(assigned, ["avg_last_days", "orders", "products",
+                                             *S.RFM_SCORES])
     return SegmentationRun(segments, k, cv, S.centers_frame(spark, centers, assigned, k),
                            sil, profiles, n)
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.lineage import materialize
-from basketry.functions.stats import summary_stats
 from basketry.operators import segmentation as S
 from basketry.plans.tables import clients
 
@@ -54,9 +53,7 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return (fixed_segments(spark, folder).groupBy("segment")
-            .agg(F.count(F.lit(1)).alias("clients"))
-            .orderBy(F.desc("clients"), F.asc("segment")))
+    return S.segment_sizes(fixed_segments(spark, folder))
 
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +62,8 @@ def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
                                              "products")
     seg = fixed_segments(spark, folder)
     joined = seg.join(profile, "client")
-    return summary_stats(joined, ["avg_last_days", "orders", "products",
-                                  *S.RFM_SCORES], by="segment")
+    return S.segment_profiles(joined, ["avg_last_days", "orders", "products",
+                                       *S.RFM_SCORES])
 
 
 def _kmeans(spark, folder, k):

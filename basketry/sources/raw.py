@@ -104,6 +104,29 @@ def conform(df: DataFrame, feed: Feed, source: str = "") -> DataFrame:
     return df.selectExpr(*exprs)
 
 
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
+             escape: str = '"') -> DataFrame:
+    """Read a comma-separated file or folder with a header.
+
+    With ``schema`` (a DDL string) the text columns are cast by name to the
+    declared types, so column order in the file does not matter and no pass
+    is spent inferring types; without it, types are inferred. Quotes inside
+    quoted fields are escaped by doubling them unless ``escape`` says otherwise.
+    """
+    reader = spark.read.option("header", True).option("escape", escape)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    raw = reader.csv(path)
+    present = {c.lower(): c for c in raw.columns}
+    exprs = []
+    for part in schema.split(","):
+        col, typ = part.strip().split(" ", 1)
+        if col.lower() not in present:
+            raise MissingColumnError(f"column '{col}' is missing in {path}")
+        exprs.append(f"CAST(`{present[col.lower()]}` AS {typ}) AS `{col}`")
+    return raw.selectExpr(*exprs)
+
+
 def read_feed(spark: SparkSession, folder: str, name: str,
               fmt: str = "parquet", csv_escape: str = '"') -> DataFrame:
     """Read one raw feed from ``folder`` as Parquet or CSV with declared types.

@@ -138,3 +138,14 @@ def test_missing_required_column(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
     with pytest.raises(MissingColumnError, match="days_since_prior_order"):
         load_raw_tables(spark, str(tmp_path), fmt="csv")
+
+
+def test_csv_scan_casts_by_name(spark, tmp_path):
+    from basketry.sources.raw import csv_scan
+    (tmp_path / "p.csv").write_text(
+        'name,id\n"Tray 9"" Round, Blue",4\nKefir,6\n', encoding="utf-8")
+    typed = csv_scan(spark, str(tmp_path / "p.csv"), "id bigint, name string")
+    assert typed.dtypes == [("id", "bigint"), ("name", "string")]
+    assert sorted(typed.collect()) == [(4, 'Tray 9" Round, Blue'), (6, "Kefir")]
+    inferred = csv_scan(spark, str(tmp_path / "p.csv"))
+    assert dict(inferred.dtypes)["id"] == "int"
