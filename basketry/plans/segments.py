@@ -9,7 +9,6 @@ basket mining use by default.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.functions.lineage import materialize
 from basketry.operators import segmentation as S
