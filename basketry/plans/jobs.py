@@ -24,11 +24,12 @@ from basketry.operators import segmentation as S
 from basketry.operators.profiles import current_shoppers, merge_profile_changes, STATE_COLUMNS
 from basketry.operators.quality import validate_orders
 from basketry.sources import curated
-from basketry.sources.raw import load_raw_tables, read_feed
+from basketry.sources.raw import load_raw_tables, order_lines, read_feed
 from basketry.session import work_root
 
 
 def default_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
+    """An output folder for ``job`` under the shared checkpoint folder."""
     base = f"{work_root(spark)}/basketry/{job}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
@@ -55,6 +56,7 @@ def curate(spark: SparkSession, folder: str, out_dir: str, fmt: str = "parquet",
 
 def curate_retail_tables(spark: SparkSession, folder: str, out_dir: str | None = None
                          ) -> DataFrame:
+    """Build and write the line, client and catalogue tables; report row counts."""
     out_dir = out_dir or default_dir(spark, "curated", fresh=True)
     counts = curate(spark, folder, out_dir)
     return spark.createDataFrame([(n, counts[n]) for n in curated.CURATED_TABLES],
@@ -83,6 +85,7 @@ def load_or_build(spark: SparkSession, folder: str, out_dir: str,
 def reuse_or_rebuild_curated(spark: SparkSession, folder: str,
                              out_dir: str | None = None, refresh: bool = False
                              ) -> DataFrame:
+    """Reuse complete saved curated tables, else rebuild all three."""
     out_dir = out_dir or default_dir(
         spark, "curated-reuse/" + hashlib.sha1(folder.encode()).hexdigest()[:16])
     _, counts, rebuilt = load_or_build(spark, folder, out_dir, refresh)
@@ -126,8 +129,9 @@ def run_segmentation(spark: SparkSession, clients: DataFrame, out_dir: str,
 
 def segment_clients_by_rfm(spark: SparkSession, folder: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Learned RFM segmentation of all clients, exported and read back."""
     out_dir = out_dir or default_dir(spark, "segments", fresh=True)
-    prior, train = read_feed(spark, folder, "order_lines_prior"), read_feed(spark, folder, "order_lines_train")
+    prior, train = order_lines(spark, folder)
     orders = read_feed(spark, folder, "shop_orders")
     clients = C.client_profile(orders, prior, train)
     return run_segmentation(spark, clients, out_dir).segments
@@ -256,6 +260,7 @@ def run_order_validation(spark: SparkSession, orders: DataFrame, out_dir: str
 
 def validate_order_feed(spark: SparkSession, folder: str, out_dir: str | None = None
                         ) -> DataFrame:
+    """Orders breaking a field rule, with the first rule broken."""
     out_dir = out_dir or default_dir(spark, "validation", fresh=True)
     return run_order_validation(spark, read_feed(spark, folder, "shop_orders"), out_dir).quarantine
 
@@ -298,6 +303,7 @@ def merge_shopper_table(spark: SparkSession, changes: DataFrame, table_dir: str)
 
 def upsert_shopper_profiles(spark: SparkSession, folder: str, out_dir: str | None = None
                             ) -> DataFrame:
+    """The shopper table after merging the profile change feed."""
     out_dir = out_dir or default_dir(spark, "shoppers", fresh=True)
     return merge_shopper_table(spark, read_feed(spark, folder, "profile_changes"),
                                f"{out_dir}/shopper_state")

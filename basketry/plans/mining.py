@@ -25,6 +25,7 @@ CONFIDENCE = 0.15
 
 def transactions(spark: SparkSession, folder: str, item_col: str = "product_name"
                  ) -> DataFrame:
+    """One transaction per basket of a client in a rule-based segment."""
     prior, train = order_lines(spark, folder)
     return M.basket_items(prior, train, read_feed(spark, folder, "shop_orders"),
                           fixed_segments(spark, folder), catalog(spark, folder),
@@ -37,44 +38,54 @@ def _segment(spark, folder, item_col="product_name", segment=SEGMENT):
 
 
 def basket_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One transaction per segmented basket: item names, line count, client, segment."""
     return transactions(spark, folder)
 
 
 def segment_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment 1's transactions, largest baskets first."""
     return M.segment_baskets(transactions(spark, folder), SEGMENT)
 
 
 def segment_basket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: transactions, distinct clients and lines."""
     return M.segment_basket_counts(transactions(spark, folder))
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent product-name itemsets in segment 1 at support 0.01."""
     return M.frequent_itemsets(_segment(spark, folder), SUPPORT)
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules in segment 1 at support 0.01 and confidence 0.15."""
     return M.association_rules(_segment(spark, folder), SUPPORT, CONFIDENCE)
 
 
 def segment_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules mined within every segment with its own thresholds."""
     t = materialize(transactions(spark, folder))
     return M.segment_rules(t, default=(SUPPORT, CONFIDENCE))
 
 
 def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment-1 basket, consequents of the rules it satisfies, less its items."""
     t = _segment(spark, folder)
     rules = materialize(M.association_rules(t, SUPPORT, CONFIDENCE))
     return M.recommend_items(t, rules)
 
 
 def category_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules over aisle categories in segment 1."""
     return M.association_rules(_segment(spark, folder, "category"), SUPPORT, CONFIDENCE)
 
 
 def department_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent department itemsets in segment 1."""
     return M.frequent_itemsets(_segment(spark, folder, "department"), SUPPORT)
 
 
 def segment_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment, the ten products bought in the most lines."""
     return R.segment_top_products(lines(spark, folder), fixed_segments(spark, folder),
                                   catalog(spark, folder))

@@ -23,6 +23,7 @@ def _clients(spark, folder):
 
 
 def exact_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients scored 0..9 on recency, frequency and monetary by exact deciles."""
     return S.exact_rfm_deciles(_clients(spark, folder))
 
 
@@ -32,26 +33,32 @@ def fixed_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_rfm_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients scored 0..9 on recency, frequency and monetary by exact deciles."""
     return exact_deciles(spark, folder)
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients scored 0..9 on recency, frequency and monetary by approximate deciles."""
     return S.rfm_scores(_clients(spark, folder))
 
 
 def rfm_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's three RFM scores as one unscaled feature array."""
     return S.rfm_vectors(rfm_scores(spark, folder))
 
 
 def fixed_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based segments, floor((frequency + monetary) / 5), on exact deciles."""
     return fixed_segments(spark, folder)
 
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of the rule-based segments (squared Euclidean distance)."""
     return S.silhouette_score(fixed_segments(spark, folder), S.RFM_SCORES)
 
 
 def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients per rule-based segment, largest first."""
     return S.segment_sizes(fixed_segments(spark, folder))
 
 
@@ -78,11 +85,13 @@ def kmeans_segments(spark: SparkSession, folder: str, k: int = KMEANS_K) -> Data
 
 
 def assign_segments(spark: SparkSession, folder: str, k: int = KMEANS_K) -> DataFrame:
+    """Each client labelled with its nearest k-means centre (k = 4)."""
     _, _, assigned = _kmeans(spark, folder, k)
     return assigned.select("client", *S.RFM_SCORES, "segment")
 
 
 def select_k_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean held-out silhouette for k from 3 to 10 and the chosen k."""
     scores = S.select_k(_clients(spark, folder), K_RANGE)
     best = S.chosen_k(scores)
     return spark.createDataFrame(

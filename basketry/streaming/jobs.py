@@ -92,12 +92,14 @@ def client_counters(baskets: DataFrame) -> DataFrame:
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
+    """Basket lines kept current as orders and lines arrive in any order."""
     out_dir = _job_dir(spark, "basket_lines", out_dir)
     return enriched_lines(run_order_baskets(spark, folder, out_dir, files_per_trigger))
 
 
 def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
+    """Per-client order and line counts kept current as feeds arrive."""
     out_dir = _job_dir(spark, "client_counters", out_dir)
     return client_counters(run_order_baskets(spark, folder, out_dir, files_per_trigger))
 
@@ -140,6 +142,7 @@ def run_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str,
 
 def stream_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
+    """On-time orders per store and hour, counted as they arrive."""
     out_dir = _job_dir(spark, "hourly_store_orders", out_dir)
     run_hourly_store_orders(spark, folder, out_dir, files_per_trigger)
     return LatestTable(f"{out_dir}/hourly", ["store_id", "window_start"]).read(
@@ -148,6 +151,7 @@ def stream_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str |
 
 def stream_late_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
+    """Orders ingested more than 48 hours after they were placed."""
     out_dir = _job_dir(spark, "hourly_store_orders", out_dir)
     run_hourly_store_orders(spark, folder, out_dir, files_per_trigger)
     return spark.read.parquet(f"{out_dir}/late_orders")
