@@ -4,7 +4,9 @@ Every job reads its feeds as streams of new Parquet files and keeps its
 progress in a checkpoint folder, so it can be stopped and restarted at any
 point without losing or repeating rows. Run once with ``availableNow`` it
 processes everything present and stops; the final tables then hold exactly
-what the batch jobs compute from the same files.
+what the batch jobs compute from the same files. Given a ``trigger`` (for
+example ``{"processingTime": "1 minute"}``) the queries keep running and the
+returned table reads whatever batches have committed when it is queried.
 
 Order lines and orders arrive in either order, and orders are re-delivered.
 :func:`order_baskets` keeps one streaming aggregate per ``order_id`` over
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +69,12 @@ def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | Non
 
 
 def run_order_baskets(spark: SparkSession, folder: str, out_dir: str,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> DataFrame:
     """Keep the per-order table current; return its current rows."""
     table = LatestTable(f"{out_dir}/baskets", ["order_id"])
     table.sink(order_baskets(spark, folder, files_per_trigger),
-               f"{out_dir}/_checkpoints/baskets")
+               f"{out_dir}/_checkpoints/baskets", trigger)
     return table.read(spark, BASKET_SCHEMA)
 
 
@@ -91,21 +95,26 @@ def client_counters(baskets: DataFrame) -> DataFrame:
 
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Basket lines kept current as orders and lines arrive in any order."""
     out_dir = _job_dir(spark, "basket_lines", out_dir)
-    return enriched_lines(run_order_baskets(spark, folder, out_dir, files_per_trigger))
+    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger)
+    return current_view(spark, "stream_basket_lines", out_dir)
 
 
 def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           files_per_trigger: int | None = None) -> DataFrame:
+                           files_per_trigger: int | None = None,
+                           trigger: dict | None = None) -> DataFrame:
     """Per-client order and line counts kept current as feeds arrive."""
     out_dir = _job_dir(spark, "client_counters", out_dir)
-    return client_counters(run_order_baskets(spark, folder, out_dir, files_per_trigger))
+    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger)
+    return current_view(spark, "stream_client_counters", out_dir)
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Append each order_id once, however late a copy arrives.
 
     Deduplication keeps every seen order_id in state (no watermark: copies
@@ -114,8 +123,9 @@ def stream_dedupe_orders(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = _job_dir(spark, "dedupe_orders", out_dir)
     orders = feed_stream(spark, folder, "shop_orders", files_per_trigger)
     path = f"{out_dir}/orders"
-    append_table(orders.dropDuplicates(["order_id"]), path, f"{out_dir}/_checkpoints/orders")
-    return spark.read.parquet(path)
+    append_table(orders.dropDuplicates(["order_id"]), path, f"{out_dir}/_checkpoints/orders",
+                 trigger)
+    return current_view(spark, "stream_dedupe_orders", out_dir)
 
 
 def _too_late() -> F.Column:
@@ -123,7 +133,8 @@ def _too_late() -> F.Column:
 
 
 def run_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str,
-                            files_per_trigger: int | None = None) -> None:
+                            files_per_trigger: int | None = None,
+                            trigger: dict | None = None) -> None:
     """Two queries over the order feed: late orders to a side table, and
     distinct on-time orders counted per store and hour of placement."""
     orders = feed_stream(spark, folder, "shop_orders", files_per_trigger)
@@ -131,34 +142,36 @@ def run_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str,
             .select("order_id", "store_id", "placed_at", "ingested_at",
                     F.expr("timestampdiff(SECOND, placed_at, ingested_at)")
                     .cast("bigint").alias("delay_seconds")))
-    append_table(late, f"{out_dir}/late_orders", f"{out_dir}/_checkpoints/late")
+    append_table(late, f"{out_dir}/late_orders", f"{out_dir}/_checkpoints/late", trigger)
     orders = feed_stream(spark, folder, "shop_orders", files_per_trigger)
     counts = (orders.where(~_too_late()).dropDuplicates(["order_id"])
               .groupBy("store_id", F.date_trunc("hour", "placed_at").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("orders")))
     LatestTable(f"{out_dir}/hourly", ["store_id", "window_start"]).sink(
-        counts, f"{out_dir}/_checkpoints/hourly")
+        counts, f"{out_dir}/_checkpoints/hourly", trigger)
 
 
 def stream_hourly_store_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
-                               files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None,
+                               trigger: dict | None = None) -> DataFrame:
     """On-time orders per store and hour, counted as they arrive."""
     out_dir = _job_dir(spark, "hourly_store_orders", out_dir)
-    run_hourly_store_orders(spark, folder, out_dir, files_per_trigger)
-    return LatestTable(f"{out_dir}/hourly", ["store_id", "window_start"]).read(
-        spark, "store_id bigint, window_start timestamp_ntz, orders bigint")
+    run_hourly_store_orders(spark, folder, out_dir, files_per_trigger, trigger)
+    return current_view(spark, "stream_hourly_store_orders", out_dir)
 
 
 def stream_late_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """Orders ingested more than 48 hours after they were placed."""
     out_dir = _job_dir(spark, "hourly_store_orders", out_dir)
-    run_hourly_store_orders(spark, folder, out_dir, files_per_trigger)
-    return spark.read.parquet(f"{out_dir}/late_orders")
+    run_hourly_store_orders(spark, folder, out_dir, files_per_trigger, trigger)
+    return current_view(spark, "stream_late_orders", out_dir)
 
 
 def stream_product_purchases(spark: SparkSession, folder: str, out_dir: str | None = None,
-                             files_per_trigger: int | None = None) -> DataFrame:
+                             files_per_trigger: int | None = None,
+                             trigger: dict | None = None) -> DataFrame:
     """Running line count per product, upserted as lines arrive."""
     out_dir = _job_dir(spark, "product_purchases", out_dir)
     lines = [feed_stream(spark, folder, n, files_per_trigger).select("product_id")
@@ -166,13 +179,14 @@ def stream_product_purchases(spark: SparkSession, folder: str, out_dir: str | No
     counts = (lines[0].unionByName(lines[1]).where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("purchases")))
     table = LatestTable(f"{out_dir}/purchases", ["product_id"])
-    table.sink(counts, f"{out_dir}/_checkpoints/purchases")
-    return table.read(spark, "product_id bigint, purchases bigint")
+    table.sink(counts, f"{out_dir}/_checkpoints/purchases", trigger)
+    return current_view(spark, "stream_product_purchases", out_dir)
 
 
 def stream_upsert_shopper_profiles(spark: SparkSession, folder: str,
                                    out_dir: str | None = None,
-                                   files_per_trigger: int | None = None) -> DataFrame:
+                                   files_per_trigger: int | None = None,
+                                   trigger: dict | None = None) -> DataFrame:
     """The winning change per shopper kept in state; deletes hide the shopper.
 
     The state is the maximum of (updated_at, change_seq, ...) per user, so a
@@ -185,8 +199,50 @@ def stream_upsert_shopper_profiles(spark: SparkSession, folder: str,
     winners = (changes.groupBy("user_id").agg(best.alias("_w"))
                .select("user_id", *[F.col(f"_w.{c}").alias(c) for c in STATE_COLUMNS[1:]]))
     table = LatestTable(f"{out_dir}/shoppers", ["user_id"])
-    table.sink(winners, f"{out_dir}/_checkpoints/shoppers")
-    state = table.read(spark, "user_id bigint, updated_at timestamp_ntz, change_seq bigint, "
-                              "op string, sex string, age int, occupation string, "
-                              "postcode string, home_store_id bigint")
-    return state.where(F.col("op") != F.lit("delete")).select(*SHOPPER_COLUMNS)
+    table.sink(winners, f"{out_dir}/_checkpoints/shoppers", trigger)
+    return current_view(spark, "stream_upsert_shopper_profiles", out_dir)
+
+
+_SHOPPER_STATE = ("user_id bigint, updated_at timestamp_ntz, change_seq bigint, op string, "
+                  "sex string, age int, occupation string, postcode string, "
+                  "home_store_id bigint")
+_ORDERS = ("order_id bigint, user_id bigint, eval_set string, order_number int, "
+           "order_dow int, order_hour_of_day int, days_since_prior_order double, "
+           "store_id bigint, payment_method string, placed_at timestamp_ntz, "
+           "ingested_at timestamp_ntz")
+_LATE = ("order_id bigint, store_id bigint, placed_at timestamp_ntz, "
+         "ingested_at timestamp_ntz, delay_seconds bigint")
+
+
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def current_view(spark: SparkSession, job: str, out_dir: str) -> DataFrame:
+    """A stream job's table as of now, from the output folder it writes.
+
+    Spark lists a folder's files when a DataFrame is created, so a running
+    job's table is re-read through this function whenever fresh rows are
+    wanted.
+    """
+    if job in ("stream_basket_lines", "stream_client_counters"):
+        baskets = LatestTable(f"{out_dir}/baskets", ["order_id"]).read(spark, BASKET_SCHEMA)
+        return (enriched_lines(baskets) if job == "stream_basket_lines"
+                else client_counters(baskets))
+    if job == "stream_dedupe_orders":
+        return _appended(spark, f"{out_dir}/orders", _ORDERS)
+    if job == "stream_late_orders":
+        return _appended(spark, f"{out_dir}/late_orders", _LATE)
+    if job == "stream_hourly_store_orders":
+        return LatestTable(f"{out_dir}/hourly", ["store_id", "window_start"]).read(
+            spark, "store_id bigint, window_start timestamp_ntz, orders bigint")
+    if job == "stream_product_purchases":
+        return LatestTable(f"{out_dir}/purchases", ["product_id"]).read(
+            spark, "product_id bigint, purchases bigint")
+    if job == "stream_upsert_shopper_profiles":
+        state = LatestTable(f"{out_dir}/shoppers", ["user_id"]).read(spark, _SHOPPER_STATE)
+        return state.where(F.col("op") != F.lit("delete")).select(*SHOPPER_COLUMNS)
+    raise ValueError(f"unknown stream job {job!r}")

@@ -44,17 +44,27 @@ def feed_stream(spark: SparkSession, folder: str, name: str,
     return conform(reader.parquet(feed_path(folder, name)), feed)
 
 
-def run_to_end(writer) -> None:
-    """Start a query that processes everything available, and wait for it."""
+def run_to_end(writer, trigger: dict | None = None):
+    """Start the query.
+
+    Without ``trigger`` it processes everything available and this call
+    waits for it to finish. With a trigger (for example
+    ``{"processingTime": "1 minute"}``) it keeps running; the started query
+    is returned and the caller owns it.
+    """
+    if trigger is not None:
+        return writer.trigger(**trigger).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
-def append_table(df: DataFrame, path: str, checkpoint: str) -> None:
-    run_to_end(df.writeStream.outputMode("append").format("parquet")
-               .option("path", path).option("checkpointLocation", checkpoint))
+def append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    return run_to_end(df.writeStream.outputMode("append").format("parquet")
+                      .option("path", path).option("checkpointLocation", checkpoint),
+                      trigger)
 
 
 @dataclass
@@ -68,10 +78,10 @@ class LatestTable:
         (batch.write.mode("overwrite")
          .parquet(f"{self.path.rstrip('/')}/batch={batch_id}"))
 
-    def sink(self, df: DataFrame, checkpoint: str) -> None:
-        run_to_end(df.writeStream.outputMode("update")
-                   .foreachBatch(self.write_batch)
-                   .option("checkpointLocation", checkpoint))
+    def sink(self, df: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return run_to_end(df.writeStream.outputMode("update")
+                          .foreachBatch(self.write_batch)
+                          .option("checkpointLocation", checkpoint), trigger)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Current rows: per key, the row written by the latest batch."""

@@ -66,3 +66,16 @@ def test_stream_survives_restart(spark, two_deliveries, name):
     got = spark_rows(job(spark, src, out, files_per_trigger=1))
     expected = sql_rows(duck(src), reference.load(name))
     assert got == expected, diff(got, expected)
+
+
+def test_continuous_trigger_keeps_running(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    streams.stream_product_purchases(spark, sf0001, out, trigger={"processingTime": "1 second"})
+    running = list(spark.streams.active)
+    assert running
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    expected = sql_rows(duck(sf0001), reference.load("stream_product_purchases"))
+    got = spark_rows(streams.current_view(spark, "stream_product_purchases", out))
+    assert got == expected, diff(got, expected)
