@@ -225,13 +225,16 @@ def fold_of(client: Column, folds: int = 2) -> Column:
 
 
 def select_k(clients: DataFrame, ks=range(10, 2, -1), folds: int = 2,
-             seed: int = 1, max_iter: int = 20, parallelism: int = 2,
+             seed: int = 1, max_iter: int = 20, parallelism: int = 8,
              partitions: int | None = None) -> list[tuple[int, float]]:
     """(k, mean held-out silhouette) per k, by cross-validation.
 
     Each fold refits the decile splits and k-means on the other folds and
     scores the held-out clients' silhouette; folds are a hash of the client
-    id, so they do not depend on row order.
+    id, so they do not depend on row order. ``parallelism`` fits run at once:
+    each fit is a small iterative job on the client table, so several share
+    the cluster well; every fit's input and seed are fixed, so the scores do
+    not depend on it.
     """
     data = deterministic_layout(
         rfm_inputs(clients).withColumn("fold", fold_of(F.col("client"), folds)),
