@@ -75,9 +75,15 @@ def test_tiny_baskets(spark):
 
 @pytest.mark.parametrize("item_col,scale", [("product_name", "sf001"),
                                             ("category", "sf001"),
-                                            ("department", "sf0001")])
+                                            ("department", "sf0001"),
+                                            ("product_name", "odd")])
 def test_segment_mining_matches_brute_force(spark, request, item_col, scale):
-    folder = request.getfixturevalue(scale)
+    if scale == "odd":
+        import os
+        from tests.conftest import data_root
+        folder = os.path.join(data_root(), "odd")
+    else:
+        folder = request.getfixturevalue(scale)
     t = jobs._segment(spark, folder, item_col)
     baskets = [frozenset(r["items"]) for r in t.select("items").collect()]
     expected = brute_itemsets(baskets, jobs.SUPPORT)

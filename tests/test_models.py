@@ -78,9 +78,13 @@ def test_kmeans_ignores_input_layout(spark, sf001):
     assert a == b
 
 
-def test_kmeans_contract(spark, sf001):
-    centers = {r["segment"]: r for r in jobs.kmeans_segments(spark, sf001).collect()}
-    assigned = jobs.assign_segments(spark, sf001).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_kmeans_contract(spark, scale):
+    import os
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), scale)
+    centers = {r["segment"]: r for r in jobs.kmeans_segments(spark, folder).collect()}
+    assigned = jobs.assign_segments(spark, folder).collect()
     assert sum(r["size"] for r in centers.values()) == len(assigned)
     keys = [(c["center_recency"], c["center_frequency"], c["center_monetary"])
             for _, c in sorted(centers.items())]
