@@ -17,8 +17,9 @@ products (as structs, so NULL products are kept). Each micro-batch upserts
 the orders it touched. The enriched line table is that per-order table with
 its product lists exploded, so a line seen before its order is enriched as
 soon as the order arrives, and a line whose order never comes keeps NULL
-fields. Per-client order and line counts are a roll-up of the same per-order
-table. A stream-stream join could not do this: lines carry no event time, so
+fields. Per-client order and line counts are a roll-up of a sibling per-order
+aggregate that keeps only the line count, so its state stays small however
+large a basket is. A stream-stream join could not do this: lines carry no event time, so
 a left join could neither emit unmatched lines nor bound its state.
 """
 
@@ -38,15 +39,22 @@ LATE_AFTER = "INTERVAL 48 HOURS"
 
 BASKET_SCHEMA = ("order_id bigint, arrived boolean, client_id bigint, purchase_hour int, "
                  "purchase_day int, products array<struct<product_id:bigint>>")
+ORDER_COUNT_SCHEMA = ("order_id bigint, arrived boolean, client_id bigint, "
+                      "purchase_hour int, purchase_day int, lines bigint")
 
 
 def _job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or f"{work_root(spark)}/basketry/streams/{job}/{uuid.uuid4().hex}"
 
 
-def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | None = None
-                  ) -> DataFrame:
-    """Streaming per-order aggregate of the order feed and both line feeds."""
+def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                  with_lines: bool = True) -> DataFrame:
+    """Streaming per-order aggregate of the order feed and both line feeds.
+
+    With ``with_lines`` the aggregate keeps the order's line products (for
+    the enriched line table); without, only their count, so the state per
+    order stays a few numbers however large the basket.
+    """
     null_long = F.lit(None).cast("bigint")
     orders = feed_stream(spark, folder, "shop_orders", files_per_trigger).select(
         "order_id", F.lit(True).alias("is_order"), null_long.alias("product_id"),
@@ -59,23 +67,28 @@ def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | Non
         "order_id", F.lit(False).alias("is_order"), "product_id", empty_fields.alias("fields"))
         for name in ("order_lines_prior", "order_lines_train")]
     events = orders.unionByName(lines[0]).unionByName(lines[1])
-    line_item = F.when(~F.col("is_order"), F.struct(F.col("product_id").alias("product_id")))
+    if with_lines:
+        line_item = F.when(~F.col("is_order"),
+                           F.struct(F.col("product_id").alias("product_id")))
+        lines_col, lines_agg = "products", F.collect_list(line_item)
+    else:
+        lines_col, lines_agg = "lines", F.count(F.when(~F.col("is_order"), 1))
     return (events.groupBy("order_id")
             .agg(F.max("is_order").alias("arrived"),
                  F.max("fields").alias("fields"),
-                 F.collect_list(line_item).alias("products"))
+                 lines_agg.alias(lines_col))
             .select("order_id", "arrived", "fields.client_id", "fields.purchase_hour",
-                    "fields.purchase_day", "products"))
+                    "fields.purchase_day", lines_col))
 
 
 def run_order_baskets(spark: SparkSession, folder: str, out_dir: str,
                       files_per_trigger: int | None = None,
-                      trigger: dict | None = None) -> DataFrame:
-    """Keep the per-order table current; return its current rows."""
-    table = LatestTable(f"{out_dir}/baskets", ["order_id"])
-    table.sink(order_baskets(spark, folder, files_per_trigger),
-               f"{out_dir}/_checkpoints/baskets", trigger)
-    return table.read(spark, BASKET_SCHEMA)
+                      trigger: dict | None = None, with_lines: bool = True):
+    """Keep the per-order table current (``baskets`` or ``order_counts``)."""
+    name = "baskets" if with_lines else "order_counts"
+    table = LatestTable(f"{out_dir}/{name}", ["order_id"])
+    return table.sink(order_baskets(spark, folder, files_per_trigger, with_lines),
+                      f"{out_dir}/_checkpoints/{name}", trigger)
 
 
 def enriched_lines(baskets: DataFrame) -> DataFrame:
@@ -86,12 +99,12 @@ def enriched_lines(baskets: DataFrame) -> DataFrame:
         "basket_id", "p.product_id", "client_id", "purchase_hour", "purchase_day")
 
 
-def client_counters(baskets: DataFrame) -> DataFrame:
+def client_counters(order_counts: DataFrame) -> DataFrame:
     """Per client of an arrived order: its orders and its lines."""
-    return (baskets.where(F.col("arrived") & F.col("client_id").isNotNull())
+    return (order_counts.where(F.col("arrived") & F.col("client_id").isNotNull())
             .groupBy(F.col("client_id").alias("client"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(F.size("products")).cast("bigint").alias("products")))
+                 F.sum("lines").cast("bigint").alias("products")))
 
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -108,7 +121,7 @@ def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None
                            trigger: dict | None = None) -> DataFrame:
     """Per-client order and line counts kept current as feeds arrive."""
     out_dir = _job_dir(spark, "client_counters", out_dir)
-    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger)
+    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger, with_lines=False)
     return current_view(spark, "stream_client_counters", out_dir)
 
 
@@ -228,10 +241,12 @@ def current_view(spark: SparkSession, job: str, out_dir: str) -> DataFrame:
     job's table is re-read through this function whenever fresh rows are
     wanted.
     """
-    if job in ("stream_basket_lines", "stream_client_counters"):
-        baskets = LatestTable(f"{out_dir}/baskets", ["order_id"]).read(spark, BASKET_SCHEMA)
-        return (enriched_lines(baskets) if job == "stream_basket_lines"
-                else client_counters(baskets))
+    if job == "stream_basket_lines":
+        return enriched_lines(
+            LatestTable(f"{out_dir}/baskets", ["order_id"]).read(spark, BASKET_SCHEMA))
+    if job == "stream_client_counters":
+        return client_counters(
+            LatestTable(f"{out_dir}/order_counts", ["order_id"]).read(spark, ORDER_COUNT_SCHEMA))
     if job == "stream_dedupe_orders":
         return _appended(spark, f"{out_dir}/orders", _ORDERS)
     if job == "stream_late_orders":
