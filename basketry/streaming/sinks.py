@@ -11,7 +11,8 @@ Two kinds of output:
   its own partition ``batch=<id>``; replaying a batch after a failure
   rewrites the same partition with the same rows, which makes the write
   idempotent. Readers take, per key, the row of the highest batch, which is
-  the key's current value.
+  the key's current value. :meth:`LatestTable.compact` writes the current
+  rows as a snapshot, after which reads skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -83,13 +84,63 @@ class LatestTable:
                           .foreachBatch(self.write_batch)
                           .option("checkpointLocation", checkpoint), trigger)
 
+    def _snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            row = (spark.read.schema("upto long").json(f"{self.path}/_snapshot_log")
+                   .agg(F.max("upto").alias("upto")).first())
+        except AnalysisException:
+            return None
+        return row["upto"]
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Current rows: per key, the row written by the latest batch."""
+        """Current rows: per key, the row written by the latest batch.
+
+        Reads the latest snapshot (see :meth:`compact`) and only the batches
+        written after it.
+        """
+        upto = self._snapshot(spark)
         try:
             history = spark.read.parquet(self.path)
+            if upto is not None:
+                history = history.where(F.col("batch") > F.lit(upto))
         except AnalysisException:
+            history = None
+        if upto is not None:
+            base = spark.read.parquet(f"{self.path}/_snapshots/upto={upto}")
+            history = base if history is None else history.unionByName(base)
+        if history is None:
             return spark.createDataFrame([], schema)
         values = [c for c in history.columns if c not in self.keys and c != "batch"]
         latest = F.max_by(F.struct(*values), F.col("batch"))
         return (history.groupBy(*self.keys).agg(latest.alias("_v"))
                 .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+    def compact(self, spark: SparkSession, schema: str) -> int | None:
+        """Write the current rows as a snapshot so reads skip older batches.
+
+        The snapshot keeps each row with the batch that wrote it and is
+        recorded in ``_snapshot_log`` only once written, so a compaction
+        stopped midway changes nothing. Earlier batches stay on disk.
+        Returns the last batch the snapshot covers.
+        """
+        try:
+            history = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        upto = history.agg(F.max("batch").alias("b")).first()["b"]
+        if upto is None or upto == self._snapshot(spark):
+            return upto
+        previous = self._snapshot(spark)
+        rows = history.where(F.col("batch") <= F.lit(upto))
+        if previous is not None:
+            rows = rows.where(F.col("batch") > F.lit(previous)).unionByName(
+                spark.read.parquet(f"{self.path}/_snapshots/upto={previous}"))
+        values = [c for c in rows.columns if c not in self.keys and c != "batch"]
+        latest = F.max_by(F.struct(*values, F.col("batch")), F.col("batch"))
+        current = (rows.groupBy(*self.keys).agg(latest.alias("_v"))
+                   .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values],
+                           F.col("_v.batch").alias("batch")))
+        current.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={upto}")
+        (spark.createDataFrame([(upto,)], "upto long").coalesce(1)
+         .write.mode("append").json(f"{self.path}/_snapshot_log"))
+        return upto

@@ -79,3 +79,23 @@ def test_continuous_trigger_keeps_running(spark, sf0001, tmp_path):
     expected = sql_rows(duck(sf0001), reference.load("stream_product_purchases"))
     got = spark_rows(streams.current_view(spark, "stream_product_purchases", out))
     assert got == expected, diff(got, expected)
+
+
+def test_compacted_upsert_table_reads_the_same(spark, two_deliveries):
+    from basketry.streaming.sinks import LatestTable
+    root, base = two_deliveries
+    src = os.path.join(root, "compact", "src")
+    out = os.path.join(root, "compact", "out")
+    schema = "product_id bigint, purchases bigint"
+    _deliver(spark, src, base, first=True)
+    streams.stream_product_purchases(spark, src, out, files_per_trigger=1).collect()
+    table = LatestTable(f"{out}/purchases", ["product_id"])
+    before = spark_rows(table.read(spark, schema))
+    assert table.compact(spark, schema) is not None
+    assert spark_rows(table.read(spark, schema)) == before
+    _deliver(spark, src, base, first=False)
+    got = spark_rows(streams.stream_product_purchases(spark, src, out, files_per_trigger=1))
+    table.compact(spark, schema)
+    expected = sql_rows(duck(src), reference.load("stream_product_purchases"))
+    assert got == expected, diff(got, expected)
+    assert spark_rows(table.read(spark, schema)) == expected
