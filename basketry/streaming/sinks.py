@@ -12,7 +12,9 @@ Two kinds of output:
   rewrites the same partition with the same rows, which makes the write
   idempotent. Readers take, per key, the row of the highest batch, which is
   the key's current value. :meth:`LatestTable.compact` writes the current
-  rows as a snapshot, after which reads skip the batches it covers.
+  rows as a snapshot, after which reads skip the batches it covers; the sink
+  compacts every ``compact_every`` batches (a replayed batch finds its
+  snapshot already recorded).
 """
 
 from __future__ import annotations
@@ -74,10 +76,13 @@ class LatestTable:
 
     path: str
     keys: list[str]
+    compact_every: int | None = 50
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(f"{self.path.rstrip('/')}/batch={batch_id}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def sink(self, df: DataFrame, checkpoint: str, trigger: dict | None = None):
         return run_to_end(df.writeStream.outputMode("update")
@@ -115,7 +120,7 @@ class LatestTable:
         return (history.groupBy(*self.keys).agg(latest.alias("_v"))
                 .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
-    def compact(self, spark: SparkSession, schema: str) -> int | None:
+    def compact(self, spark: SparkSession) -> int | None:
         """Write the current rows as a snapshot so reads skip older batches.
 
         The snapshot keeps each row with the batch that wrote it and is

@@ -91,11 +91,22 @@ def test_compacted_upsert_table_reads_the_same(spark, two_deliveries):
     streams.stream_product_purchases(spark, src, out, files_per_trigger=1).collect()
     table = LatestTable(f"{out}/purchases", ["product_id"])
     before = spark_rows(table.read(spark, schema))
-    assert table.compact(spark, schema) is not None
+    assert table.compact(spark) is not None
     assert spark_rows(table.read(spark, schema)) == before
     _deliver(spark, src, base, first=False)
     got = spark_rows(streams.stream_product_purchases(spark, src, out, files_per_trigger=1))
-    table.compact(spark, schema)
+    table.compact(spark)
     expected = sql_rows(duck(src), reference.load("stream_product_purchases"))
     assert got == expected, diff(got, expected)
     assert spark_rows(table.read(spark, schema)) == expected
+
+
+def test_sink_compacts_on_its_own(spark, sf0001, tmp_path):
+    from basketry.streaming.sinks import LatestTable
+    out = str(tmp_path / "out")
+    table = LatestTable(f"{out}/t", ["k"], compact_every=2)
+    for batch_id, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21)]]):
+        table.write_batch(spark.createDataFrame(rows, "k long, v long"), batch_id)
+    assert table._snapshot(spark) == 2
+    got = sorted(tuple(r) for r in table.read(spark, "k long, v long").collect())
+    assert got == [(1, 11), (2, 21), (3, 30)]
