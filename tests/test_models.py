@@ -113,3 +113,20 @@ def test_exact_summary_quartiles(spark):
     row = summary_stats(df, ["x"], exact=True).first()
     ordered = sorted([5, 1, 4, 2, 3, 3, 9, 7])
     assert (row["p25"], row["p50"], row["p75"]) == (ordered[1], ordered[3], ordered[5])
+
+
+def test_model_search_and_refit(spark, sf0001):
+    rows = jobs.select_k_by_silhouette(spark, sf0001).collect()
+    assert [r["k"] for r in rows] == list(range(3, 11))
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1
+    best = max(r["avg_silhouette"] for r in rows)
+    assert chosen[0]["avg_silhouette"] == best
+    assert chosen[0]["k"] == min(r["k"] for r in rows if r["avg_silhouette"] == best)
+    assert all(-1.0 <= r["avg_silhouette"] <= 1.0 for r in rows)
+    centers = jobs.segment_centers(spark, sf0001).collect()
+    assert {r["k"] for r in centers} == {chosen[0]["k"]}
+    keys = [(r["center_recency"], r["center_frequency"], r["center_monetary"])
+            for r in sorted(centers, key=lambda r: r["segment"])]
+    assert keys == sorted(keys)
+    assert sum(r["size"] for r in centers) == jobs._clients(spark, sf0001).count()
