@@ -17,6 +17,21 @@ from basketry.functions.stats import summary_stats
 from basketry.operators.clients import WEEKDAYS
 
 
+def table_overview(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """(table_name, row_count, columns) for each (name, table, columns) given.
+
+    One global count per table, unioned; the column list is the one given,
+    in the order the table defines.
+    """
+    out = None
+    for name, df, cols in tables:
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.array(*[F.lit(c) for c in cols]).alias("columns"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def preview(df: DataFrame, key: str, n: int) -> DataFrame:
     """The first ``n`` rows by ``key`` (a distributed top-k, not a full sort)."""
     return df.orderBy(F.asc_nulls_last(key)).limit(n)

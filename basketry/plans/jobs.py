@@ -197,15 +197,11 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     cat = materialize(T.product_catalog(raw["products"], raw["aisles"], raw["departments"]))
     purchases = materialize(R.product_purchases(prior, train))
     lines = T.basket_lines(prior, train, orders)
-    overview = None
-    for name, df, cols in [("lines", prior.select("order_id").unionByName(
-                                train.select("order_id")), T.BASKET_LINE_COLUMNS),
-                           ("clients", clients, C.PROFILE_COLUMNS),
-                           ("catalog", cat, cat.columns)]:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count",
-            F.array(*[F.lit(c) for c in cols]).alias("columns"))
-        overview = row if overview is None else overview.unionByName(row)
+    overview = R.table_overview([
+        ("lines", prior.select("order_id").unionByName(train.select("order_id")),
+         T.BASKET_LINE_COLUMNS),
+        ("clients", clients, C.PROFILE_COLUMNS),
+        ("catalog", cat, cat.columns)])
     sections = [
         ("table_overview", overview),
         ("lines_preview", R.preview(lines, "basket_id", 10)),

@@ -8,7 +8,6 @@ DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators import clients as C
 from basketry.operators import curation as T
@@ -117,20 +116,13 @@ def table_overview(spark: SparkSession, folder: str) -> DataFrame:
     counts, which Parquet answers from file footers.
     """
     prior, train = order_lines(spark, folder)
-    parts = [
+    return R.table_overview([
         ("lines", prior.select("order_id").unionByName(train.select("order_id")),
          T.BASKET_LINE_COLUMNS),
         ("clients", C.client_avg_gap(_orders(spark, folder)), C.PROFILE_COLUMNS),
         ("catalog", catalog(spark, folder), ["product_id", "product_name",
                                              "category", "department"]),
-    ]
-    out = None
-    for name, df, cols in parts:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count",
-            F.array(*[F.lit(c) for c in cols]).alias("columns"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    ])
 
 
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
