@@ -79,7 +79,7 @@ def test_kmeans_ignores_input_layout(spark, sf001):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_kmeans_contract(spark, scale):
+def test_kmeans_labels_and_centres_agree(spark, scale):
     import os
     from tests.conftest import data_root
     folder = os.path.join(data_root(), scale)
