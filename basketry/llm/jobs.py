@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import language_id
+from basketry.llm import language_id, ngram_join
 from basketry.llm.text import in_fold, read_table
 
 
@@ -13,3 +13,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
     model = language_id.fit(docs.filter("not held_out"))
     return language_id.predict(model, docs, keep=["doc_id", "held_out"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near-identical documents it belongs to."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"))
