@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import language_id, ngram_join
+from basketry.llm import decontamination, language_id, ngram_join
 from basketry.llm.text import in_fold, read_table
 
 
@@ -18,3 +18,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-identical documents it belongs to."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or with few edits."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"),
+                                         read_table(spark, folder, "benchmark"))
