@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language_id, ngram_join
+from basketry.llm import decontamination, language_id, mixing, ngram_join, pii
 from basketry.llm.text import in_fold, read_table
 
 
@@ -24,3 +24,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains, exactly or with few edits."""
     return decontamination.find_passages(read_table(spark, folder, "documents"),
                                          read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return pii.find_personal_data(read_table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for a training mixture with flattened source, language and topic shares."""
+    return mixing.mix_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability")
