@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language_id, mixing, ngram_join, pii
+from basketry.llm import chunk_dedup, decontamination, language_id, mixing, ngram_join, pii
 from basketry.llm.text import in_fold, read_table
 
 
@@ -35,3 +35,8 @@ def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for a training mixture with flattened source, language and topic shares."""
     return mixing.mix_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    return chunk_dedup.repeated_passages(read_table(spark, folder, "documents"))

@@ -64,15 +64,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of ``data``, in order, equal on every machine.
+def segment_hashes(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each segment of ``data``, equal on every machine.
 
-    A word's hash is a polynomial over its bytes, read off one running sum
+    A segment's hash is a polynomial over its bytes, read off one running sum
     over the whole text.
     """
     codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(~IS_SPACE[codes], prepend=False, append=False))
-    start, end = edges[::2], edges[1::2]
     if len(codes) >= len(_powers[0]):
         for i, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(2 * len(codes) + 1, base, np.uint64)
@@ -83,6 +81,12 @@ def word_hashes(data: bytes) -> np.ndarray:
     return mix((total[end] - total[start]) * _powers[1][start])
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """The hash of each word of ``data``, in order."""
+    edges = np.flatnonzero(np.diff(~IS_SPACE[np.frombuffer(data, np.uint8)], prepend=False, append=False))
+    return segment_hashes(data, edges[::2], edges[1::2])
+
+
 def shingles(data: bytes, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words.
 
