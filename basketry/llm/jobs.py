@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import chunk_dedup, decontamination, language_id, mixing, ngram_join, pii
+from basketry.llm import chunk_dedup, decontamination, language_id, licenses, mixing, ngram_join, pii
 from basketry.llm.text import in_fold, read_table
 
 
@@ -40,3 +40,9 @@ def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that a document shares with an earlier one."""
     return chunk_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, with the sentences that show them."""
+    return licenses.recognise_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id", "sentence_ids", "licenses", "unmatched")
