@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import chunk_dedup, decontamination, language_id, licenses, mixing, ngram_join, pii
+from basketry.llm import (
+    chunk_dedup, decontamination, language_id, licenses, mixing, ngram_join, pii, secret_scan)
 from basketry.llm.text import in_fold, read_table
 
 
@@ -46,3 +47,9 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, with the sentences that show them."""
     return licenses.recognise_licenses(read_table(spark, folder, "documents")).select(
         "doc_id", "sentence_ids", "licenses", "unmatched")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    docs = read_table(spark, folder, "documents")
+    return secret_scan.find_secrets(docs, secret_scan.common_words(docs), keep=["doc_id"])
