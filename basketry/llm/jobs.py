@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import (
-    chunk_dedup, decontamination, language_id, licenses, mixing, ngram_join, pii, secret_scan)
+    chunk_dedup, decontamination, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
 from basketry.llm.text import in_fold, read_table
 
 
@@ -53,3 +53,10 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens."""
     docs = read_table(spark, folder, "documents")
     return secret_scan.find_secrets(docs, secret_scan.common_words(docs), keep=["doc_id"])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model, learned from six sevenths of the documents, finds each one."""
+    held_out = in_fold("doc_id", 7, 2)
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out).withColumn("training", ~held_out)
+    return hmm.score_texts(docs, "training", ["doc_id", "held_out"])
