@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.llm import (
-    chunk_dedup, decontamination, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
+    chunk_dedup, decontamination, hamming_search, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
 from basketry.llm.text import in_fold, read_table
 
 
@@ -60,3 +60,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out).withColumn("training", ~held_out)
     return hmm.score_texts(docs, "training", ["doc_id", "held_out"])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings nearest to every twentieth one, by their sign bits."""
+    codes = hamming_search.sign_codes(read_table(spark, folder, "embeddings"))
+    return hamming_search.nearest_codes(codes, codes.filter(F.col("id") % 20 == 0))
