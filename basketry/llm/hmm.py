@@ -111,7 +111,8 @@ def encode(docs: DataFrame, symbols: Symbols, keep: list[str], text: str = "text
                 [*batch.columns[:-1], pa.array(coded, pa.binary()), pa.array(rare, pa.binary())],
                 [*keep, "row", "symbols", "rare"])
 
-    source = docs.select(*keep, F.monotonically_increasing_id().alias("row"), F.col(text).cast("string"))
+    source = docs.select(*keep, F.monotonically_increasing_id().alias("row"),
+                         F.col(text).cast("string").alias("__text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])
     return materialize(source.mapInArrow(run, f"{kept}, symbols binary, rare binary"))
 

@@ -37,7 +37,7 @@ SENTENCES = {
     "Gpl2Name": "under the GNU General Public License, version 2",
     "Version3OrLater": "either version 3 of the License, or (at your option) any later version",
     "Version2OrLater": "either version 2 of the License, or (at your option) any later version",
-    "MplNotice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MplNotice": "This Source Code Form is subject to the terms of the Mozilla Public License",
     "EplNotice": "made available under the terms of the Eclipse Public License 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
     "PublicDomain": "dedicated to the public domain",
@@ -99,8 +99,8 @@ def _normalised(sentence: str) -> str:
 
 
 def sentences(text: Column) -> Column:
-    """The normalised sentences of a text: split after . ; : ! ? and at empty lines."""
-    marked = F.regexp_replace(F.lower(text), r"[.;:!?][^\w\s]*\s+|\n\s*\n", "\n\n")
+    """The normalised sentences of a text: split after . ! ? and at empty lines."""
+    marked = F.regexp_replace(F.lower(text), r"[.!?][^\w\s]*\s+|\n\s*\n", "\n\n")
     return F.transform(F.split(marked, "\n\n"), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
 
 

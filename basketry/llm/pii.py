@@ -81,7 +81,7 @@ FEATURES = (
     "bias", "long", "at sign", "at word", "dot word", "other letters", "plus", "3 dots of 4 bytes", "checksum", "checksum fails",
     "0-6 digits", "7-8 digits", "9-11 digits", "12-15 digits", "16 digits", "17+ digits", "dashes", "blanks",
     "brackets", "odd signs", "after phone word", "after card word", "after address word", "after mail word",
-    "cuts a number or word", "bad edge", "open bracket", "groups of 3-4")
+    "cuts a number or word", "bad edge", "open bracket", "groups of 3-4", "blank before at")
 _CUES = (
     {"phone", "tel", "telephone", "call", "mobile", "fax", "cell", "telefon", "teléfono", "téléphone"},
     {"card", "visa", "mastercard", "amex", "credit", "debit", "karte", "tarjeta", "carte"},
@@ -109,7 +109,8 @@ def _features(text: str, tokens: list[re.Match], i: int, j: int) -> list[int]:
         or (j < len(tokens) and tokens[j].start() == end and text[end] not in ").,:;!?\"'>]"),
         not (words[0][0].isalnum() or words[0] in "+(") or not words[-1][0].isalnum(),
         span.count("(") != span.count(")"),
-        len(numbers) > 1 and all(3 <= len(n) <= 4 for n in numbers[-2:])]
+        len(numbers) > 1 and all(3 <= len(n) <= 4 for n in numbers[-2:]),
+        "at" in words and " " in text[start:tokens[i + words.index("at")].start()].strip()]
     return [k for k, holds in enumerate(held) if holds]
 
 
