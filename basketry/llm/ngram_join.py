@@ -33,6 +33,17 @@ from basketry.llm.components import connected_components
 from basketry.llm.text import lower_ascii, mix, shingles
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of 64-bit hashes, enough to tell the shingles of two documents apart."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4,
                       percent: int = 85, frequent: int = 64, block_shingles: int = 400_000) -> DataFrame:
     """(key, n_shingles, component_id) for every document.
@@ -52,25 +63,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = keyed.groupBy("text").agg(F.min("doc").alias("doc"))
     sets = _shared_shingles(first, width, percent)
     sizes = sets.select("doc", "n")
-    candidates = sets.filter(F.col("shared") * 100 >= F.col("n") * percent).filter("shared > 0")
-    links = _links(candidates, percent, frequent, block_shingles)
+    links = _links(sets.filter("keys IS NOT NULL"), percent, frequent, block_shingles)
     component = connected_components(links)
-    classes = sizes.join(component, sizes.doc == component.node, "left").select(
-        "doc", "n", F.coalesce("component", "doc").alias("component"))
     copies = keyed.select("doc", digest)
-    copies = copies.join(copies.groupBy("digest").agg(F.min("doc").alias("first")), "digest")
-    return copies.join(classes.withColumnRenamed("doc", "first"), "first").select(
+    classes = materialize(
+        copies.groupBy("digest").agg(F.min("doc").alias("first"))
+        .join(sizes.withColumnRenamed("doc", "first"), "first")
+        .join(component.withColumnRenamed("node", "first"), "first", "left")
+        .select("digest", "n", F.coalesce("component", "first").alias("component")))
+    return copies.join(classes, "digest").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("component")).alias("component_id"))
 
 
 def _shared_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc, n, shared, parts): set size, shingles that other documents have
-    too, and these with the number of documents that have them.
+    """(doc, n, keys, counts): set size, the shingles that other documents have
+    too, and the number of documents that have them.
 
-    Shingles travel packed by document and hash range, about nine bytes each.
+    ``keys`` is null where too few shingles are shared for any link. Shingles
+    travel packed, about seven bytes each: by hash range to be counted, then by
+    document.
     """
-    parts = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,28 +99,53 @@ def _shared_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         entries = [np.frombuffer(b, np.int64).reshape(-1, 3) for b in pdf["docs"]]
         entries = np.concatenate(entries)
-        keys = np.concatenate([np.frombuffer(b, np.uint64) for b in pdf["keys"]])
+        keys = _unpacked(b"".join(pdf["keys"]))
         order = np.argsort(keys, kind="stable")
         edges = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]], append=~keys[order[-1:]]))
-        counts = np.empty(len(keys), np.uint32)
-        counts[order] = np.repeat(np.diff(edges), np.diff(edges))
+        counts = np.empty(len(keys), np.uint16)
+        counts[order] = np.repeat(np.minimum(np.diff(edges), 65_535), np.diff(edges))
         own = np.repeat(np.arange(len(entries)), entries[:, 2])
         kept = counts > 1
         keys, counts, own = keys[kept], counts[kept], own[kept]
-        shared = np.bincount(own, minlength=len(entries))
+        return _by_document(entries, np.bincount(own, minlength=len(entries)), keys, counts, parts)
+
+    def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
+        entries = np.concatenate([np.frombuffer(b, np.int64).reshape(-1, 3) for b in pdf["docs"]])
+        keys, counts = _unpacked(b"".join(pdf["keys"])), np.frombuffer(b"".join(pdf["counts"]), np.uint16)
+        docs, own = np.unique(entries[:, 0], return_inverse=True)
+        sizes = np.full(len(docs), -1)
+        np.maximum.at(sizes, own, entries[:, 1])
+        order = np.argsort(np.repeat(own, entries[:, 2]), kind="stable")
+        keys, counts = keys[order], counts[order]
+        shared = np.bincount(own, entries[:, 2], len(docs)).astype(np.int64)
         ends = np.cumsum(shared)
-        rows = np.flatnonzero((shared > 0) | (entries[:, 1] >= 0))
+        enough = (shared > 0) & (shared * 100 >= sizes * percent)
         return pd.DataFrame({
-            "doc": entries[rows, 0], "n": np.maximum(entries[rows, 1], 0), "shared": shared[rows],
-            "keys": [keys[e - s:e].tobytes() for s, e in zip(shared[rows], ends[rows])],
-            "counts": [counts[e - s:e].tobytes() for s, e in zip(shared[rows], ends[rows])]})
+            "doc": docs, "n": sizes,
+            "keys": [_packed(keys[e - s:e]) if ok else None for s, e, ok in zip(shared, ends, enough)],
+            "counts": [counts[e - s:e].tobytes() if ok else None for s, e, ok in zip(shared, ends, enough)]})
 
     packed = texts.select("doc", "text").mapInArrow(pack, "part int, docs binary, keys binary")
-    counted = packed.groupBy("part").applyInPandas(
-        count, "doc long, n long, shared long, keys binary, counts binary")
-    return materialize(counted.groupBy("doc").agg(
-        F.max("n").alias("n"), F.sum("shared").alias("shared"),
-        F.collect_list(F.when(F.col("shared") > 0, F.struct("keys", "counts"))).alias("parts")))
+    counted = packed.groupBy("part").applyInPandas(count, "part int, docs binary, keys binary, counts binary")
+    return materialize(counted.groupBy("part").applyInPandas(
+        assemble, "doc long, n long, keys binary, counts binary"))
+
+
+def _by_document(entries: np.ndarray, shared: np.ndarray, keys: np.ndarray, counts: np.ndarray,
+                 parts: int) -> pd.DataFrame:
+    """One row per range of documents: (document, set size or -1, shared shingles here), these and their counts."""
+    part = entries[:, 0] % parts
+    rows = np.argsort(part, kind="stable")
+    order = np.argsort(np.repeat(part, shared), kind="stable")
+    keys, counts = keys[order], counts[order]
+    entries = np.stack([entries[:, 0], entries[:, 1], shared], 1)[rows]
+    full, first = np.unique(part[rows], return_index=True)
+    last = np.append(first[1:], len(rows))
+    ends = np.concatenate([[0], np.cumsum(entries[:, 2])])
+    return pd.DataFrame({
+        "part": full, "docs": [entries[a:b].astype(np.int64).tobytes() for a, b in zip(first, last)],
+        "keys": [_packed(keys[ends[a]:ends[b]]) for a, b in zip(first, last)],
+        "counts": [counts[ends[a]:ends[b]].tobytes() for a, b in zip(first, last)]})
 
 
 def _by_range(docs: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
@@ -127,7 +166,7 @@ def _by_range(docs: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.Record
         rows = np.flatnonzero((here[p] > 0) | (home == p))
         entries.append(np.stack([docs[rows], np.where(home[rows] == p, sizes[rows], -1),
                                  here[p][rows]], 1).astype(np.int64).tobytes())
-    packed = [keys[e - n:e].tobytes() for n, e in zip(here.sum(1), ends)]
+    packed = [_packed(keys[e - n:e]) for n, e in zip(here.sum(1), ends)]
     full = [p for p in range(parts) if entries[p]]
     return pa.RecordBatch.from_arrays(
         [pa.array(full, pa.int32()), pa.array([entries[p] for p in full], pa.binary()),
@@ -154,18 +193,13 @@ def _links(candidates: DataFrame, percent: int, frequent: int, block_shingles: i
     """Edges (a, b) that connect all linked documents, found among ``candidates``."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, sizes, keys, entries = batch.column(0).to_pylist(), batch.column(1).to_pylist(), [], []
-            for n, parts in zip(sizes, batch.column(2)):
-                parts = parts.as_py()
-                keys.append(np.frombuffer(b"".join(p["keys"] for p in parts), np.uint64))
-                counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.uint32)
-                entries.append(_index_entries(keys[-1], counts, n, percent, frequent).view(np.int64))
+            entries = [
+                _index_entries(_unpacked(keys), np.frombuffer(counts, np.uint16), n, percent, frequent).view(np.int64)
+                for n, keys, counts in zip(*(c.to_pylist() for c in batch.columns[1:]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array([np.sort(k).tobytes() for k in keys], pa.binary()),
-                 pa.array(entries, pa.list_(pa.int64()))], ["doc", "n", "keys", "entries"])
+                [*batch.columns[:3], pa.array(entries, pa.list_(pa.int64()))], ["doc", "n", "keys", "entries"])
 
-    indexed = materialize(candidates.select("doc", "n", "parts").mapInArrow(
+    indexed = materialize(candidates.mapInArrow(
         index, "doc long, n long, keys binary, entries array<long>"))
     entries = indexed.select("doc", F.explode("entries").alias("entry"))
     heads = entries.groupBy("entry").agg(F.min("doc").alias("head"), F.count("*").alias("c")).filter("c > 1")
@@ -174,7 +208,7 @@ def _links(candidates: DataFrame, percent: int, frequent: int, block_shingles: i
     members = materialize(indexed.drop("entries").join(
         clusters.withColumnRenamed("node", "doc"), "doc"))
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum(F.length("keys")) / (8 * block_shingles)).cast("int").alias("blocks"))
+        F.ceil(F.sum(F.length("keys")) / (6 * block_shingles)).cast("int").alias("blocks"))
     small = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("doc"), "blocks")
     dealt = (members.join(blocks, "component").withColumn("block", block)
@@ -194,7 +228,7 @@ def _links(candidates: DataFrame, percent: int, frequent: int, block_shingles: i
 def _linked(group: pd.DataFrame, percent: int) -> np.ndarray:
     """A spanning forest of the links among one or between two blocks of documents."""
     docs, sizes = group["doc"].to_numpy(), group["n"].to_numpy()
-    sets = [np.frombuffer(b, np.uint64) for b in group["keys"]]
+    sets = [_unpacked(b) for b in group["keys"]]
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum([len(s) for s in sets])
     starts = ends - [len(s) for s in sets]
