@@ -5,17 +5,16 @@ monetary (``products``, NULL counting as 0) is binned into deciles 0..9: a
 score is the number of distinct decile splits at or below the value, so equal
 splits merge and a skewed column gets fewer buckets. Recency is not inverted:
 9 marks the slowest buyers. :func:`rfm_scores` uses approximate splits from
-Spark's quantile sketch (rank error at most 0.001 n), which is also what the
-model search refits inside every fold; :func:`exact_rfm_deciles` uses exact
-splits found by :func:`basketry.functions.quantiles.exact_quantiles`.
-
-Segments. k-means runs on the three scores, unscaled. Cluster ids from MLlib
-are arbitrary and its k-means|| start depends on how rows fall into
-partitions, so the input is laid out by a hash of the client id into a fixed
-number of partitions, sorted within each; the centres are then numbered by
-sorting them, and every client is labelled with its nearest centre by a
-plain column expression (ties go to the lower number). Reruns on any input
-layout give the same segments.
+Spark's quantile sketch (rank error at most 0.001 n); :func:`exact_rfm_deciles` uses exact
+splits, as all segments do, found by :func:`basketry.functions.quantiles.exact_quantiles`.
+
+Segments. k-means runs on the three scores, unscaled. Scores take at most a
+thousand distinct combinations however many clients there are, so MLlib fits
+the sorted distinct score vectors, weighted by their clients, as one small
+partition: neither the layout of the client table nor any partition count
+changes the model. Centres are numbered by sorting them, and every client is
+labelled with its nearest centre by a plain column expression (ties go to the
+lower number).
 
 Quality. :func:`silhouette_score` is the mean silhouette under squared
 Euclidean distance, computed in closed form from per-segment sums (count,
@@ -25,11 +24,10 @@ rows on the driver, never a pairwise distance.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,27 +88,28 @@ def rfm_vectors(scores: DataFrame) -> DataFrame:
 
 
 def fixed_rfm_segments(deciles: DataFrame) -> DataFrame:
-    """Rule-based segments from exact deciles: floor((F + M) / 5), 0..3.
+    """Rule-based segments added to exact deciles: floor((F + M) / 5), 0..3.
 
     A deterministic labelling that needs no model, for reports that must be
     reproducible to the row, and a stand-in wherever a learned segmentation
     is not wanted.
     """
-    return deciles.select(
-        "client", *RFM_SCORES,
-        F.floor((F.col("frequency") + F.col("monetary")) / 5).cast("int").alias("segment"))
+    return deciles.withColumn(
+        "segment", F.floor((F.col("frequency") + F.col("monetary")) / 5).cast("int"))
 
 
 # k-means -----------------------------------------------------------------
 
-def deterministic_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by client into a fixed count and sort within partitions.
+def score_vectors(scores: DataFrame) -> DataFrame:
+    """The distinct score vectors with their number of ``clients``, sorted, in one partition.
 
-    MLlib's k-means|| initialisation samples per partition with a seed, so
-    fixing which rows land where, and in which order, fixes the model.
+    Ten values per score bound the table to a thousand rows, so it is passed on
+    as local data.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "client").sortWithinPartitions("client")
+    counts = scores.groupBy(*RFM_SCORES).agg(F.count(F.lit(1)).alias("clients"))
+    rows = sorted(tuple(r) for r in counts.collect())
+    return scores.sparkSession.createDataFrame(
+        rows, "recency double, frequency double, monetary double, clients long").coalesce(1)
 
 
 def nearest_center(columns: list[Column], centers: list[list[float]]) -> Column:
@@ -123,13 +122,22 @@ def nearest_center(columns: list[Column], centers: list[list[float]]) -> Column:
     return (F.array_position(F.array(*dists), F.least(*dists)) - 1).cast("int")
 
 
-def fit_centers(scores: DataFrame, k: int, seed: int = 1, max_iter: int = 20,
-                partitions: int | None = None) -> list[list[float]]:
-    """Fit k-means on the score vectors; centres sorted ascending."""
-    data = deterministic_layout(
-        rfm_assembler().transform(scores.select("client", *RFM_SCORES)), partitions)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="kmeans_id").fit(data)
+def fit_centers(scores: DataFrame, k: int, seed: int = 1, max_iter: int = 1000
+                ) -> list[list[float]]:
+    """Fit k-means on the score vectors; centres sorted ascending.
+
+    ``max_iter`` is a safeguard only: fitting ends when the centres stand still,
+    which a thousand vectors reach within a few dozen iterations. Fewer distinct
+    vectors than ``k`` give fewer centres.
+    """
+    return fit_vector_centers(score_vectors(scores), k, seed, max_iter)
+
+
+def fit_vector_centers(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 1000
+                       ) -> list[list[float]]:
+    """:func:`fit_centers` on the rows of :func:`score_vectors`."""
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", weightCol="clients",
+                   predictionCol="kmeans_id").fit(rfm_assembler().transform(vectors))
     return sorted([float(v) for v in c] for c in model.clusterCenters())
 
 
@@ -168,8 +176,8 @@ def segment_profiles(segments: DataFrame, columns: list[str]) -> DataFrame:
 
 # Quality -----------------------------------------------------------------
 
-def silhouette_score(df: DataFrame, features: list[str], label: str = "segment"
-                     ) -> DataFrame:
+def silhouette_score(df: DataFrame, features: list[str], label: str = "segment",
+                     weight: str | None = None) -> DataFrame:
     """Mean silhouette under squared Euclidean distance, as a one-row frame.
 
     For point p in segment A with ``n_A`` members, the mean squared distance
@@ -177,14 +185,16 @@ def silhouette_score(df: DataFrame, features: list[str], label: str = "segment"
     (``S_C`` the coordinate sums, ``Q_C`` the sum of squared norms); a uses
     the other members of A only (scaled by n_A / (n_A - 1)); b is the
     smallest such mean over the other segments. A client alone in its
-    segment scores 0. Requires at least two segments.
+    segment scores 0. Requires at least two segments. ``weight`` names a column
+    with the number of clients that a row stands for.
     """
+    w = F.col(weight) if weight else F.lit(1)
     xs = [F.col(c).cast("double") for c in features]
     norm2 = sum((x * x for x in xs), F.lit(0.0))
     stats = (df.groupBy(label)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)],
-                  F.sum(norm2).alias("q"))
+             .agg(F.sum(w).alias("n"),
+                  *[F.sum(x * w).alias(f"s{i}") for i, x in enumerate(xs)],
+                  F.sum(norm2 * w).alias("q"))
              .collect())
     if len(stats) < 2:
         raise ValueError("silhouette needs at least two segments, got "
@@ -212,9 +222,9 @@ def silhouette_score(df: DataFrame, features: list[str], label: str = "segment"
          .when(F.col("_a") < F.col("_b"), 1 - F.col("_a") / F.col("_b"))
          .when(F.col("_a") > F.col("_b"), F.col("_b") / F.col("_a") - 1)
          .otherwise(F.lit(0.0)))
-    return (df.select(lab, a.alias("_a"), b.alias("_b"))
-            .select(s.alias("_s"))
-            .agg(F.avg("_s").alias("silhouette")))
+    return (df.select(w.alias("_w"), lab, a.alias("_a"), b.alias("_b"))
+            .select("_w", s.alias("_s"))
+            .agg((F.sum(F.col("_s") * F.col("_w")) / F.sum("_w")).alias("silhouette")))
 
 
 # Choosing k --------------------------------------------------------------
@@ -225,28 +235,34 @@ def fold_of(client: Column, folds: int = 2) -> Column:
 
 
 def select_k(clients: DataFrame, ks=range(10, 2, -1), folds: int = 2,
-             seed: int = 1, max_iter: int = 20, parallelism: int = 8,
-             partitions: int | None = None) -> list[tuple[int, float]]:
+             seed: int = 1, parallelism: int = 8) -> list[tuple[int, float]]:
     """(k, mean held-out silhouette) per k, by cross-validation.
 
-    Each fold refits the decile splits and k-means on the other folds and
-    scores the held-out clients' silhouette; folds are a hash of the client
-    id, so they do not depend on row order. ``parallelism`` fits run at once:
-    each fit is a small iterative job on the client table, so several share
-    the cluster well; every fit's input and seed are fixed, so the scores do
-    not depend on it.
+    Per fold, exact decile splits are found on the other folds and applied to
+    both sides; k-means and silhouettes then work on the distinct score vectors.
+    Folds are a hash of the client id, so nothing depends on row order.
+    ``parallelism`` of these small fits run at once. A model that puts all
+    held-out clients into one segment scores -1.
     """
-    data = deterministic_layout(
-        rfm_inputs(clients).withColumn("fold", fold_of(F.col("client"), folds)),
-        partitions)
-    kmeans = KMeans(seed=seed, maxIter=max_iter, featuresCol="features")
-    pipeline = Pipeline(stages=[rfm_discretizer(), rfm_assembler(), kmeans])
-    grid = ParamGridBuilder().addGrid(kmeans.k, sorted(ks)).build()
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
-                        evaluator=ClusteringEvaluator(featuresCol="features"),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism)
-    model = cv.fit(data)
-    return [(pm[kmeans.k], float(m)) for pm, m in zip(grid, model.avgMetrics)]
+    data = rfm_inputs(clients).withColumn("fold", fold_of(F.col("client"), folds))
+    sides = []
+    for fold in range(folds):
+        fitted, held_out = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        splits = exact_decile_splits(fitted)
+        sides.append([score_vectors(score_with_splits(part, splits)) for part in (fitted, held_out)])
+
+    def held_out_silhouette(task: tuple[int, int]) -> float:
+        k, fold = task
+        fitted, held_out = sides[fold]
+        labelled = assign_segments(held_out, fit_vector_centers(fitted, k, seed))
+        if labelled.select("segment").distinct().count() < 2:
+            return -1.0
+        return silhouette_score(labelled, RFM_SCORES, weight="clients").first()["silhouette"]
+
+    tasks = [(k, fold) for k in sorted(ks) for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        found = dict(zip(tasks, pool.map(held_out_silhouette, tasks)))
+    return [(k, sum(found[k, fold] for fold in range(folds)) / folds) for k in sorted(ks)]
 
 
 def chosen_k(scores: list[tuple[int, float]]) -> int:

@@ -1,7 +1,6 @@
 """Segmentation jobs over a folder of raw feeds.
 
-Learned segments come from k-means on approximate RFM deciles; the
-rule-based segments of :func:`fixed_rfm_segments` (exact deciles, a fixed
+Learned segments come from k-means on exact RFM deciles; the rule-based segments of :func:`fixed_rfm_segments` (exact deciles, a fixed
 formula) are fully reproducible and are what the segment reports and the
 basket mining use by default.
 """
@@ -16,6 +15,7 @@ from basketry.plans.tables import clients
 
 KMEANS_K = 4
 K_RANGE = range(10, 2, -1)
+MEASURES = ["avg_last_days", "orders", "products", *S.RFM_SCORES]
 
 
 def _clients(spark, folder):
@@ -28,7 +28,7 @@ def exact_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixed_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule-based segments, saved so every later use reads the same rows."""
+    """Rule-based segments with the client measures, saved so every later use reads the same rows."""
     return materialize(S.fixed_rfm_segments(exact_deciles(spark, folder)))
 
 
@@ -49,7 +49,7 @@ def rfm_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def fixed_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based segments, floor((frequency + monetary) / 5), on exact deciles."""
-    return fixed_segments(spark, folder)
+    return fixed_segments(spark, folder).select("client", *S.RFM_SCORES, "segment")
 
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,16 +64,11 @@ def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every client attribute per segment, one aggregate."""
-    profile = _clients(spark, folder).select("client", "avg_last_days", "orders",
-                                             "products")
-    seg = fixed_segments(spark, folder)
-    joined = seg.join(profile, "client")
-    return S.segment_profiles(joined, ["avg_last_days", "orders", "products",
-                                       *S.RFM_SCORES])
+    return S.segment_profiles(fixed_segments(spark, folder), MEASURES)
 
 
 def _kmeans(spark, folder, k):
-    scores = materialize(S.rfm_scores(_clients(spark, folder)))
+    scores = materialize(exact_deciles(spark, folder))
     centers = S.fit_centers(scores, k)
     return scores, centers, S.assign_segments(scores, centers)
 
@@ -103,6 +98,6 @@ def segment_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Centres of the model refitted on all clients with the cross-validated k."""
     base = _clients(spark, folder)
     k = S.chosen_k(S.select_k(base, K_RANGE))
-    scores = materialize(S.rfm_scores(base))
+    scores = materialize(S.exact_rfm_deciles(base))
     centers = S.fit_centers(scores, k)
     return S.centers_frame(spark, centers, S.assign_segments(scores, centers), k)

@@ -71,11 +71,29 @@ def test_planted_clusters_are_found(spark, planted):
     assert sizes == [100, 100, 100]
 
 
-def test_kmeans_ignores_input_layout(spark, sf001):
-    scores = S.rfm_scores(jobs._clients(spark, sf001)).cache()
-    a = S.fit_centers(scores.repartition(3), 4)
-    b = S.fit_centers(scores.repartition(11, "orders").sortWithinPartitions("products"), 4)
-    assert a == b
+def test_kmeans_ignores_input_layout(spark):
+    import os
+    from tests.conftest import data_root
+    clients = jobs._clients(spark, os.path.join(data_root(), "sf0.1")).cache()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions, layout in ((8, clients), (16, clients.repartition(3)),
+                                   (200, clients.repartition(11, "orders").sortWithinPartitions("products"))):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            scores = S.exact_rfm_deciles(layout)
+            found.append([S.centers_frame(spark, c, S.assign_segments(scores, c)).collect()
+                          for c in (S.fit_centers(scores, 4), S.fit_centers(scores, 9))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+
+
+def test_weighted_silhouette_equals_unweighted(spark, sf001):
+    segments = S.fixed_rfm_segments(S.exact_rfm_deciles(jobs._clients(spark, sf001)))
+    vectors = S.fixed_rfm_segments(S.score_vectors(segments))
+    plain = S.silhouette_score(segments, S.RFM_SCORES).first()[0]
+    assert S.silhouette_score(vectors, S.RFM_SCORES, weight="clients").first()[0] == pytest.approx(plain, abs=1e-12)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
