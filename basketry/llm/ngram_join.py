@@ -4,7 +4,8 @@ Documents link when their sets of word shingles overlap by ``percent`` of
 their union or more. Linked documents are found by prefixes in one global
 order of shingles, from rare to frequent (ties by hash):
 
-1. Copies of one text are joined first; one document stands for them.
+1. One document stands for all copies of its text. A task drops the copies it
+   meets itself, so that a text copied a million times counts a few times only.
 2. Every shingle is counted over all documents. A shingle that occurs once
    can't be shared, so a document with too many of those has no link.
 3. A linked pair agrees on all but a bounded number of shingles. Documents
@@ -21,6 +22,7 @@ of copies costs one row per document, not one per pair.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,22 +32,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from basketry.functions.lineage import materialize
 from basketry.llm.components import connected_components
-from basketry.llm.text import lower_ascii, mix, shingles
-
-
-def _packed(keys: np.ndarray) -> bytes:
-    """The upper 48 bits of 64-bit hashes, enough to tell the shingles of two documents apart."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // 6, 8), np.uint8)
-    whole[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return whole.view("<u8").ravel()
+from basketry.llm.packing import by_hash_range, packed, unpacked
+from basketry.llm.text import mix, shingles
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4,
-                      percent: int = 85, frequent: int = 64, block_shingles: int = 400_000) -> DataFrame:
+                      percent: int = 85, frequent: int = 64, block_shingles: int = 60_000) -> DataFrame:
     """(key, n_shingles, component_id) for every document.
 
     ``component_id`` is the smallest key that links lead to, the document's
@@ -59,19 +51,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     keyed = docs.filter(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    digest = F.md5(F.col("text").cast("binary")).alias("digest")
-    first = keyed.groupBy("text").agg(F.min("doc").alias("doc"))
-    sets = _shared_shingles(first, width, percent)
-    sizes = sets.select("doc", "n")
-    links = _links(sets.filter("keys IS NOT NULL"), percent, frequent, block_shingles)
-    component = connected_components(links)
-    copies = keyed.select("doc", digest)
+    copies = keyed.select("doc", F.md5(F.col("text").cast("binary")).alias("digest"))
+    firsts = materialize(copies.groupBy("digest").agg(F.min("doc").alias("first")))
+    copies = materialize(copies.join(firsts, "digest").select("doc", "first"))
+    sets = _shared_shingles(keyed, width, percent)
+    kept = materialize(sets.select("doc", "n").join(copies, "doc").groupBy("first").agg(
+        F.min("doc").alias("doc"), F.max("n").alias("n")))
+    candidates = sets.filter("keys IS NOT NULL").join(kept.select("doc", "first"), "doc").select(
+        F.col("first").alias("doc"), "n", "keys", "counts")
+    component = connected_components(_links(candidates, percent, frequent, block_shingles))
     classes = materialize(
-        copies.groupBy("digest").agg(F.min("doc").alias("first"))
-        .join(sizes.withColumnRenamed("doc", "first"), "first")
-        .join(component.withColumnRenamed("node", "first"), "first", "left")
-        .select("digest", "n", F.coalesce("component", "first").alias("component")))
-    return copies.join(classes, "digest").select(
+        kept.join(component.withColumnRenamed("node", "first"), "first", "left")
+        .select("first", "n", F.coalesce("component", "first").alias("component")))
+    return copies.join(classes, "first").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("component")).alias("component_id"))
 
@@ -87,19 +79,25 @@ def _shared_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            docs, texts, at = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), 0
-            while at < len(docs):
-                sets, held, start = [], 0, at
-                while at < len(docs) and held < 2_000_000:
-                    sets.append(shingles(lower_ascii(texts[at].as_py()), width))
-                    held, at = held + len(sets[-1]), at + 1
-                yield _by_range(docs[start:at], sets, parts)
+            docs, sets, held = [], [], 0
+            for i, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                digest = hashlib.md5(data).digest()
+                if digest not in seen:
+                    seen.add(digest)
+                    docs.append(doc)
+                    sets.append(shingles(data.lower(), width))
+                    held += len(sets[-1])
+                if docs and (held > 2_000_000 or i == batch.num_rows - 1):
+                    yield by_hash_range(np.array(docs, np.int64), sets, parts)
+                    docs, sets, held = [], [], 0
 
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         entries = [np.frombuffer(b, np.int64).reshape(-1, 3) for b in pdf["docs"]]
         entries = np.concatenate(entries)
-        keys = _unpacked(b"".join(pdf["keys"]))
+        keys = unpacked(b"".join(pdf["keys"]))
         order = np.argsort(keys, kind="stable")
         edges = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]], append=~keys[order[-1:]]))
         counts = np.empty(len(keys), np.uint16)
@@ -111,7 +109,7 @@ def _shared_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         entries = np.concatenate([np.frombuffer(b, np.int64).reshape(-1, 3) for b in pdf["docs"]])
-        keys, counts = _unpacked(b"".join(pdf["keys"])), np.frombuffer(b"".join(pdf["counts"]), np.uint16)
+        keys, counts = unpacked(b"".join(pdf["keys"])), np.frombuffer(b"".join(pdf["counts"]), np.uint16)
         docs, own = np.unique(entries[:, 0], return_inverse=True)
         sizes = np.full(len(docs), -1)
         np.maximum.at(sizes, own, entries[:, 1])
@@ -122,11 +120,11 @@ def _shared_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
         enough = (shared > 0) & (shared * 100 >= sizes * percent)
         return pd.DataFrame({
             "doc": docs, "n": sizes,
-            "keys": [_packed(keys[e - s:e]) if ok else None for s, e, ok in zip(shared, ends, enough)],
+            "keys": [packed(keys[e - s:e]) if ok else None for s, e, ok in zip(shared, ends, enough)],
             "counts": [counts[e - s:e].tobytes() if ok else None for s, e, ok in zip(shared, ends, enough)]})
 
-    packed = texts.select("doc", "text").mapInArrow(pack, "part int, docs binary, keys binary")
-    counted = packed.groupBy("part").applyInPandas(count, "part int, docs binary, keys binary, counts binary")
+    dealt = texts.select("doc", "text").mapInArrow(pack, "part int, docs binary, keys binary")
+    counted = dealt.groupBy("part").applyInPandas(count, "part int, docs binary, keys binary, counts binary")
     return materialize(counted.groupBy("part").applyInPandas(
         assemble, "doc long, n long, keys binary, counts binary"))
 
@@ -144,35 +142,10 @@ def _by_document(entries: np.ndarray, shared: np.ndarray, keys: np.ndarray, coun
     ends = np.concatenate([[0], np.cumsum(entries[:, 2])])
     return pd.DataFrame({
         "part": full, "docs": [entries[a:b].astype(np.int64).tobytes() for a, b in zip(first, last)],
-        "keys": [_packed(keys[ends[a]:ends[b]]) for a, b in zip(first, last)],
+        "keys": [packed(keys[ends[a]:ends[b]]) for a, b in zip(first, last)],
         "counts": [counts[ends[a]:ends[b]].tobytes() for a, b in zip(first, last)]})
 
 
-def _by_range(docs: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row per hash range: (document, set size, shingles here) and the shingles.
-
-    The set size is given in one range of each document only, -1 in the others.
-    """
-    sizes = np.array([len(s) for s in sets])
-    keys = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-    part = (mix(keys) % np.uint64(parts)).astype(np.int64)
-    own = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(part * len(sets) + own, kind="stable")
-    here = np.bincount(part * len(sets) + own, minlength=parts * len(sets)).reshape(parts, len(sets))
-    home = docs % parts
-    keys, ends = keys[order], np.cumsum(here.sum(1))
-    entries = []
-    for p in range(parts):
-        rows = np.flatnonzero((here[p] > 0) | (home == p))
-        entries.append(np.stack([docs[rows], np.where(home[rows] == p, sizes[rows], -1),
-                                 here[p][rows]], 1).astype(np.int64).tobytes())
-    packed = [_packed(keys[e - n:e]) for n, e in zip(here.sum(1), ends)]
-    full = [p for p in range(parts) if entries[p]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([entries[p] for p in full], pa.binary()),
-         pa.array([packed[p] for p in full], pa.binary())], ["part", "docs", "keys"])
-
-
 def _index_entries(keys: np.ndarray, counts: np.ndarray, n: int, percent: int, frequent: int) -> np.ndarray:
     """The index entries of one document, from the shingles it shares and their counts."""
     def apart(size):  # shingles of a set of this size that a linked set may lack
@@ -194,7 +167,7 @@ def _links(candidates: DataFrame, percent: int, frequent: int, block_shingles: i
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = [
-                _index_entries(_unpacked(keys), np.frombuffer(counts, np.uint16), n, percent, frequent).view(np.int64)
+                _index_entries(unpacked(keys), np.frombuffer(counts, np.uint16), n, percent, frequent).view(np.int64)
                 for n, keys, counts in zip(*(c.to_pylist() for c in batch.columns[1:]))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(entries, pa.list_(pa.int64()))], ["doc", "n", "keys", "entries"])
@@ -228,7 +201,7 @@ def _links(candidates: DataFrame, percent: int, frequent: int, block_shingles: i
 def _linked(group: pd.DataFrame, percent: int) -> np.ndarray:
     """A spanning forest of the links among one or between two blocks of documents."""
     docs, sizes = group["doc"].to_numpy(), group["n"].to_numpy()
-    sets = [_unpacked(b) for b in group["keys"]]
+    sets = [unpacked(b) for b in group["keys"]]
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum([len(s) for s in sets])
     starts = ends - [len(s) for s in sets]
