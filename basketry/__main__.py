@@ -2,17 +2,20 @@
 
     python -m basketry list
     python -m basketry run JOB FOLDER [--out PATH] [--format parquet|csv|json]
-        [--show N] [--master local[8]]
+        [--show N] [--master local[8]] [--work-dir SHARED_FOLDER]
+        [--raw-format parquet|csv]
 
 ``run`` writes the job's result to ``--out`` (replacing it) or, without
 ``--out``, prints the first ``--show`` rows. Jobs that keep their own
-output (curation, exports, streams) write under the session's
-``spark.checkpoint.dir``.
+output (curation, exports, streams) write under ``--work-dir``, by default the
+session's ``spark.checkpoint.dir``. ``--raw-format`` is the form of the feeds, for
+the jobs that take CSV.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from basketry.plans.registry import JOBS
@@ -30,14 +33,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", default=None)
+    run.add_argument("--work-dir", help="folder that all machines share, for intermediate tables")
+    run.add_argument("--raw-format", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
-    spark = build_session(args.master)
-    df = JOBS[args.job](spark, args.folder)
+    job = JOBS[args.job]
+    options = {"raw_format": args.raw_format} if args.raw_format else {}
+    if options and "raw_format" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} reads Parquet feeds only")
+    spark = build_session(args.master, conf={"spark.checkpoint.dir": args.work_dir} if args.work_dir else None)
+    df = job(spark, args.folder, **options)
     if args.out:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

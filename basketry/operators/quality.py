@@ -23,14 +23,15 @@ def rejection_reason() -> Column:
             .when(gap < 0, "bad_gap"))
 
 
-def validate_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid orders with all their columns, quarantine: order_id, user_id, reason)."""
+def check_orders(orders: DataFrame) -> DataFrame:
+    """Every distinct order with all its columns and ``reason``, NULL if valid."""
     cols = FEEDS["shop_orders"].names
-    rest = [c for c in cols if c != "order_id"]
-    distinct = (orders.select(*cols).groupBy("order_id")
-                .agg(*[F.first(c).alias(c) for c in rest])
-                .withColumn("reason", rejection_reason()))
-    valid = distinct.where(F.col("reason").isNull()).select(*cols)
-    quarantine = (distinct.where(F.col("reason").isNotNull())
-                  .select("order_id", "user_id", "reason"))
-    return valid, quarantine
+    return (orders.select(*cols).groupBy("order_id")
+            .agg(*[F.first(c).alias(c) for c in cols if c != "order_id"])
+            .withColumn("reason", rejection_reason()))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid orders with all their columns, quarantine: order_id, user_id, reason)."""
+    return (checked.where(F.col("reason").isNull()).select(*FEEDS["shop_orders"].names),
+            checked.where(F.col("reason").isNotNull()).select("order_id", "user_id", "reason"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.ranking import top_n, top_n_per_group
 from basketry.functions.stats import summary_stats
 from basketry.operators.clients import WEEKDAYS
+from basketry.sources.raw import distinct_orders
 
 
 def table_overview(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
@@ -32,9 +33,9 @@ def table_overview(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     return out
 
 
-def preview(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The first ``n`` rows by ``key`` (a distributed top-k, not a full sort)."""
-    return df.orderBy(F.asc_nulls_last(key)).limit(n)
+def preview(df: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows by ``keys`` (a distributed top-k, not a full sort)."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys]).limit(n)
 
 
 def baskets_view(rollup: DataFrame) -> DataFrame:
@@ -156,38 +157,31 @@ def category_purchases_summary(purchases: DataFrame, catalog: DataFrame) -> Data
     return summary_stats(g, ["purchases_by_category"], text_columns=["category"])
 
 
-def approx_distinct_clients_per_product(lines: DataFrame, rsd: float = 0.01
-                                        ) -> DataFrame:
-    """(product_id, clients): HyperLogLog++ estimate of distinct buyers.
+def approx_distinct_clients_per_product(lines: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """(product_id, clients): HyperLogLog estimate of distinct buyers.
 
     Sketches merge map-side, so even the product in a tenth of all lines
-    sends one small sketch per map task. ``rsd`` is the relative standard
-    deviation; 0.01 keeps estimates well within 5 %.
+    sends one sketch per map task, and a sketch of few buyers stays small. With
+    2 ** 14 registers the standard error is below 1 %.
     """
     return (lines.where(F.col("product_id").isNotNull() & F.col("client_id").isNotNull())
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("client_id", rsd).alias("clients")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_registers)).alias("clients")))
 
 
-def segment_top_products(lines: DataFrame, segments: DataFrame,
-                         catalog: DataFrame, n: int = 10) -> DataFrame:
+def segment_top_products(lines: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
     """Per segment, the ``n`` products bought in the most lines, with names.
 
-    Lines are first counted per (client, product), which shrinks repeat
-    purchases before the join with the client segments.
+    ``lines`` has (product_id, segment) per line, ``names`` (product_id, item).
+    Purchases are counted with map-side partial counts, one per segment and
+    product, and only the winners are named.
     """
-    per_client = (lines.where(F.col("product_id").isNotNull()
-                              & F.col("client_id").isNotNull())
-                  .groupBy("client_id", "product_id")
-                  .agg(F.count(F.lit(1)).alias("purchases")))
-    seg = segments.select(F.col("client").alias("client_id"), "segment")
-    per_segment = (per_client.join(seg, "client_id")
+    per_segment = (lines.where(F.col("product_id").isNotNull())
                    .groupBy("segment", "product_id")
-                   .agg(F.sum("purchases").alias("purchases")))
+                   .agg(F.count(F.lit(1)).alias("purchases")))
     best = top_n_per_group(per_segment, "segment", n,
                            [F.desc("purchases"), F.asc("product_id")])
-    names = catalog.select("product_id", "product_name")
-    return (best.join(names, "product_id", "left")
+    return (best.join(names.select("product_id", F.col("item").alias("product_name")), "product_id", "left")
             .select("segment", "rank", "product_id", "purchases", "product_name")
             .orderBy("segment", "rank"))
 
@@ -201,7 +195,6 @@ def store_order_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
     takes a quarter of all orders never gathers its orders in one task. The
     store attributes come from the small store table last.
     """
-    from basketry.sources.raw import distinct_orders
     per_order = (prior.select("order_id").unionByName(train.select("order_id"))
                  .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines")))
     per_store = (distinct_orders(orders, ("order_id", "store_id"))
@@ -229,3 +222,38 @@ def reorder_rate_by_product(prior: DataFrame, train: DataFrame, catalog: DataFra
     return (per_product.join(catalog.select("product_id", "product_name"), "product_id", "left")
             .select("product_id", "product_name", "lines", "reordered_lines",
                     (F.col("reordered_lines") / F.col("lines")).alias("reorder_rate")))
+
+
+def sales_cube(prior: DataFrame, train: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Baskets, lines, units and revenue by month, store and department, with all totals.
+
+    ``all_months``, ``all_stores`` and ``all_departments`` mark totals, so a NULL
+    value stays apart from one. An order has one month and one store: lines are
+    first summed per order and department, and per order, after which distinct
+    baskets are plain counts and every total is a sum of partial sums.
+    """
+    columns = ["order_id", "product_id", "units", "unit_price"]
+    lines = prior.select(*columns).unionByName(train.select(*columns))
+    sums = [F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
+    per_department = (
+        lines.join(catalog.select("product_id", "department"), "product_id", "left")
+        .groupBy("order_id", "department")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"),
+             F.sum(F.col("units") * F.coalesce("unit_price", F.lit(0.0))).alias("revenue")))
+    placed = distinct_orders(orders, ("order_id", "placed_at", "store_id")).select(
+        "order_id", F.trunc("placed_at", "month").alias("month"), "store_id")
+    known = per_department.join(placed, "order_id", "left")
+    baskets = known.groupBy("order_id", "month", "store_id").agg(*sums)
+    totals = [F.grouping("month").cast("boolean").alias("all_months"),
+              F.grouping("store_id").cast("boolean").alias("all_stores")]
+    figures = [F.count(F.lit(1)).alias("baskets"), *sums]
+    pairs = [["month", "store_id"], ["month"], ["store_id"], []]
+    month, store, department = F.col("month"), F.col("store_id"), F.col("department")
+    by_department = known.groupingSets(
+        [[*map(F.col, sets), department] for sets in pairs], month, store, department).agg(
+        *totals, F.lit(False).alias("all_departments"), *figures)
+    over_departments = baskets.groupingSets([list(map(F.col, sets)) for sets in pairs], month, store).agg(
+        *totals, F.lit(True).alias("all_departments"), *figures).withColumn("department", F.lit(None).cast("string"))
+    return by_department.unionByName(over_departments).select(
+        "month", "store_id", "department", "all_months", "all_stores", "all_departments",
+        "baskets", "lines", "units", "revenue")

@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.quantiles import bucket_score, decile_probs, exact_quantiles
@@ -174,6 +174,48 @@ def segment_profiles(segments: DataFrame, columns: list[str]) -> DataFrame:
     return summary_stats(segments, columns, by="segment")
 
 
+def segmentation_report(segmented: DataFrame, centers: DataFrame, silhouette: float | None) -> DataFrame:
+    """One row per segment and client measure: statistics beside k, silhouette, size and centre.
+
+    ``centers`` is :func:`centers_frame` with k. Only the scores have a centre.
+    """
+    stats = segment_profiles(segmented, ["avg_last_days", "orders", "products", *RFM_SCORES])
+    centre = F.coalesce(*[F.when(F.col("column") == c, F.col(f"center_{c}")) for c in RFM_SCORES])
+    return stats.join(centers, "segment").select(
+        "k", F.lit(silhouette).cast("double").alias("silhouette"), "segment", "size", "column",
+        centre.alias("centre"), "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+
+
+def segment_demographics(segments: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """(segment, attribute, value, clients, share, overall_share).
+
+    The attributes are ``sex`` (upper case), ``age_band`` (tens, for ages 1 to
+    120) and ``occupation`` (lower case), without outer blanks. Missing profiles
+    and unusable entries count under a NULL value. ``share`` is the value's share
+    of the segment's clients, ``overall_share`` its share of all clients.
+    """
+    def text(column: str) -> Column:
+        return F.nullif(F.trim(column), F.lit(""))
+
+    band = F.when(F.col("age").between(1, 120), (F.floor(F.col("age") / 10) * 10).cast("string"))
+    profiles = shoppers.select(
+        F.col("user_id").alias("client"),
+        F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in (
+            ("sex", F.upper(text("sex"))), ("age_band", band), ("occupation", F.lower(text("occupation"))))]
+        ).alias("traits"))
+    unknown = F.array(*[F.struct(F.lit(name).alias("attribute"), F.lit(None).cast("string").alias("value"))
+                        for name in ("sex", "age_band", "occupation")])
+    counts = (segments.select("client", "segment").join(profiles, "client", "left")
+              .select("segment", F.inline(F.coalesce("traits", unknown)))
+              .groupBy("segment", "attribute", "value").agg(F.count(F.lit(1)).alias("clients")))
+    segment, everyone = Window.partitionBy("segment", "attribute"), Window.partitionBy("attribute")
+    return counts.select(
+        "segment", "attribute", "value", "clients",
+        (F.col("clients") / F.sum("clients").over(segment)).alias("share"),
+        (F.sum("clients").over(Window.partitionBy("attribute", "value"))
+         / F.sum("clients").over(everyone)).alias("overall_share"))
+
+
 # Quality -----------------------------------------------------------------
 
 def silhouette_score(df: DataFrame, features: list[str], label: str = "segment",

@@ -22,7 +22,9 @@ from basketry.operators import mining as M
 from basketry.operators import reports as R
 from basketry.operators import segmentation as S
 from basketry.operators.profiles import current_shoppers, merge_profile_changes, STATE_COLUMNS
-from basketry.operators.quality import validate_orders
+from basketry.operators.quality import check_orders, split_checked
+from basketry.plans.mining import item_names
+from basketry.plans.segments import fixed_segments
 from basketry.sources import curated
 from basketry.sources.raw import load_raw_tables, order_lines, read_feed
 from basketry.session import work_root
@@ -54,17 +56,17 @@ def curate(spark: SparkSession, folder: str, out_dir: str, fmt: str = "parquet",
     return curated.save_curated(spark, build_curated(raw), out_dir, fmt, source=folder)
 
 
-def curate_retail_tables(spark: SparkSession, folder: str, out_dir: str | None = None
-                         ) -> DataFrame:
+def curate_retail_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         raw_format: str = "parquet") -> DataFrame:
     """Build and write the line, client and catalogue tables; report row counts."""
     out_dir = out_dir or default_dir(spark, "curated", fresh=True)
-    counts = curate(spark, folder, out_dir)
+    counts = curate(spark, folder, out_dir, raw_format=raw_format)
     return spark.createDataFrame([(n, counts[n]) for n in curated.CURATED_TABLES],
                                  "table_name string, row_count bigint")
 
 
 def load_or_build(spark: SparkSession, folder: str, out_dir: str,
-                  refresh: bool = False, fmt: str = "parquet"
+                  refresh: bool = False, fmt: str = "parquet", raw_format: str = "parquet"
                   ) -> tuple[dict[str, DataFrame], dict[str, int], bool]:
     """Reuse a complete saved build, else rebuild and rewrite all three tables.
 
@@ -73,7 +75,7 @@ def load_or_build(spark: SparkSession, folder: str, out_dir: str,
     saved = None if refresh else curated.saved_tables(spark, out_dir, fmt, folder)
     rebuilt = saved is None
     if rebuilt:
-        curate(spark, folder, out_dir, fmt)
+        curate(spark, folder, out_dir, fmt, raw_format)
         saved = curated.saved_tables(spark, out_dir, fmt, folder)
         if saved is None:
             raise RuntimeError(f"curated tables in {out_dir} failed their check")
@@ -104,81 +106,113 @@ class SegmentationRun:
     k: int
     cv_scores: list[tuple[int, float]]
     centers: DataFrame
-    silhouette: float
-    profiles: DataFrame
+    silhouette: float | None
+    report: DataFrame
     exported_rows: int
 
 
 def run_segmentation(spark: SparkSession, clients: DataFrame, out_dir: str,
                      ks=range(10, 2, -1)) -> SegmentationRun:
-    """Score, choose k by cross-validated silhouette, refit, label, export."""
+    """Score, choose k by cross-validated silhouette, refit, label, export.
+
+    Besides the exported ``predictions``, the folder gets the tables ``search``
+    (silhouette per k), ``report`` (:func:`basketry.operators.segmentation.segmentation_report`)
+    and ``exported`` (the row count).
+    """
     clients = materialize(clients.select("client", "avg_last_days", "orders", "products"))
     cv = S.select_k(clients, ks)
     k = S.chosen_k(cv)
-    scores = materialize(S.rfm_scores(clients))
+    scores = materialize(S.exact_rfm_deciles(clients))
     centers = S.fit_centers(scores, k)
     assigned = materialize(S.assign_segments(scores, centers))
     back, n = curated.export_segments(spark, assigned, out_dir)
-    segments = back.withColumnRenamed("prediction", "segment")
-    sil = S.silhouette_score(assigned, S.RFM_SCORES).first()["silhouette"]
-    profiles = S.segment_profiles(assigned, ["avg_last_days", "orders", "products",
-                                             *S.RFM_SCORES])
-    return SegmentationRun(segments, k, cv, S.centers_frame(spark, centers, assigned, k),
-                           sil, profiles, n)
+    several = assigned.select("segment").distinct().count() > 1
+    sil = S.silhouette_score(assigned, S.RFM_SCORES).first()["silhouette"] if several else None
+    frame = S.centers_frame(spark, centers, assigned, k)
+    curated.write_table(S.segmentation_report(assigned, frame, sil), f"{out_dir}/report")
+    curated.write_table(spark.createDataFrame(cv, "k int, avg_silhouette double"), f"{out_dir}/search")
+    return SegmentationRun(back.withColumnRenamed("prediction", "segment"), k, cv, frame, sil,
+                           spark.read.parquet(f"{out_dir}/report"), n)
+
+
+def _segmented_clients(spark: SparkSession, folder: str, out_dir: str | None) -> SegmentationRun:
+    prior, train = order_lines(spark, folder)
+    clients = C.client_profile(read_feed(spark, folder, "shop_orders"), prior, train)
+    return run_segmentation(spark, clients, out_dir or default_dir(spark, "segments", fresh=True))
 
 
 def segment_clients_by_rfm(spark: SparkSession, folder: str,
                            out_dir: str | None = None) -> DataFrame:
     """Learned RFM segmentation of all clients, exported and read back."""
-    out_dir = out_dir or default_dir(spark, "segments", fresh=True)
-    prior, train = order_lines(spark, folder)
-    orders = read_feed(spark, folder, "shop_orders")
-    clients = C.client_profile(orders, prior, train)
-    return run_segmentation(spark, clients, out_dir).segments
+    return _segmented_clients(spark, folder, out_dir).segments
+
+
+def segmentation_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Chosen k, silhouette, centres, sizes and client statistics of the learned segments."""
+    return _segmented_clients(spark, folder, out_dir).report
 
 
 def export_segments(spark: SparkSession, folder: str, out_dir: str | None = None
                     ) -> DataFrame:
     """Rule-based segments with the client measures, written as CSV and read back."""
-    from basketry.plans.segments import _clients, fixed_segments
     out_dir = out_dir or default_dir(spark, "export", fresh=True)
-    profile = _clients(spark, folder).select("client", "avg_last_days", "orders", "products")
-    seg = fixed_segments(spark, folder).join(profile, "client")
-    back, _ = curated.export_segments(spark, seg, out_dir)
-    return back
+    return curated.export_segments(spark, fixed_segments(spark, folder), out_dir)[0]
+
+
+def segment_demographics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Sex, age and occupation of the clients in each learned segment, against all clients."""
+    shoppers = current_shoppers(merge_profile_changes(None, read_feed(spark, folder, "profile_changes")))
+    return S.segment_demographics(segment_clients_by_rfm(spark, folder, out_dir), shoppers)
 
 
 # Mining ------------------------------------------------------------------
 
-def transactions_from_lines(lines: DataFrame, segments: DataFrame, catalog: DataFrame,
-                            item_col: str = "product_name") -> DataFrame:
-    """Transactions from a curated line table and any client segmentation."""
+def mine_learned_segments(spark: SparkSession, lines: DataFrame, segments: DataFrame,
+                          names: DataFrame, out_dir: str,
+                          thresholds: dict[int, tuple[float, float]] | None = None,
+                          default: tuple[float, float] = (0.01, 0.15)) -> DataFrame:
+    """Rules within each segment, from curated ``lines`` and any client segmentation.
+
+    Writes the tables ``transactions``, ``transaction_counts`` (per segment),
+    ``itemsets`` and ``rules`` under ``out_dir`` and returns the rules read back.
+    """
     seg = segments.select(F.col("client").alias("client_id"), "segment")
-    names = catalog.select("product_id", F.col(item_col).alias("item"))
-    return (lines.join(seg, "client_id")
-            .join(names, "product_id", "left")
-            .groupBy("basket_id", "client_id", "segment")
-            .agg(F.array_sort(F.collect_set("item")).alias("items"),
-                 F.count("product_id").alias("k"))
-            .select(*M.TRANSACTION_COLUMNS))
+    baskets = lines.select("basket_id", "product_id", "client_id").join(seg, "client_id")
+    curated.write_table(M.basket_items(baskets, names), f"{out_dir}/transactions")
+    transactions = spark.read.parquet(f"{out_dir}/transactions")
+    curated.write_table(transactions.groupBy("segment").agg(F.count(F.lit(1)).alias("transactions")),
+                        f"{out_dir}/transaction_counts")
+    itemsets, rules = M.mine_segments(transactions, thresholds, default)
+    curated.write_table(itemsets, f"{out_dir}/itemsets")
+    curated.write_table(rules, f"{out_dir}/rules")
+    return spark.read.parquet(f"{out_dir}/rules")
+
+
+def segment_rules_learned(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          thresholds: dict[int, tuple[float, float]] | None = None,
+                          default: tuple[float, float] = (0.01, 0.15)) -> DataFrame:
+    """Association rules among the baskets of each learned client segment."""
+    out_dir = out_dir or default_dir(spark, "segment-rules", fresh=True)
+    segments = segment_clients_by_rfm(spark, folder, f"{out_dir}/segments")
+    lines = T.basket_lines(*order_lines(spark, folder), read_feed(spark, folder, "shop_orders"))
+    return mine_learned_segments(spark, lines, segments, item_names(spark, folder), out_dir,
+                                 thresholds, default)
 
 
 def retail_analytics_end_to_end(spark: SparkSession, folder: str,
                                 out_dir: str | None = None,
                                 thresholds: dict[int, tuple[float, float]] | None = None,
-                                default: tuple[float, float] = (0.01, 0.15)) -> DataFrame:
+                                default: tuple[float, float] = (0.01, 0.15),
+                                raw_format: str = "parquet") -> DataFrame:
     """Raw feeds to curated tables (reused when complete), learned segments,
     and association rules mined within every segment; rules are written
     under the output folder and returned read back."""
     out_dir = out_dir or default_dir(spark, "end-to-end", fresh=True)
-    tables, _, _ = load_or_build(spark, folder, f"{out_dir}/curated")
+    tables, _, _ = load_or_build(spark, folder, f"{out_dir}/curated", raw_format=raw_format)
     run = run_segmentation(spark, tables["clients"], f"{out_dir}/segments")
-    trans = materialize(transactions_from_lines(tables["lines"], run.segments,
-                                                tables["catalog"]))
-    rules = M.segment_rules(trans, thresholds, default)
-    path = f"{out_dir}/rules"
-    curated.write_table(rules, path)
-    return spark.read.parquet(path)
+    names = tables["catalog"].select("product_id", F.col("product_name").alias("item"))
+    return mine_learned_segments(spark, tables["lines"], run.segments, names, out_dir,
+                                 thresholds, default)
 
 
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +230,16 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     clients = materialize(C.client_profile(orders, prior, train))
     cat = materialize(T.product_catalog(raw["products"], raw["aisles"], raw["departments"]))
     purchases = materialize(R.product_purchases(prior, train))
-    lines = T.basket_lines(prior, train, orders)
+    first_lines = materialize(R.preview(
+        T.union_order_lines(prior, train).select("order_id", "product_id"), ["order_id", "product_id"], 10))
+    first_orders = orders.join(first_lines.select("order_id").distinct(), "order_id", "left_semi")
+    segments = S.fixed_rfm_segments(S.exact_rfm_deciles(clients))
+    segmented = M.segmented_orders(orders, segments)
+    first_baskets = materialize(R.preview(
+        segmented.join(rollup.select(F.col("basket_id").alias("order_id")), "order_id"), ["order_id"], 10))
+    shown_lines = (T.union_order_lines(prior, train).join(first_baskets, "order_id")
+                   .withColumnRenamed("order_id", "basket_id"))
+    names = cat.select("product_id", F.col("product_name").alias("item"))
     overview = R.table_overview([
         ("lines", prior.select("order_id").unionByName(train.select("order_id")),
          T.BASKET_LINE_COLUMNS),
@@ -204,9 +247,10 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
         ("catalog", cat, cat.columns)])
     sections = [
         ("table_overview", overview),
-        ("lines_preview", R.preview(lines, "basket_id", 10)),
-        ("clients_preview", R.preview(clients, "client", 10)),
-        ("catalog_preview", R.preview(cat, "product_id", 30)),
+        ("lines_preview", T.basket_lines(first_lines, first_lines.limit(0), first_orders)),
+        ("clients_preview", R.preview(clients, ["client"], 10)),
+        ("catalog_preview", R.preview(cat, ["product_id"], 30)),
+        ("transactions_preview", M.basket_items(shown_lines, names)),
         ("basket_size_summary", R.basket_size_summary(rollup)),
         ("baskets_by_hour", R.baskets_by_hour(rollup)),
         ("baskets_by_day", R.baskets_by_day(rollup)),
@@ -245,13 +289,15 @@ class ValidationRun:
 
 def run_order_validation(spark: SparkSession, orders: DataFrame, out_dir: str
                          ) -> ValidationRun:
-    """Write valid orders and the quarantine (with reasons); report counts."""
-    valid, quarantine = validate_orders(orders)
+    """Write valid orders, the quarantine (with reasons) and the ``counts`` of both."""
+    valid, quarantine = split_checked(materialize(check_orders(orders)))
     curated.write_table(valid, f"{out_dir}/valid_orders")
     curated.write_table(quarantine, f"{out_dir}/quarantine")
     v = spark.read.parquet(f"{out_dir}/valid_orders")
     q = spark.read.parquet(f"{out_dir}/quarantine")
-    return ValidationRun(v, q, v.count(), q.count())
+    counts = [("valid", v.count()), ("quarantined", q.count())]
+    curated.write_table(spark.createDataFrame(counts, "outcome string, orders long"), f"{out_dir}/counts")
+    return ValidationRun(v, q, counts[0][1], counts[1][1])
 
 
 def validate_order_feed(spark: SparkSession, folder: str, out_dir: str | None = None

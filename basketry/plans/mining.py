@@ -15,21 +15,32 @@ from basketry.functions.lineage import materialize
 from basketry.operators import mining as M
 from basketry.operators import reports as R
 from basketry.plans.segments import fixed_segments
-from basketry.plans.tables import catalog, lines
-from basketry.sources.raw import order_lines, read_feed
+from basketry.plans.tables import catalog
+from basketry.sources.raw import distinct_products, order_lines, read_feed
 
 SEGMENT = 1
 SUPPORT = 0.01
 CONFIDENCE = 0.15
 
 
+def item_names(spark: SparkSession, folder: str, item_col: str = "product_name") -> DataFrame:
+    """(product_id, item), saved so that Spark plans joins with its actual size."""
+    source = (distinct_products(read_feed(spark, folder, "products")) if item_col == "product_name"
+              else catalog(spark, folder))
+    return materialize(source.select("product_id", F.col(item_col).alias("item")))
+
+
+def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line of a client in a rule-based segment."""
+    prior, train = order_lines(spark, folder)
+    return M.segmented_lines(prior, train, read_feed(spark, folder, "shop_orders"),
+                             fixed_segments(spark, folder))
+
+
 def transactions(spark: SparkSession, folder: str, item_col: str = "product_name"
                  ) -> DataFrame:
     """One transaction per basket of a client in a rule-based segment."""
-    prior, train = order_lines(spark, folder)
-    return M.basket_items(prior, train, read_feed(spark, folder, "shop_orders"),
-                          fixed_segments(spark, folder), catalog(spark, folder),
-                          item_col)
+    return M.basket_items(segmented_lines(spark, folder), item_names(spark, folder, item_col))
 
 
 def _segment(spark, folder, item_col="product_name", segment=SEGMENT):
@@ -49,7 +60,9 @@ def segment_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_basket_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment: transactions, distinct clients and lines."""
-    return M.segment_basket_counts(transactions(spark, folder))
+    prior, train = order_lines(spark, folder)
+    return M.segment_basket_counts(prior, train, read_feed(spark, folder, "shop_orders"),
+                                   fixed_segments(spark, folder))
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,5 +100,4 @@ def department_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment, the ten products bought in the most lines."""
-    return R.segment_top_products(lines(spark, folder), fixed_segments(spark, folder),
-                                  catalog(spark, folder))
+    return R.segment_top_products(segmented_lines(spark, folder), item_names(spark, folder))

@@ -24,7 +24,7 @@ JOBS = {
         "product_purchases", "product_purchases_summary", "top_products",
         "top_departments_by_purchases", "top_categories_by_purchases",
         "category_purchases_summary", "approx_distinct_clients_per_product",
-        "store_order_summary", "reorder_rate_by_product")),
+        "store_order_summary", "reorder_rate_by_product", "sales_cube")),
     **_pick(segments, (
         "exact_rfm_deciles", "rfm_scores", "rfm_vectors", "fixed_rfm_segments",
         "silhouette_score", "segment_sizes", "segment_profiles",
@@ -37,7 +37,8 @@ JOBS = {
         "department_frequent_itemsets", "segment_top_products")),
     **_pick(jobs, (
         "curate_retail_tables", "reuse_or_rebuild_curated", "validate_order_feed",
-        "segment_clients_by_rfm", "export_segments", "upsert_shopper_profiles",
+        "segment_clients_by_rfm", "segmentation_report", "segment_rules_learned",
+        "segment_demographics", "export_segments", "upsert_shopper_profiles",
         "retail_analytics_end_to_end", "exploratory_report")),
     **_pick(streams, (
         "stream_basket_lines", "stream_upsert_shopper_profiles", "stream_dedupe_orders",

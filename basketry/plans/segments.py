@@ -1,6 +1,7 @@
 """Segmentation jobs over a folder of raw feeds.
 
-Learned segments come from k-means on exact RFM deciles; the rule-based segments of :func:`fixed_rfm_segments` (exact deciles, a fixed
+Learned segments come from k-means on exact RFM deciles; the rule-based
+segments of :func:`fixed_rfm_segments` (exact deciles, a fixed
 formula) are fully reproducible and are what the segment reports and the
 basket mining use by default.
 """

@@ -237,3 +237,8 @@ def store_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per sold product: lines, repeat-purchase lines and their share."""
     return R.reorder_rate_by_product(*order_lines(spark, folder), catalog(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units, lines and baskets by month, store and department, with all totals."""
+    return R.sales_cube(*order_lines(spark, folder), _orders(spark, folder), catalog(spark, folder))

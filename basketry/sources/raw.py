@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -118,13 +119,12 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)
     present = {c.lower(): c for c in raw.columns}
-    exprs = []
-    for part in schema.split(","):
-        col, typ = part.strip().split(" ", 1)
-        if col.lower() not in present:
-            raise MissingColumnError(f"column '{col}' is missing in {path}")
-        exprs.append(f"CAST(`{present[col.lower()]}` AS {typ}) AS `{col}`")
-    return raw.selectExpr(*exprs)
+    columns = []
+    for field in StructType.fromDDL(schema):
+        if field.name.lower() not in present:
+            raise MissingColumnError(f"column '{field.name}' is missing in {path}")
+        columns.append(F.col(f"`{present[field.name.lower()]}`").cast(field.dataType).alias(field.name))
+    return raw.select(*columns)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str,

@@ -32,9 +32,7 @@ def spark():
     # Tests run on one machine, so a local scratch folder stands in for the
     # shared checkpoint folder a cluster would name.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    session.sparkContext.setCheckpointDir(
-        session.conf.get("spark.checkpoint.dir", None) or scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 

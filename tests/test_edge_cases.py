@@ -123,12 +123,16 @@ def test_catalog_and_category_purchases(raw):
 def test_transactions_merge_repeats_and_drop_unknown(spark, raw):
     cat = T.product_catalog(raw["products"], raw["aisles"], raw["departments"])
     segments = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (5, 1)], "client long, segment int")
-    t = {r["basket_id"]: (r["items"], r["k"]) for r in M.basket_items(
-        raw["order_lines_prior"], raw["order_lines_train"], raw["shop_orders"],
-        segments, cat).collect()}
+    feeds = raw["order_lines_prior"], raw["order_lines_train"], raw["shop_orders"], segments
+    names = cat.withColumnRenamed("product_name", "item")
+    t = {r["basket_id"]: (r["items"], r["k"])
+         for r in M.basket_items(M.segmented_lines(*feeds), names).collect()}
     assert t[6] == (["Milk"], 2)
     assert t[7] == (["Apple"], 2)
     assert 9 not in t and 77 not in t
+    counts = M.segment_basket_counts(*feeds).collect()
+    assert sum(r["baskets"] for r in counts) == len(t)
+    assert sum(r["lines"] for r in counts) == sum(k for _, k in t.values())
 
 
 def test_missing_required_column(spark, tmp_path):
@@ -147,5 +151,7 @@ def test_csv_scan_casts_by_name(spark, tmp_path):
     typed = csv_scan(spark, str(tmp_path / "p.csv"), "id bigint, name string")
     assert typed.dtypes == [("id", "bigint"), ("name", "string")]
     assert sorted(typed.collect()) == [(4, 'Tray 9" Round, Blue'), (6, "Kefir")]
+    priced = csv_scan(spark, str(tmp_path / "p.csv"), "id decimal(10,2), name string")
+    assert priced.dtypes == [("id", "decimal(10,2)"), ("name", "string")]
     inferred = csv_scan(spark, str(tmp_path / "p.csv"))
     assert dict(inferred.dtypes)["id"] == "int"

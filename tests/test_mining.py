@@ -117,3 +117,27 @@ def test_segment_rules_cover_every_segment(spark, sf001):
     one = out.where(F.col("segment") == 1).drop("segment")
     seg1 = M.association_rules(t.where(F.col("segment") == 1), 0.01, 0.15)
     assert one.exceptAll(seg1).count() == 0 and seg1.exceptAll(one).count() == 0
+
+
+def test_lines_are_not_shuffled_by_product(spark, sf001):
+    baskets = jobs.transactions(spark, sf001)
+    baskets.collect()
+    plan = baskets._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert "BroadcastHashJoin" in final and "hashpartitioning(product_id" not in final
+
+
+def test_rules_within_learned_segments_match_brute_force(spark, sf0001, scratch_dir):
+    from basketry.plans.jobs import segment_rules_learned
+    rules = segment_rules_learned(spark, sf0001, scratch_dir, thresholds={0: (0.2, 0.3)}, default=(0.1, 0.2))
+    transactions = spark.read.parquet(f"{scratch_dir}/transactions").collect()
+    counts = dict(spark.read.parquet(f"{scratch_dir}/transaction_counts").collect())
+    itemsets = spark.read.parquet(f"{scratch_dir}/itemsets").collect()
+    for segment in {r["segment"] for r in transactions}:
+        support, confidence = (0.2, 0.3) if segment == 0 else (0.1, 0.2)
+        baskets = [frozenset(r["items"]) for r in transactions if r["segment"] == segment]
+        expected = brute_itemsets(baskets, support)
+        assert counts[segment] == len(baskets)
+        assert {frozenset(r["items"]): r["freq"] for r in itemsets if r["segment"] == segment} == expected
+        assert {(tuple(r["antecedent"]), tuple(r["consequent"])): (norm(r["confidence"]), norm(r["lift"]), norm(r["support"]))
+                for r in rules.where(F.col("segment") == segment).collect()} == brute_rules(expected, len(baskets), confidence)
