@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from basketry.functions.lineage import materialize
 from basketry.llm.packing import by_hash_range, unpacked
 from basketry.llm.text import lower_ascii, segment_hashes
-from basketry.llm.vocabulary import word_counts
+from basketry.llm.vocabulary import frequent_words, word_counts
 
 ENDINGS = 256
 #: Words in a stretch of text over which expected counts are taken at once.
@@ -68,7 +68,7 @@ def _ending(word: bytes) -> int:
 def learn_symbols(training: DataFrame, text: str = "text", frequent: int = 50_000) -> Symbols:
     """Count all words of the training texts; at most ``frequent`` become symbols."""
     counts = materialize(word_counts(training, text))
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent).collect()
+    top = sorted(frequent_words(counts, frequent).collect(), key=lambda r: (-r["count"], r["word"]))
     words = {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
 
     def rest(batches):
@@ -163,7 +163,7 @@ def train(encoded: DataFrame, symbols: Symbols, states: int = 8, passes: int = 4
     """Baum-Welch over all ``encoded`` texts, from a random start fixed by ``seed``."""
     rng = np.random.default_rng(seed)
     usual = (symbols.counts + symbols.kinds + 1) / (symbols.counts + symbols.kinds + 1).sum()
-    emits = usual[:, None] * rng.uniform(0.5, 1.5, (len(usual), states))
+    emits = usual[:, None] * (0.1 + rng.exponential(size=(len(usual), states)))
     even = np.full(states, 1 / states)
     moves = np.eye(states) * 0.5 + rng.uniform(0.4, 0.6, (states, states)) / states
     model = _normalised(HiddenMarkovModel(even, even, moves, emits), usual, 0)
@@ -173,9 +173,8 @@ def train(encoded: DataFrame, symbols: Symbols, states: int = 8, passes: int = 4
 
 
 def _normalised(counts: HiddenMarkovModel, usual: np.ndarray, prior: float) -> HiddenMarkovModel:
-    """Probabilities from counts; each state starts from ``prior`` words' worth per 1000 of usual text."""
-    weight = prior * 1000
-    emits = counts.emits + weight * usual[:, None]
+    """Probabilities from counts; with a ``prior`` of 1, a hundredth of each state's words is usual text."""
+    emits = counts.emits + prior * (0.01 * counts.emits.sum(0) + 1e-3) * usual[:, None]
     moves = counts.moves + 1e-3 * prior + 1e-9
     return HiddenMarkovModel(
         *((v + 1e-3 * prior + 1e-9) / (v + 1e-3 * prior + 1e-9).sum() for v in (counts.start, counts.midway)),

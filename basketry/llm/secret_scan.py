@@ -16,8 +16,9 @@ import re
 
 from pyspark.sql import DataFrame, functions as F
 
+from basketry.functions.lineage import materialize
 from basketry.llm.text import map_texts
-from basketry.llm.vocabulary import word_counts
+from basketry.llm.vocabulary import frequent_words, word_counts
 
 KINDS = ("assign", "access", "hex", "password")
 
@@ -91,9 +92,9 @@ def guess_cost(value: str, ranks: dict[str, int], longest: int = 32) -> float:
 
 
 def common_words(docs: DataFrame, text: str = "text", words: int = 20_000) -> dict[str, int]:
-    """Guessing ranks: the first guesses, then the ``words`` most frequent words of the corpus."""
-    rows = word_counts(docs, text).filter(F.length("word").between(3, 24)).orderBy(
-        F.desc("count"), "word").limit(words).collect()
+    """Guessing ranks: the first guesses, then up to ``words`` words of the corpus, most frequent first."""
+    counts = materialize(word_counts(docs, text).filter(F.length("word").between(3, 24)))
+    rows = sorted(frequent_words(counts, words).collect(), key=lambda r: (-r["count"], r["word"]))
     found = [bytes(r["word"]).decode("utf-8", "replace").strip(".,;:!?\"'()") for r in rows]
     ranks: dict[str, int] = {}
     for word in [*FIRST_GUESSES, *(w for w in found if w.isalpha())]:

@@ -34,3 +34,20 @@ def word_counts(docs: DataFrame, text: str = "text", held_words: int = 500_000)
 
     return (docs.select(F.col(text).cast("string")).mapInArrow(count, "word binary, count long")
             .groupBy("word").agg(F.sum("count").alias("count")))
+
+
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent rows of a saved (word, count) table, ``most`` at the most.
+
+    A histogram over classes of counts, each two percent wide, gives the lowest
+    class that still fits, so no task and no sort sends more than its share of
+    the result to the driver. Words of a class that doesn't fit whole are left out.
+    """
+    level = F.floor(F.log("count") * 50)
+    fits, lowest = 0, None
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        fits += r["count"]
+        if fits > most:
+            break
+        lowest = r["level"]
+    return counts.filter(level >= lowest) if lowest is not None else counts.limit(0)
