@@ -10,82 +10,141 @@ the number of combinations and not of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from basketry.functions.lineage import materialize
-from basketry.llm.text import lower_ascii, map_texts, word_hashes
+from basketry.llm.text import lower_ascii, map_texts, mix, word_hashes
 
 MARGINALS = ("source", "lang", "topic")
 _WIDTH = 256
+_SCALE = 65535
 
 
 class TopicModel(NamedTuple):
-    """Mean word profile of each language, and topic centres around it."""
+    """Mean word profile of each language and of all texts, and topic centres around the languages' means."""
 
     means: dict[str | None, np.ndarray]
+    overall: np.ndarray
     centres: np.ndarray
 
+    def centred(self, langs: list[str | None], profiles: np.ndarray) -> np.ndarray:
+        """Profiles relative to their language's mean; an unknown language has that of all texts."""
+        return profiles - np.array([self.means.get(name, self.overall) for name in langs]).reshape(-1, _WIDTH)
 
-def _profile(data: bytes) -> tuple[np.ndarray, int]:
-    """Hashed word frequencies of a text, damped and scaled to length 1, and its words."""
-    words = word_hashes(data)
-    counts = np.sqrt(np.bincount((words % np.uint64(_WIDTH)).astype(np.int64), minlength=_WIDTH))
-    return (counts / max(1.0, float(np.linalg.norm(counts)))).astype(np.float32), len(words)
-
+    def nearest(self, centred: np.ndarray) -> np.ndarray:
+        return (centred @ self.centres.T - (self.centres ** 2).sum(1) / 2).argmax(1)
 
-def fit_topics(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-               topics: int = 8, max_rows: int = 2000, rounds: int = 20) -> TopicModel:
-    """Group word profiles into ``topics`` clusters, alike in every language.
 
-    Learned from a sample of about ``max_rows`` documents, those with the
-    smallest hash of their key. Profiles are taken relative to the mean of their
-    language, so that topics don't just repeat the languages.
+def _profile(data: bytes) -> tuple[np.ndarray, int]:
+    """Hashed word frequencies of a text, damped and scaled to length ``_SCALE``, and its words."""
+    words = word_hashes(data)
+    counts = np.bincount((words % np.uint64(_WIDTH)).astype(np.int64), minlength=_WIDTH)
+    return np.rint(_SCALE * np.sqrt(counts / max(1, len(words)))).astype(np.uint16), len(words)
+
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | None], np.ndarray]]:
+    """Languages and profiles of each batch that has rows."""
+    for batch in batches:
+        if batch.num_rows:
+            data = b"".join(batch.column(1).to_pylist())
+            yield batch.column(0).to_pylist(), np.frombuffer(data, np.uint16).reshape(-1, _WIDTH).astype(float)
+
+
+def _sums_by(profiles: DataFrame, label: Callable[[list, np.ndarray], tuple[list, np.ndarray]]) -> dict:
+    """(sum, number) of the rows under each label that ``label`` gives to languages and profiles."""
+    def run(batches):
+        sums = {}
+        for langs, rows in _profiles(batches):
+            labels, rows = label(langs, rows)
+            places = {}
+            codes = np.array([places.setdefault(name, len(places)) for name in labels])
+            order = np.argsort(codes, kind="stable")
+            rows = np.hstack([rows, np.ones((len(rows), 1))])[order]
+            for name, total in zip(places, np.add.reduceat(rows, np.searchsorted(codes[order], range(len(places))))):
+                sums[name] = sums.get(name, 0) + total
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(total), pa.string()), pa.array(range(len(total)), pa.int32()),
+                 pa.array(total.astype(np.int64))], ["label", "bucket", "sum"])
+
+    found: dict = {}
+    for r in profiles.mapInArrow(run, "label string, bucket int, sum long").groupBy("label", "bucket").agg(
+            F.sum("sum").alias("sum")).collect():
+        found.setdefault(r["label"], np.zeros(_WIDTH + 1))[r["bucket"]] = r["sum"]
+    return {name: (total[:-1], total[-1]) for name, total in found.items()}
+
+
+def _first_centres(profiles: DataFrame, model: TopicModel, topics: int) -> np.ndarray:
+    """Up to ``topics`` distinct centred profiles, those with the smallest hashes."""
+    factors = np.random.default_rng(5).integers(1, 1 << 62, _WIDTH)
+
+    def run(batches):
+        best = {}
+        for langs, rows in _profiles(batches):
+            rows = model.centred(langs, rows).astype(np.int64)
+            hashes, places = np.unique(mix((rows * factors).sum(1).view(np.uint64)) >> np.uint64(1), return_index=True)
+            best |= {h: rows[i].tobytes() for h, i in zip(hashes[:topics].tolist(), places)}
+            best = dict(sorted(best.items())[:topics])
+        yield pa.RecordBatch.from_arrays([pa.array(list(best), pa.int64()), pa.array(list(best.values()), pa.binary())],
+                                         ["hash", "profile"])
+
+    rows = profiles.mapInArrow(run, "hash long, profile binary").groupBy("hash").agg(
+        F.first("profile").alias("profile")).orderBy("hash").limit(topics).collect()
+    return np.array([np.frombuffer(r["profile"], np.int64) for r in rows], float).reshape(-1, _WIDTH)
+
+
+def fit_topics(docs: DataFrame, text: str = "text", lang: str = "lang", topics: int = 8,
+               rounds: int = 20) -> TopicModel:
+    """Group the word profiles of all texts into ``topics`` clusters, alike in every language.
+
+    Profiles are taken relative to the mean of their language, so that topics
+    don't just repeat the languages. K-means passes over the whole table end
+    when no centre moves by more than a thousandth in any direction, or after
+    ``rounds``. Profiles and centres are whole numbers, so sums are exact and
+    the model doesn't depend on the layout of the table.
     """
-    share = min(1.0, max_rows / max(1, docs.count()))
-    rank = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 40)) / float(1 << 40)
-    sample = docs.filter(rank <= share).select(F.col(lang).cast("string").alias("lang"), text)
-    rows = map_texts(sample, text, ["lang"], {"profile": "binary"},
-                     lambda texts: [[_profile(lower_ascii(t))[0].tobytes() for t in texts]]).collect()
-    rows.sort(key=lambda r: (r["lang"] or "", r["profile"]))
-    if not rows:
-        return TopicModel({}, np.zeros((1, _WIDTH), np.float32))
-    profiles = np.stack([np.frombuffer(r["profile"], np.float32) for r in rows])
-    langs = np.array([r["lang"] or "" for r in rows])
-    means = {r["lang"]: profiles[langs == (r["lang"] or "")].mean(0) for r in rows}
-    profiles = profiles - np.stack([means[r["lang"]] for r in rows])
-    centres = profiles[:: max(1, len(rows) // topics)][:topics].copy()
+    def profile(texts):
+        found = [_profile(lower_ascii(t)) for t in texts]
+        return [[p.tobytes() if n else None for p, n in found]]
+
+    source = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    profiles = materialize(map_texts(source, "text", ["lang"], {"profile": "binary"}, profile)
+                           .filter("profile IS NOT NULL"))
+    sums = _sums_by(profiles, lambda langs, rows: (langs, rows))
+    zero = np.zeros((1, _WIDTH))
+    if not sums:
+        return TopicModel({}, zero[0], zero)
+    overall = np.rint(sum(total for total, _ in sums.values()) / sum(n for _, n in sums.values()))
+    model = TopicModel({name: np.rint(total / n) for name, (total, n) in sums.items()}, overall, zero)
+    model = model._replace(centres=_first_centres(profiles, model, topics))
     for _ in range(rounds):
-        nearest = _nearest(profiles, centres)
-        for t in range(len(centres)):
-            if (nearest == t).any():
-                centres[t] = profiles[nearest == t].mean(0)
-    return TopicModel(means, centres)
-
-
-def _nearest(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (profiles @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+        def assign(langs, rows, model=model):
+            rows = model.centred(langs, rows)
+            return [str(t) for t in model.nearest(rows).tolist()], rows
+
+        centres = model.centres.copy()
+        for topic, (total, n) in _sums_by(profiles, assign).items():
+            centres[int(topic)] = np.rint(total / n)
+        step = np.abs(centres - model.centres).max()
+        model = model._replace(centres=centres)
+        if step <= _SCALE / 1000:
+            break
+    return model
 
 
 def with_topics(docs: DataFrame, model: TopicModel, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with ``topic`` (0 up) and ``n_tokens``, its number of words, from whole texts."""
-    means = {k or "": v for k, v in model.means.items()}
-    overall = np.zeros(_WIDTH, np.float32)
-
-    def assign(pairs):
-        found = [_profile(lower_ascii(t[1:])) + (means.get(known.get(t[0], ""), overall),) for t in pairs]
-        profiles = np.array([p - mean for p, _, mean in found], np.float32).reshape(-1, _WIDTH)
-        return _nearest(profiles, model.centres).tolist(), [n for _, n, _ in found]
+    def assign(texts, langs):
+        found = [_profile(lower_ascii(t)) for t in texts]
+        profiles = np.array([p for p, _ in found], float).reshape(-1, _WIDTH)
+        return model.nearest(model.centred(langs, profiles)).tolist(), [n for _, n in found]
 
-    # One character in front of each text tells its language.
-    known = {chr(0xE000 + i): name for i, name in enumerate(sorted(means))}
-    code = F.lit("")
-    for mark, name in known.items():
-        code = F.when(F.coalesce(F.col(lang).cast("string"), F.lit("")) == name, F.lit(mark)).otherwise(code)
-    marked = docs.withColumn("__marked", F.concat(code, F.coalesce(F.col(text).cast("string"), F.lit(""))))
-    return map_texts(marked, "__marked", docs.columns, {"topic": "int", "n_tokens": "long"}, assign)
+    return map_texts(docs, text, docs.columns, {"topic": "int", "n_tokens": "long"}, assign, beside=[lang])
 
 
 def tempered_shares(cells: DataFrame, marginal: str, exponent: float) -> DataFrame:
@@ -141,7 +200,7 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     text without words carries no tokens and is never kept. The draw is a hash
     of key and text, so it repeats exactly.
     """
-    model = fit_topics(docs, key, text, lang)
+    model = fit_topics(docs, text, lang)
     known = with_topics(docs.drop("probability"), model, text, lang)
     cells = materialize(known.filter("n_tokens > 0").groupBy(
         F.col(source).alias("source"), F.col(lang).alias("lang"), "topic").agg(F.sum("n_tokens").alias("mass")))

@@ -31,23 +31,24 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 
 def map_texts(df: DataFrame, text: str, keep: Sequence[str], fields: dict[str, str],
-              compute: Callable[[list[str | None]], Iterable[Sequence]]) -> DataFrame:
+              compute: Callable[..., Iterable[Sequence]], beside: Sequence[str] = ()) -> DataFrame:
     """Columns ``keep`` of ``df`` plus ``fields`` computed from whole texts.
 
-    ``compute`` gets the texts of one Arrow batch and returns a list of values
-    for each field. A kept column named like a field gives way to the field.
+    ``compute`` gets the texts of one Arrow batch, then the values of each
+    column ``beside`` them as strings, and returns a list of values for each
+    field. A kept column named like a field gives way to the field.
     """
     keep = [c for c in keep if c not in fields]
-    source = df.select(*keep, F.col(text).cast("string").alias("__text"))
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1]]
+    source = df.select(*keep, *[F.col(c).cast("string").alias(f"__text{i}") for i, c in enumerate([text, *beside])])
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:len(keep)]]
     schema = ", ".join(kept + [f"`{n}` {t}" for n, t in fields.items()])
     names, types = [*keep, *fields], [ARROW_TYPES[t] for t in fields.values()]
 
     def run(batches):
         for batch in batches:
-            made = compute(batch.column(batch.num_columns - 1).to_pylist())
+            made = compute(*[c.to_pylist() for c in batch.columns[len(keep):]])
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:-1] + [pa.array(v, t) for v, t in zip(made, types)], names)
+                batch.columns[:len(keep)] + [pa.array(v, t) for v, t in zip(made, types)], names)
 
     return source.mapInArrow(run, schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from basketry.llm import mixing
 
 
@@ -34,3 +36,20 @@ def test_rare_sources_gain_and_draws_repeat(spark):
     assert not {9001, 9002} & set(first["doc_id"])
     again = mixing.mix_documents(docs.repartition(5)).toPandas()
     assert set(first["doc_id"]) == set(again["doc_id"])
+
+
+def test_every_document_counts_for_topics(spark):
+    rng = random.Random(4)
+    themes = [[f"{theme}{i}" for i in range(12)] for theme in ("sea", "law", "oven")]
+    rows = [(i, " ".join(rng.choices(themes[i % 3], k=40)), "en") for i in range(6000)]
+    rows += [(7000, "a word", "rare"), (7001, "x", "rare"), (7002, None, "none"), (7003, "", "empty"), (7004, "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = mixing.fit_topics(docs, topics=3)
+    assert set(model.means) == {"en", "rare", None}
+    found = {r.doc_id: r for r in mixing.with_topics(docs, model).collect()}
+    assert [found[i].n_tokens for i in range(7000, 7005)] == [2, 1, 0, 0, 1]
+    assert all(len({found[i].topic for i in range(theme, 6000, 3)}) == 1 for theme in range(3))
+    again = mixing.fit_topics(docs.repartition(5), topics=3)
+    assert (again.centres == model.centres).all()
+    other = spark.createDataFrame([(1, "b words", "unseen"), (2, None, "unseen")], docs.schema)
+    assert [r.n_tokens for r in mixing.with_topics(other, model).orderBy("doc_id").collect()] == [2, 0]
