@@ -36,7 +36,9 @@ def chunk_ends(data: bytes, bits: int = 4, least: int = 16) -> np.ndarray:
 def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, number, start, end, digest) of every chunk of every text, in code points.
 
-    Null and empty texts have no chunk; rows without a key are left out.
+    Null and empty texts have no chunk; rows without a key are left out. Numbers
+    are consecutive within a text and start from a hash of it: copies of a row
+    have the same numbers, other texts under the same key have numbers far away.
     """
     def cut(batches):
         for batch in batches:
@@ -52,7 +54,8 @@ def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                     ends = chunk_ends(data)
                     starts = np.concatenate([[0], ends[:-1]])
                     points = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)])
-                    parts.append(np.stack([np.arange(len(ends)), points[starts], points[ends],
+                    whole = int(segment_hashes(data, np.array([0]), np.array([len(data)]))[0])
+                    parts.append(np.stack([(whole >> 33 << 32) + np.arange(len(ends)), points[starts], points[ends],
                                            segment_hashes(data, starts, ends).view(np.int64)]))
                     held += len(ends)
                 owner = np.repeat(np.arange(first, at), [p.shape[1] for p in parts])
@@ -74,12 +77,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     others with the keys of the documents that keep its chunks. ``min_chars`` is
     the shortest run of shared chunks reported; a shared passage loses up to a
     chunk at either end. Text repeated within one document only isn't reported.
+    Copies of a row report their passages once.
     """
     pieces = chunks(docs, key, text)
     kept = pieces.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter(
         "first < last").drop("last")
     repeats = pieces.join(kept, "digest").filter("doc > first")
-    order = F.row_number().over(Window.partitionBy("doc").orderBy("number"))
+    order = F.dense_rank().over(Window.partitionBy("doc").orderBy("number"))
     return (repeats.withColumn("run", F.col("number") - order)
             .groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                        F.sort_array(F.collect_set("first")).alias("first_in"))

@@ -32,3 +32,17 @@ def test_passages_of_fifty_words_are_found_and_cut(spark):
     for r in found:
         assert texts[r.doc_id][r.start:r.end] not in cut[r.doc_id]
     assert cut[0] == texts[0] and cut[400] is None and len(cut) == len(texts)
+
+
+def test_repeated_rows_keep_their_passages(spark):
+    rng = random.Random(3)
+    passage, other = _words(rng, 60), _words(rng, 60)
+    texts = [f"{_words(rng, 20)} {passage} {_words(rng, 20)}", f"{_words(rng, 40)} {other}"]
+    rows = [(1, f"{passage} {_words(rng, 30)}"), (2, f"{other} {_words(rng, 30)}"), (5, texts[0])]
+    find = lambda more: sorted(chunk_dedup.repeated_passages(
+        spark.createDataFrame(rows + more, "doc_id long, text string")).collect())
+    once = find([])
+    assert len(once) == 1 and once[0].end - once[0].start > 200
+    assert find([(5, texts[0])] * 2) == once
+    both = find([(5, texts[0]), (5, texts[1])])
+    assert len(both) == 2 and once[0] in both and {tuple(r.first_in) for r in both} == {(1,), (2,)}
