@@ -29,7 +29,7 @@ _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[_ -]?key)["']?"""
-    r"""\s{0,3}(?:[:=]|=>|\bis\b)\s{0,3}["']?([^\s"'<>]{6,200})""", re.IGNORECASE | re.ASCII)
+    r"""\s{0,3}(?:[:=]|=>|\bis\b)\s{0,3}["']?([^\s"'<>]{6,})""", re.IGNORECASE | re.ASCII)
 _CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key")
 
 #: Passwords that every guesser tries first, most common first.
@@ -122,7 +122,7 @@ def secret_spans(text: str | None, ranks: dict[str, int], least: float) -> tuple
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
-            if len(value) < 6 or any(s < end and start < e for s, _, e in base):
+            if len(value) < 6 or any(s <= start and end <= e for s, _, e in base):
                 continue
             cost = guess_cost(value, ranks)
             if cost >= least:
@@ -140,7 +140,8 @@ def find_secrets(docs: DataFrame, ranks: dict[str, int], text: str = "text", kee
     the passwords found by guess cost as ``kind:start:end`` in code points, by
     start. ``hardest`` is the log10 guess cost of the hardest value, null
     without one; from ``least`` on, a value in a credential context counts as
-    secret. A null or empty text has none. ``keep`` names the columns to carry
+    secret, reported whole unless a pattern's span covers it; it may overlap
+    spans of patterns inside it. A null or empty text has none. ``keep`` names the columns to carry
     along (default all); one named like a result column is replaced.
     """
     def listed(spans):
