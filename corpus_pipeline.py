@@ -29,10 +29,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document, that with the smallest id, of each group of near duplicates.
 
     Documents are near duplicates when they share 80 % of their runs of five words.
+    Of rows with the same id one stays; where they differ, that with the smallest
+    hash. A row without an id is compared like any other, under a key made from
+    its text that comes after usual ids.
     """
-    groups = ngram_join.similar_documents(docs, width=5, percent=80)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    version = F.xxhash64(*[name for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"])
+    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), made))
+    several = materialize(keyed.groupBy("__key").agg(F.min(version).alias("__first"), F.max(version).alias("last"))
+                          .filter("__first < last").drop("last"))
+    keyed = keyed.join(several, "__key", "left").filter(F.col("__first").isNull() | (version == F.col("__first")))
+    groups = ngram_join.similar_documents(keyed, key="__key", width=5, percent=80)
+    first = groups.filter("__key = component_id").select("__key")
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,3 +32,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all("[PHONE]" in r.text and r.n_chars == len(r.text) for r in docs.collect())
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert 20 < mixed.count() < 100
+
+
+def test_one_row_of_each_document_stays(spark, tmp_path):
+    rng = random.Random(10)
+    texts = [_words(rng, "en", 60) for _ in range(6)]
+    rows = [(1, texts[0], "a"), (2, texts[1], "a"), (2, texts[1], "a"), (3, texts[2], "a"), (3, texts[2], "b"),
+            (4, texts[0], "a"), (5, texts[3], "a"), (5, texts[4], "a"), (None, texts[5], "a"), (None, texts[5], "a"),
+            (None, texts[0] + " again", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 3, 5]
+    assert [r.text for r in kept if r.doc_id is None] == [texts[5]]
