@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from basketry.llm.text import map_texts
+from basketry.llm.text import in_fold, map_texts
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
@@ -109,3 +109,33 @@ def predict(model: LanguageModel, docs: DataFrame, text: str = "text",
 
     return map_texts(docs, text, keep or docs.columns,
                      {"lang_pred": "string", "score": "double"}, score)
+
+
+def predict_held_out(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, each half by a model learned from the other.
+
+    So no label speaks for itself. Where the other half has no labels, the
+    model learns from all rows.
+    """
+    first = F.coalesce(in_fold(key, 2, 0), F.lit(False))
+    halves = []
+    for own in (first, ~first):
+        model = fit(docs.filter(~own), key, text, label)
+        halves.append(predict(model if model.labels else fit(docs, key, text, label), docs.filter(own), text))
+    return halves[0].unionByName(halves[1])
+
+
+def usual_scores(predicted: DataFrame, label: str = "lang", least_right: float = 0.9,
+                 least_rows: int = 10) -> dict[str, float]:
+    """The score that three quarters of the rightly predicted texts of a language reach.
+
+    Languages with fewer than ``least_rows`` right predictions, or with a
+    smaller share of them than ``least_right``, are left out: there, a
+    prediction says little against a label.
+    """
+    right = F.col(label) == F.col("lang_pred")
+    found = predicted.filter(F.col(label).isNotNull() & (F.col("lang_pred") != UNDETERMINED))
+    return {r["label"]: r["usual"] for r in found.groupBy(F.col(label).cast("string").alias("label")).agg(
+        F.count_if(right).alias("right"), F.count("*").alias("all"),
+        F.percentile_approx(F.when(right, F.col("score")), 0.25).alias("usual")).collect()
+        if r["right"] >= max(least_rows, least_right * r["all"])}

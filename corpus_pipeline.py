@@ -15,14 +15,24 @@ from basketry.llm.text import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the model knows, labelled with it where the label is missing.
+    """Documents with a letter in their text, labelled with their language where it can be told.
 
-    A document without any letter has no language and goes.
+    A missing label is predicted. A label gives way to a prediction that is as
+    certain as right ones usually are, if the model tells both languages well on
+    held-out rows. Without any label to learn from, all labels stay missing.
     """
-    model = language_id.fit(docs)
-    known = language_id.predict(model, docs.drop("lang_pred", "score")).filter(
+    lettered = F.col("text").rlike(r"\p{L}")
+    if docs.filter(F.col("lang").isNotNull() & lettered).isEmpty():
+        return docs.filter(lettered)
+    known = language_id.predict_held_out(docs.drop("lang_pred", "score")).filter(
         F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    usual = language_id.usual_scores(known)
+    least = F.lit(None).cast("double")
+    for name, score in usual.items():
+        least = F.when(F.col("lang_pred") == name, F.lit(score)).otherwise(least)
+    wrong = F.col("lang").isin(list(usual)) & (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= least)
+    return known.withColumn("lang", F.when(wrong, F.col("lang_pred")).otherwise(
+        F.coalesce("lang", "lang_pred"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

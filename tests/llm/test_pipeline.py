@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SYLLABLES = {"en": ["the", "ing", "ou", "sh"], "fr": ["eau", "ré", "qu", "les"]}
@@ -44,3 +46,20 @@ def test_one_row_of_each_document_stays(spark, tmp_path):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 3, 5]
     assert [r.text for r in kept if r.doc_id is None] == [texts[5]]
+
+
+def test_labels_are_mended_and_never_needed(spark, tmp_path):
+    rng = random.Random(11)
+    true = {i: rng.choice(("en", "fr")) for i in range(400)}
+    wrong = set(range(0, 400, 40))
+    rows = [(i, _words(rng, lang, 80), ("fr" if lang == "en" else "en") if i in wrong else lang) for i, lang in true.items()]
+    rows += [(500, _words(rng, "en", 80), "rare"), (501, _words(rng, "fr", 80), None), (502, "12 34", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
+    assert found.pop(500) == "rare" and found.pop(501) == "fr"
+    assert found.keys() == true.keys()
+    assert all(found[i] == true[i] for i in true if i not in wrong)
+    assert sum(found[i] == true[i] for i in wrong) >= 5
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, bare, str(tmp_path)).collect()
+    assert {r.doc_id for r in kept} == {r[0] for r in rows} - {502} and not any(r.lang for r in kept)
