@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.llm import (
-    chunk_dedup, decontamination, hamming_search, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
+    chunk_dedup, decontamination, filter_audit, hamming_search, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
 from basketry.llm.text import in_fold, read_table
 
 
@@ -66,3 +66,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings nearest to every twentieth one, by their sign bits."""
     codes = hamming_search.sign_codes(read_table(spark, folder, "embeddings"))
     return hamming_search.nearest_codes(codes, codes.filter(F.col("id") % 20 == 0))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order of the filters."""
+    failed = filter_audit.failed_filters(read_table(spark, folder, "documents"))
+    return filter_audit.removals_by_order(filter_audit.mask_counts(failed, read_table(spark, folder, "labels")))
