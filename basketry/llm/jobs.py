@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.llm import (
-    chunk_dedup, decontamination, filter_audit, hamming_search, hmm, language_id, licenses, mixing, ngram_join, pii, secret_scan)
+    chunk_dedup, decontamination, filter_audit, hamming_search, hmm, language_id, licenses, mixing, ngram_join, pii, repeat_removal,
+    secret_scan)
 from basketry.llm.text import in_fold, read_table
 
 
@@ -72,3 +73,10 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language's documents, in every order of the filters."""
     failed = filter_audit.failed_filters(read_table(spark, folder, "documents"))
     return filter_audit.removals_by_order(filter_audit.mask_counts(failed, read_table(spark, folder, "labels")))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and digest of every document's text less all strings of 200 bytes that occur elsewhere."""
+    return repeat_removal.cut_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
