@@ -102,7 +102,7 @@ def _suffix_order(letters: np.ndarray, onward: np.ndarray, most: int) -> np.ndar
             return order
         changes = (np.diff(rank[order]) != 0) | (np.diff(later[order]) != 0)
         rank = np.empty_like(letters)
-        rank[order] = np.concatenate([[0], np.cumsum(changes)])
+        rank[order] = np.append(np.int32(0), np.cumsum(changes, dtype=np.int32))
         onward, step = onward[onward], step * 2
 
 
@@ -113,28 +113,29 @@ def repeated_starts(texts: list[bytes], copies: np.ndarray, length: int, shard_s
     """
     width = length // _LETTERS
     sizes = np.array([len(t) for t in texts])
-    text = np.repeat(np.arange(len(texts)), sizes + 1)  # each text has an end position
-    first = np.cumsum(sizes + 1) - sizes - 1
-    position = np.arange(len(text))
+    sizes = sizes.astype(np.int32)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + 1)  # each text has an end position
+    first = (np.cumsum(sizes + 1) - sizes - 1).astype(np.int32)
+    position = np.arange(len(text), dtype=np.int32)
     left = sizes[text] - (position - first[text])
     full = left >= width
     data, at = b"".join(texts), position[full] - text[full]
-    letters = np.zeros(len(text), np.int64)  # zero where less than a letter is left
+    letters = np.zeros(len(text), np.int32)  # zero where less than a letter is left
     letters[full] = np.unique(segment_hashes(data, at, at + width), return_inverse=True)[1] + 1
     before = np.where(position - first[text] >= width, letters[position - width], 0)
 
     cuts = first[np.flatnonzero(np.diff(first // shard_size, prepend=-1))].tolist() + [len(text)]
-    suffixes = np.empty(len(text), np.int64)
+    suffixes = np.empty(len(text), np.int32)
     for low, high in zip(cuts, cuts[1:]):
-        own = np.arange(high - low)
+        own = np.arange(high - low, dtype=np.int32)
         onward = np.where(full[low:high], own + width, own)
-        suffixes[low:high] = low + _suffix_order(letters[low:high], onward, -(-int(sizes.max()) // width) + 1)
+        suffixes[low:high] = low + _suffix_order(letters[low:high], onward, int(sizes.max()) // width)
     transform = before[suffixes]
 
     shards = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint16), np.diff(cuts))
-    interleave, group = shards, np.zeros(len(text), np.int64)
+    interleave, group = shards, np.zeros(len(text), np.int32)
     for step in range(_LETTERS + 1):
-        entry = np.empty(len(text), np.int64)  # the nth entry of a shard is its nth suffix
+        entry = np.empty(len(text), np.int32)  # the nth entry of a shard is its nth suffix
         entry[np.argsort(interleave, kind="stable")] = position
         if step == _LETTERS:
             break
@@ -142,7 +143,7 @@ def repeated_starts(texts: list[bytes], copies: np.ndarray, length: int, shard_s
         order = _order(letter)
         letter, group = letter[order], group[order]
         parted = (np.diff(letter) != 0) | (np.diff(group) != 0) & (letter[1:] > 0)
-        interleave, group = interleave[order], np.concatenate([[0], np.cumsum(parted)])
+        interleave, group = interleave[order], np.append(np.int32(0), np.cumsum(parted, dtype=np.int32))
     found = suffixes[entry]
     found, group = found[left[found] >= length], group[left[found] >= length]
     often = np.bincount(group, weights=copies[text[found]])[group] > 1 if len(group) else np.zeros(0, bool)
@@ -186,7 +187,7 @@ def _repeated_by_count(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200,
-                rows_at_once: int = 1500, most_in_task: int = 2000) -> DataFrame:
+                rows_at_once: int = 1500, most_in_task: int = 10_000) -> DataFrame:
     """Each text as UTF-8 bytes without the strings of ``length`` bytes that start anywhere else.
 
     Returns the key, ``n_bytes`` of the whole text, ``removed`` (start and end of
@@ -196,8 +197,8 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
 
     A null text is empty; equal rows are copies of each other like any others, and
     a null key is no exception. About ``rows_at_once`` stretches are merged at a
-    time. Anchors with over ``most_in_task`` different stretches, such as those
-    in a very common line, are left to a count over all tasks.
+    time. Anchors with over ``most_in_task`` different stretches (some 500 MB in
+    their task), such as those in a very common line, are left to a count over all tasks.
     """
     if length % _LETTERS or length < 24:
         raise ValueError("length must be a multiple of 4, and 24 at least")
