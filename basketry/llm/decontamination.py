@@ -11,6 +11,7 @@ the band.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -93,8 +94,11 @@ def _align(item: bytes, region: bytes, budget: int, diagonals: int) -> tuple[int
     return int(costs[best]), min(len(item) + best, len(region))
 
 
-def _matches(index: PassageIndex, known: np.ndarray, data: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """(item, start, end, edits) of each passage in ``data`` within its item's budget."""
+def _matches(index: PassageIndex, known: np.ndarray, data: bytes, starts: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(text, item, start, end, edits) of each passage in ``data`` within its item's budget.
+
+    ``data`` joins the texts that begin at ``starts`` by one byte each; no passage runs from one text into the next.
+    """
     hashes = _gram_hashes(data)
     at = np.flatnonzero(known[hashes >> np.uint32(32 - int(np.log2(len(known))))])
     first = np.searchsorted(index.grams, hashes[at])
@@ -118,16 +122,22 @@ def _matches(index: PassageIndex, known: np.ndarray, data: bytes) -> Iterator[tu
     enough = counts >= sizes[item] + 1 - (index.budgets[item] + 1) * Q
     for i, band in zip(item[enough].tolist(), (keys[enough] & ((1 << 40) - 1)).tolist()):
         text, width = index.items[i], int(widths[i])
-        low = max(0, band * width - len(data))
-        region = data[low:band * width - len(data) + 2 * width + len(text) + width]
-        exact = region.find(text)
-        if exact >= 0:
-            yield i, low + exact, low + exact + len(text), 0
-            continue
-        edits, end = _align(text, region, width - 1, 3 * width)
-        if edits < width:
-            back, size = _align(text[::-1], region[:end][::-1], edits, edits + 1)
-            yield i, low + end - (size if back <= edits else len(text)), low + end, edits
+        low = band * width - len(data)
+        high = min(len(data), low + 3 * width + len(text))
+        for row in range(bisect_right(starts, max(low, 0)) - 1, bisect_left(starts, high)):
+            begin, end = max(low, starts[row]), min(high, starts[row + 1] - 1 if row + 1 < len(starts) else high)
+            if end - begin < len(text) - width + 1:
+                continue
+            exact = data.find(text, begin, end)
+            if exact >= 0:
+                yield row, i, exact, exact + len(text), 0
+                continue
+            region = b"\n" * (begin - low) + data[begin:end]  # what lies before the text matches nothing
+            edits, end = _align(text, region, width - 1, 3 * width)
+            if edits < width:
+                back, size = _align(text[::-1], region[:end][::-1], edits, edits + 1)
+                start = low + end - (size if back <= edits else len(text))
+                yield row, i, max(begin, start), low + end, edits
 
 
 def _scan(index: PassageIndex, texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -140,8 +150,7 @@ def _scan(index: PassageIndex, texts: pa.Array, known: np.ndarray) -> Iterator[t
             starts.append(held)
             held, at = held + len(parts[-1]) + 1, at + 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for item, start, end, edits in _matches(index, known, b"\n".join(parts)):
-            row = int(np.searchsorted(starts, start, side="right")) - 1
+        for row, item, start, end, edits in _matches(index, known, b"\n".join(parts), starts):
             found = (edits, start - starts[row], end - starts[row])
             best[row, item] = min(found, best.get((row, item), found))
         for (row, item), (edits, start, end) in sorted(best.items()):

@@ -4,17 +4,19 @@ Tokens are added up per combination of source, language and topic. Iterative
 proportional fitting rakes these weights until each source, language and topic
 has its target share, and every document is then kept with the probability
 that its combination's weight implies. The fitting works on the table of
-combinations, with one aggregation per marginal and pass, so it scales with
-the number of combinations and not of documents.
+combinations, in one small job a pass, so it scales with their number and not
+with that of documents.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from basketry.functions.lineage import materialize
@@ -148,43 +150,125 @@ def with_topics(docs: DataFrame, model: TopicModel, text: str = "text", lang: st
 
 
 def tempered_shares(cells: DataFrame, marginal: str, exponent: float) -> DataFrame:
-    """Target shares that flatten the observed ones: their power of ``exponent``, scaled to 1."""
-    sums = cells.groupBy(marginal).agg(F.pow(F.sum("mass"), F.lit(exponent)).alias("target"))
-    total = sums.agg(F.sum("target").alias("total"))
-    return sums.join(F.broadcast(total)).select(marginal, (F.col("target") / F.col("total")).alias("target"))
+    """Target shares that flatten the observed ones: their power of ``exponent``; only their ratios count."""
+    return cells.groupBy(marginal).agg(F.pow(F.sum("mass"), F.lit(exponent)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, max_passes: int = 15,
-         tolerance: float = 0.005) -> DataFrame:
+def _goals(masses: np.ndarray, shares: np.ndarray, total: float) -> np.ndarray:
+    """Parts of ``total`` in the ratio of ``shares``, none above its mass; the rest takes what full ones can't."""
+    scale, full = 0.0, np.zeros(len(masses), bool)
+    while (open_shares := shares[~full].sum()) > 0:
+        scale = (total - masses[full].sum()) / open_shares
+        if not (over := ~full & (shares * scale > masses)).any():
+            break
+        full |= over
+    return np.where(full, masses, shares * scale)
+
+
+def _source_goals(sources: DataFrame, total: float) -> DataFrame:
+    """:func:`_goals` for the table of sources (mass, share), which may be large: ``goal`` of each."""
+    scale = 0.0
+    full = F.col("share") * F.lit(scale) > F.col("mass")
+    while True:
+        r = sources.agg(F.sum(F.when(full, F.col("mass"))).alias("full"), F.sum(F.when(~full, F.col("share"))).alias("open")).first()
+        if not r["open"] or (total - (r["full"] or 0)) / r["open"] <= scale * (1 + 1e-9):
+            return sources.withColumn("goal", F.least(F.col("mass").cast("double"), F.col("share") * F.lit(scale)))
+        scale = (total - (r["full"] or 0)) / r["open"]
+        full = F.col("share") * F.lit(scale) > F.col("mass")
+
+
+def _fill(masses: np.ndarray, factors: np.ndarray, owner: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """Weights mass x factor x (a factor of the owner), at most the mass, that add up to each owner's goal."""
+    wanted, full = masses * factors, np.zeros(len(masses), bool)
+    while True:
+        rest = goals - np.bincount(owner, masses * full, len(goals))
+        open_sums = np.bincount(owner, wanted * ~full, len(goals))
+        scale = np.divide(np.maximum(rest, 0), open_sums, out=np.zeros(len(goals)), where=open_sums > 0)
+        over = ~full & (wanted * scale[owner] > masses)
+        if not over.any():
+            return np.where(full, masses, wanted * scale[owner])
+        full |= over
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, max_passes: int = 500,
+         tolerance: float = 0.001) -> DataFrame:
     """``cells`` with ``weight``: how much of their mass to keep, raked to the target shares.
 
-    ``cells`` has one row per combination of the marginals with its ``mass``;
-    ``targets`` gives (value, target) per marginal. The weights add up to
-    ``keep`` of all mass. None exceeds its cell's mass; what a full cell can't
-    take goes to others in the next pass. Passes end when no weight moves by
-    more than ``tolerance``, or after ``max_passes`` where the targets
-    contradict each other or ask for more than there is. Values without a
-    target get weight 0.
+    ``cells`` has one row per combination of ``source``, ``lang`` and ``topic``
+    with its ``mass``; ``targets`` gives (value, target) per marginal, of which
+    only the ratios count. The weights add up to ``keep`` of all mass and none
+    exceeds its cell's mass. A value that can't fill its share is kept whole, and
+    the others share what it leaves. Values without a target get weight 0.
+
+    A weight is the mass times one factor per source, language and topic. Languages
+    and topics are few, so the fit holds their factors, and those of sources follow
+    from them. A pass is one job over the cells, grouped by source: it fits every
+    source and adds up the weights by language and topic. Passes end when these sums
+    are within ``tolerance`` of their goals. Targets that contradict each other
+    never get there: then passes end once the distance stands still (or after
+    ``max_passes``), and a warning tells how far off the shares are.
     """
-    weighted = materialize(cells.withColumn("weight", F.col("mass") * keep))
-    wanted_sum = weighted.agg(F.sum("weight")).first()[0] or 0.0
-    targets = {k: materialize(v) for k, v in targets.items()}
-    for _ in range(max_passes):
-        moved = weighted.withColumn("before", F.col("weight"))
-        for marginal, target in targets.items():
-            sums = moved.groupBy(marginal).agg(F.sum("weight").alias("sum"))
-            wanted = target.toDF("wanted", "target")
-            scale = sums.join(wanted, F.col(marginal).eqNullSafe(F.col("wanted")), "left").select(
-                F.col(marginal).alias("value"),
-                F.coalesce(F.col("target") * wanted_sum / F.nullif("sum", F.lit(0.0)), F.lit(0.0)).alias("scale"))
-            moved = moved.join(scale, F.col(marginal).eqNullSafe(F.col("value"))).withColumn(
-                "weight", F.least(F.col("weight") * F.col("scale"), F.col("mass").cast("double"))).drop("value", "scale")
-        weighted = materialize(moved)
-        step = weighted.filter("before > 0").agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
-        weighted = weighted.drop("before")
-        if step is None or step <= tolerance:
+    few = cells.groupBy("lang", "topic").agg(F.sum("mass").alias("mass")).collect()
+    total = keep * sum(r["mass"] for r in few)
+    langs, topics = (list(dict.fromkeys(r[m] for r in few)) for m in ("lang", "topic"))
+    masses = np.zeros((len(langs), len(topics)))
+    for r in few:
+        masses[langs.index(r["lang"]), topics.index(r["topic"])] = r["mass"]
+    wanted = [{r[0]: r[1] for r in targets[m].collect()} for m in ("lang", "topic")]
+    goals = [_goals(masses.sum(1 - axis), np.array([float(wanted[axis].get(v) or 0) for v in values]), total)
+             for axis, values in enumerate((langs, topics))]
+
+    shares = targets["source"].toDF("value", "share")
+    sources = materialize(cells.groupBy("source").agg(
+        F.sum("mass").alias("mass"), F.collect_list(F.struct("lang", "topic", "mass")).alias("cells")).join(
+        shares, F.col("source").eqNullSafe(F.col("value")), "left").select(
+        "source", "mass", F.coalesce(F.col("share").cast("double"), F.lit(0.0)).alias("share"), "cells"))
+    packed = materialize(_source_goals(sources, total).select("source", "goal", "cells"))
+
+    def weigh(batch: pa.RecordBatch, factors: np.ndarray) -> tuple:
+        flat = batch.column(2).flatten()
+        lang = pc.index_in(flat.field("lang"), pa.array(langs, pa.string())).to_numpy()
+        topic = pc.index_in(flat.field("topic"), pa.array(topics, pa.int32())).to_numpy()
+        owner = pc.list_parent_indices(batch.column(2)).to_numpy()
+        mass = flat.field("mass").to_numpy().astype(float)
+        return flat, lang, topic, owner, _fill(mass, factors[lang, topic], owner, batch.column(1).to_numpy())
+
+    def sums(factors: np.ndarray) -> np.ndarray:
+        def run(batches):
+            found = np.zeros(factors.size)
+            for batch in batches:
+                if batch.num_rows:
+                    _, lang, topic, _, weight = weigh(batch, factors)
+                    found += np.bincount(lang * len(topics) + topic, weight, factors.size)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["cell", "weight"])
+
+        rows = packed.mapInArrow(run, "cell int, weight double").groupBy("cell").agg(F.sum("weight")).collect()
+        return np.array([w for _, w in sorted(map(tuple, rows))]).reshape(factors.shape)
+
+    factors, distance = np.ones(masses.shape), np.inf
+    for _ in range(max_passes if few else 0):
+        found = sums(factors)
+        before, distance = distance, max(np.abs(found.sum(1 - axis) - goals[axis]).max() for axis in (0, 1)) / total
+        if distance <= tolerance or distance > before * 0.999:
             break
-    return weighted
+        for axis in (0, 1):
+            now = found.sum(1 - axis)
+            step = np.divide(goals[axis], now, out=np.zeros(len(now)), where=now > 0)
+            step = step[:, None] if axis == 0 else step
+            factors, found = factors * step, found * step
+    if few and distance > tolerance:
+        logging.getLogger(__name__).warning(
+            "The target shares contradict each other: the mixture is up to %.1f %% of all tokens off", 100 * distance)
+
+    def finish(batches):
+        for batch in batches:
+            if batch.num_rows:
+                flat, _, _, owner, weight = weigh(batch, factors)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner)), *[flat.field(c) for c in ("lang", "topic", "mass")], pa.array(weight)],
+                    ["source", "lang", "topic", "mass", "weight"])
+
+    return packed.mapInArrow(finish, "source string, lang string, topic int, mass long, weight double")
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -203,7 +287,7 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     model = fit_topics(docs, text, lang)
     known = with_topics(docs.drop("probability"), model, text, lang)
     cells = materialize(known.filter("n_tokens > 0").groupBy(
-        F.col(source).alias("source"), F.col(lang).alias("lang"), "topic").agg(F.sum("n_tokens").alias("mass")))
+        F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang"), "topic").agg(F.sum("n_tokens").alias("mass")))
     chosen = {m: (targets or {}).get(m, tempered_shares(cells, m, exponent)) for m in MARGINALS}
     chances = rake(cells, chosen, keep).select(*[F.col(m).alias(f"__{m}") for m in MARGINALS],
                                                (F.col("weight") / F.col("mass")).alias("probability"))

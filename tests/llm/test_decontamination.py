@@ -58,3 +58,14 @@ def test_no_items_find_nothing(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_passages(docs, none).count() == 0
     assert decontamination.drop_contaminated(docs, none).count() == 1
+
+
+def test_no_match_runs_from_one_text_into_the_next(spark):
+    item = "which of these seven rivers flows north through a desert before it meets the sea"
+    rows = [(1, "some words before " + item[:40]), (2, item[41:] + " and some after"), (3, item[:40]), (4, item[40:]),
+            (5, "x " + item + " y"), (6, item.replace("rivers", "river")), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_passages(docs, items).collect()
+    assert {r.doc_id: r.edits for r in found} == {5: 0, 6: 1, 7: 0}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {1, 2, 3, 4}

@@ -53,3 +53,15 @@ def test_every_document_counts_for_topics(spark):
     assert (again.centres == model.centres).all()
     other = spark.createDataFrame([(1, "b words", "unseen"), (2, None, "unseen")], docs.schema)
     assert [r.n_tokens for r in mixing.with_topics(other, model).orderBy("doc_id").collect()] == [2, 0]
+
+
+def test_full_values_and_contradicting_targets(spark, caplog):
+    cells = spark.createDataFrame([("a", "x", 0, 1000), ("b", "x", 1, 10), ("b", "y", 1, 90), (None, "x", 0, 300)],
+                                  "source string, lang string, topic int, mass long")
+    even = {m: cells.select(m).distinct().selectExpr(m, "1.0 target") for m in mixing.MARGINALS}
+    found = {(r.source, r.lang): r.weight for r in mixing.rake(cells, even, keep=0.5).collect()}
+    assert found["b", "x"] == 10 and found["b", "y"] == 90 and abs(found["a", "x"] - 300) < 5 and not caplog.records
+    against = even | {"lang": spark.createDataFrame([("y", 1.0)], "lang string, target double")}
+    weights = [r.weight for r in mixing.rake(cells, against, keep=0.5).collect()]
+    assert caplog.records and all(w >= 0 for w in weights)
+    assert mixing.rake(cells.limit(0), even, keep=0.5).collect() == []
