@@ -94,6 +94,37 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return result
 
 
+def exact_quantiles_by(df: DataFrame, by: str, columns: list[str], probs: list[float],
+                       accuracy: int = 10_000) -> DataFrame:
+    """(by, column, values): the exact quantiles of each column within each group.
+
+    The same search as :func:`exact_quantiles`, for all groups at once. Brackets
+    stay in a table, since there may be many groups; a large group is only ever
+    counted, value by value, and never sorted whole. A column without values in
+    a group has no row.
+    """
+    width = 3.0 / accuracy
+    lows, highs = ([min(1.0, max(0.0, q + d)) for q in probs] for d in (-width, width))
+    stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    long = df.selectExpr(f"`{by}` AS grp", f"stack({len(columns)}, {stacked}) AS (name, x)").where(F.col("x").isNotNull())
+    brackets = (long.groupBy("grp", "name").agg(
+        F.count("x").alias("n"), F.percentile_approx("x", lows, accuracy).alias("lows"),
+        F.percentile_approx("x", highs, accuracy).alias("highs"))
+        .select("grp", "name", "n", F.posexplode(F.arrays_zip("lows", "highs")).alias("idx", "bracket"))
+        .select(F.col("grp").alias("g"), F.col("name").alias("c"), "idx", F.col("bracket.lows").alias("lo"),
+                F.col("bracket.highs").alias("hi"), F.greatest(F.lit(1), F.ceil(
+                    F.element_at(F.array(*[F.lit(float(q)) for q in probs]), F.col("idx") + 1) * F.col("n"))).alias("need")))
+    values = long.groupBy("grp", "name", "x").count()
+    near = (values.join(brackets, F.col("grp").eqNullSafe(F.col("g")) & (F.col("name") == F.col("c")) & (F.col("x") <= F.col("hi")))
+            .groupBy("grp", "name", "idx", "need", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x"))
+            .agg(F.sum("count").alias("count")))
+    w = Window.partitionBy("grp", "name", "idx").orderBy(F.col("x").asc_nulls_first())
+    found = near.withColumn("upto", F.sum("count").over(w)).where(
+        F.col("x").isNotNull() & (F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("count") < F.col("need")))
+    return found.groupBy(F.col("grp").alias(by), F.col("name").alias("column")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("idx", "x"))), lambda s: s["x"]).alias("values"))
+
+
 def decile_probs(buckets: int = 10) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 

@@ -58,12 +58,17 @@ def summary_stats(df: DataFrame, columns: list[str], by: str | None = None,
     in code point order, in ``text_min`` / ``text_max`` columns that appear
     only when text columns are requested. ``exact=True`` replaces the
     sketched quartiles by the values of rank ``ceil(q * n)``, found by
-    :func:`basketry.functions.quantiles.exact_quantiles` (ungrouped only).
+    :func:`basketry.functions.quantiles.exact_quantiles`, for groups by
+    :func:`basketry.functions.quantiles.exact_quantiles_by`.
     """
     if exact:
+        from basketry.functions.quantiles import exact_quantiles, exact_quantiles_by
         if by:
-            raise ValueError("exact quartiles are available for ungrouped summaries")
-        from basketry.functions.quantiles import exact_quantiles
+            out = summary_stats(df, columns, by, text_columns, accuracy)
+            found = exact_quantiles_by(df, by, columns, QUARTILES).toDF("__by", "__column", "__values")
+            same = F.col(by).eqNullSafe(F.col("__by")) & (F.col("column") == F.col("__column"))
+            quartiles = {name: F.col("__values")[i] for i, name in enumerate(["p25", "p50", "p75"])}
+            return out.join(found, same, "left").select(*[quartiles.get(c, F.col(c)).alias(c) for c in out.columns])
         found = exact_quantiles(df, columns, QUARTILES)
         out = summary_stats(df, columns, None, text_columns, accuracy)
         for i, name in enumerate(["p25", "p50", "p75"]):

@@ -133,35 +133,40 @@ def order_facts(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFr
     return distinct_orders(orders, ORDER_FIELDS).join(per_order, "order_id", "left")
 
 
-def client_profile(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
-    """The client table: one row per client with a recency value.
+_HOUR_SUMS = ["orders", "complete_orders", "gap_sum", "baskets", "hour_products", "lines", *WEEKDAYS]
 
-    One chain of aggregations over :func:`order_facts`, first per (client,
-    hour) and then per client, yields every feature at once: order counts
-    and mean gap, line counts per weekday, and the typical hour. The lines
-    and orders are each read once. Clients with orders but no lines keep
-    NULL products, weekday counts and typical hour.
-    """
+
+def client_hours(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Sums per client and hour that every column of the client table follows from."""
     complete = F.lit(True)
     for c in ORDER_FIELDS:
         complete = complete & F.col(c).isNotNull()
     has_lines = F.col("lines").isNotNull()
-    per_hour = (order_facts(orders, prior, train)
-                .where(F.col("user_id").isNotNull())
-                .groupBy(F.col("user_id").alias("client"),
-                         F.col("order_hour_of_day").alias("hour"))
-                .agg(F.count(F.lit(1)).alias("orders"),
-                     F.count(F.when(complete, 1)).alias("complete_orders"),
-                     F.sum(F.when(complete, F.col("days_since_prior_order"))).alias("gap_sum"),
-                     F.count(F.when(has_lines, 1)).alias("baskets"),
-                     F.sum("products").alias("hour_products"),
-                     F.sum("lines").alias("lines"),
-                     *[F.sum(F.when(F.col("order_dow") == d, F.col("lines")).otherwise(F.lit(0)))
-                       .alias(name) for d, name in enumerate(WEEKDAYS)]))
+    return (order_facts(orders, prior, train)
+            .where(F.col("user_id").isNotNull())
+            .groupBy(F.col("user_id").alias("client"),
+                     F.col("order_hour_of_day").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(complete, 1)).alias("complete_orders"),
+                 F.sum(F.when(complete, F.col("days_since_prior_order"))).alias("gap_sum"),
+                 F.count(F.when(has_lines, 1)).alias("baskets"),
+                 F.sum("products").alias("hour_products"),
+                 F.sum("lines").alias("lines"),
+                 *[F.sum(F.when(F.col("order_dow") == d, F.col("lines")).otherwise(F.lit(0)))
+                   .alias(name) for d, name in enumerate(WEEKDAYS)]))
+
+
+def merged_hours(hours: DataFrame) -> DataFrame:
+    """Rows of several :func:`client_hours` tables added up."""
+    return hours.groupBy("client", "hour").agg(*[F.sum(c).alias(c) for c in _HOUR_SUMS])
+
+
+def profile_of_hours(hours: DataFrame) -> DataFrame:
+    """The client table from :func:`client_hours`."""
     best = F.max(F.when(F.col("baskets") > 0, F.struct(
         F.col("baskets"), F.col("hour_products"), F.col("hour").isNotNull(),
         -F.col("hour"), F.col("hour").alias("h"))))
-    per_client = (per_hour.groupBy("client")
+    per_client = (hours.groupBy("client")
                   .agg(F.sum("orders").alias("orders"),
                        F.sum("complete_orders").alias("complete_orders"),
                        F.sum("gap_sum").alias("gap_sum"),
@@ -177,3 +182,15 @@ def client_profile(orders: DataFrame, prior: DataFrame, train: DataFrame) -> Dat
                     F.when(lined, F.col("products")).alias("products"),
                     *[F.when(lined, F.col(name)).alias(name) for name in WEEKDAYS],
                     F.col("_best.h").alias("typical_hour")))
+
+
+def client_profile(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """The client table: one row per client with a recency value.
+
+    One chain of aggregations over :func:`order_facts`, first per (client,
+    hour) and then per client, yields every feature at once: order counts
+    and mean gap, line counts per weekday, and the typical hour. The lines
+    and orders are each read once. Clients with orders but no lines keep
+    NULL products, weekday counts and typical hour.
+    """
+    return profile_of_hours(client_hours(orders, prior, train))

@@ -147,6 +147,27 @@ def assign_segments(scores: DataFrame, centers: list[list[float]]) -> DataFrame:
     return scores.withColumn("segment", seg)
 
 
+def save_model(spark, splits: dict[str, list], centers: list[list[float]], path: str) -> None:
+    """Write decile splits and centres as a small table that :func:`load_model` reads."""
+    rows = [("split", name, i, value) for name, values in splits.items() for i, value in enumerate(values)]
+    rows += [("centre", RFM_SCORES[i], segment, value) for segment, c in enumerate(centers) for i, value in enumerate(c)]
+    spark.createDataFrame(rows, "kind string, name string, position int, value double").coalesce(1).write.mode(
+        "overwrite").parquet(path)
+
+
+def load_model(spark, path: str) -> tuple[dict[str, list], list[list[float]]]:
+    """The decile splits and centres that :func:`save_model` wrote."""
+    rows = sorted(map(tuple, spark.read.parquet(path).collect()), key=lambda r: r[:3])
+    splits = {name: [v for k, n, _, v in rows if (k, n) == ("split", name)] for name in RFM_INPUTS}
+    columns = [[v for k, n, _, v in rows if (k, n) == ("centre", name)] for name in RFM_SCORES]
+    return splits, [list(c) for c in zip(*columns)]
+
+
+def label_with_model(clients: DataFrame, splits: dict[str, list], centers: list[list[float]]) -> DataFrame:
+    """Scores and segments of clients by a model learned elsewhere."""
+    return assign_segments(score_with_splits(rfm_inputs(clients), splits), centers)
+
+
 def centers_frame(spark, centers: list[list[float]], segmented: DataFrame,
                   k: int | None = None) -> DataFrame:
     """Centres with their member counts (k small rows)."""

@@ -11,7 +11,6 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from basketry.functions.lineage import materialize
 from basketry.operators import clients as C
 from basketry.operators import curation as T
 from basketry.operators import mining as M
+from basketry.operators import next_basket as N
 from basketry.operators import reports as R
 from basketry.operators import segmentation as S
 from basketry.operators.profiles import current_shoppers, merge_profile_changes, STATE_COLUMNS
@@ -27,6 +27,7 @@ from basketry.plans.mining import item_names
 from basketry.plans.segments import fixed_segments
 from basketry.sources import curated
 from basketry.sources.raw import load_raw_tables, order_lines, read_feed
+from basketry.sources.versions import commit, committed, version_path
 from basketry.session import work_root
 
 
@@ -65,6 +66,35 @@ def curate_retail_tables(spark: SparkSession, folder: str, out_dir: str | None =
                                  "table_name string, row_count bigint")
 
 
+def column_contents(tables: dict[str, DataFrame], skip_distinct: tuple[str, ...] = ()) -> DataFrame:
+    """(table_name, column_name, filled, distinct_values): non-NULL values of each column, and different ones.
+
+    ``skip_distinct`` names columns whose different values aren't counted.
+    """
+    out = None
+    for name, table in tables.items():
+        values = table.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns])))
+        found = (values.groupBy("column_name", "value").count().groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("different")).select(
+            F.lit(name).alias("table_name"), "column_name", "filled",
+            F.when(~F.col("column_name").isin(*skip_distinct), F.col("different")).alias("distinct_values")))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def curate_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the curated tables from a folder of CSV files; report what each column holds.
+
+    The files are ``<feed>.csv``, each a file or a folder of part files with a header line.
+    """
+    out_dir = out_dir or default_dir(spark, "curated", fresh=True)
+    curate(spark, folder, out_dir, raw_format="csv")
+    tables = {n: df for n, (df, _) in curated.saved_tables(spark, out_dir).items()}
+    return column_contents(tables, skip_distinct=("avg_last_days",))
+
+
 def load_or_build(spark: SparkSession, folder: str, out_dir: str,
                   refresh: bool = False, fmt: str = "parquet", raw_format: str = "parquet"
                   ) -> tuple[dict[str, DataFrame], dict[str, int], bool]:
@@ -165,6 +195,43 @@ def segment_demographics(spark: SparkSession, folder: str, out_dir: str | None =
     return S.segment_demographics(segment_clients_by_rfm(spark, folder, out_dir), shoppers)
 
 
+def segment_migration(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      cut: str = "2026-07-01 00:00:00", k: int = 4) -> DataFrame:
+    """Each client's scores and segment before and after ``cut``, by one model.
+
+    Decile splits and centres are learned from the orders placed before ``cut`` and
+    saved as the table ``model``; both periods are labelled from that table. A
+    period in which the client has no profile gives NULLs.
+    """
+    out_dir = out_dir or default_dir(spark, "migration", fresh=True)
+    prior, train = order_lines(spark, folder)
+    orders = read_feed(spark, folder, "shop_orders")
+    before = F.col("placed_at") < F.lit(cut).cast("timestamp_ntz")
+    earlier, later = (materialize(C.client_profile(orders.where(period), prior, train)) for period in (before, ~before))
+    inputs = S.rfm_inputs(earlier)
+    splits = S.exact_decile_splits(inputs)
+    S.save_model(spark, splits, S.fit_centers(S.score_with_splits(inputs, splits), k), f"{out_dir}/model")
+    model = S.load_model(spark, f"{out_dir}/model")
+    labelled = [S.label_with_model(clients, *model).select("client", *[
+        F.col(c).alias(f"{c}_{name}") for c in (*S.RFM_SCORES, "segment")])
+        for name, clients in (("earlier", earlier), ("later", later))]
+    return labelled[0].join(labelled[1], "client", "full")
+
+
+def predict_next_basket(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each product bought before is in the shopper's latest order.
+
+    Writes the tables ``predictions`` and ``quality``: the log loss over known
+    baskets beside that of a constant guess.
+    """
+    out_dir = out_dir or default_dir(spark, "next-basket", fresh=True)
+    rows = N.candidates(read_feed(spark, folder, "shop_orders"), *order_lines(spark, folder))
+    curated.write_table(N.predict(rows), f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    curated.write_table(N.log_losses(predictions), f"{out_dir}/quality")
+    return predictions
+
+
 # Mining ------------------------------------------------------------------
 
 def mine_learned_segments(spark: SparkSession, lines: DataFrame, segments: DataFrame,
@@ -307,39 +374,20 @@ def validate_order_feed(spark: SparkSession, folder: str, out_dir: str | None =
     return run_order_validation(spark, read_feed(spark, folder, "shop_orders"), out_dir).quarantine
 
 
-def _committed_version(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        row = spark.read.schema("version long").json(f"{table_dir}/_versions") \
-            .agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"]
-
-
 def read_shopper_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed shopper state stored under ``table_dir``, if any."""
-    version = _committed_version(spark, table_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/version={version}").select(*STATE_COLUMNS)
+    versions = committed(spark, table_dir)
+    return spark.read.parquet(version_path(table_dir, versions[-1])).select(*STATE_COLUMNS) if versions else None
 
 
 def merge_shopper_table(spark: SparkSession, changes: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``changes`` into the shopper state stored at ``table_dir``.
 
-    Each merge writes a complete new version of the state to its own folder
-    and only then appends the version number to ``_versions``; readers take
-    the highest committed version. A merge stopped midway therefore leaves
-    the previous version current, and is simply run again. Returns the
-    current shopper table.
+    Each merge writes a complete new version (see :mod:`basketry.sources.versions`).
+    Returns the current shopper table.
     """
-    current = _committed_version(spark, table_dir)
-    state = read_shopper_state(spark, table_dir)
-    version = 0 if current is None else current + 1
-    path = f"{table_dir}/version={version}"
-    curated.write_table(merge_profile_changes(state, changes), path)
-    spark.createDataFrame([(version,)], "version long").coalesce(1) \
-        .write.mode("append").json(f"{table_dir}/_versions")
+    merged = merge_profile_changes(read_shopper_state(spark, table_dir), changes)
+    path = commit(spark, table_dir, lambda path: curated.write_table(merged, path))
     return current_shoppers(spark.read.parquet(path))
 
 

@@ -38,10 +38,10 @@ JOBS = {
     **_pick(jobs, (
         "curate_retail_tables", "reuse_or_rebuild_curated", "validate_order_feed",
         "segment_clients_by_rfm", "segmentation_report", "segment_rules_learned",
-        "segment_demographics", "export_segments", "upsert_shopper_profiles",
+        "segment_demographics", "segment_migration", "predict_next_basket", "curate_csv_folder", "export_segments", "upsert_shopper_profiles",
         "retail_analytics_end_to_end", "exploratory_report")),
     **_pick(streams, (
         "stream_basket_lines", "stream_upsert_shopper_profiles", "stream_dedupe_orders",
         "stream_hourly_store_orders", "stream_late_orders", "stream_client_counters",
-        "stream_product_purchases")),
+        "stream_product_purchases", "stream_match_line_arrivals")),
 }

@@ -55,6 +55,10 @@ FEEDS: dict[str, Feed] = {f.name: f for f in (
         "days_since_prior_order")),
     Feed("order_lines_prior", _LINE_COLUMNS, ("order_id", "product_id")),
     Feed("order_lines_train", _LINE_COLUMNS, ("order_id", "product_id")),
+    Feed("line_arrivals", (
+        ("arrival_id", "bigint"), ("order_id", "bigint"), ("product_id", "bigint"),
+        ("add_to_cart_order", "int"), ("ingested_at", "timestamp_ntz"),
+    ), ("arrival_id", "order_id", "product_id", "ingested_at")),
     Feed("products", (
         ("product_id", "bigint"), ("product_name", "string"),
         ("aisle_id", "bigint"), ("department_id", "bigint"),
@@ -105,6 +109,24 @@ def conform(df: DataFrame, feed: Feed, source: str = "") -> DataFrame:
     return df.selectExpr(*exprs)
 
 
+#: How CSV is written so that every text survives: quotes are doubled, outer blanks
+#: stay, and empty text is ``""`` while nothing between two commas is NULL.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+_EMPTY = "\x00empty\x00"
+
+
+def read_csv(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+    """All columns of a CSV file or folder as text, with line breaks, outer blanks and empty text kept.
+
+    Records may run over several lines, so a file is read by one task: large
+    tables come as folders of part files.
+    """
+    raw = spark.read.options(**CSV_FORM | {"escape": escape}).option("multiLine", True).option(
+        "emptyValue", _EMPTY).csv(path)
+    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
              escape: str = '"') -> DataFrame:
     """Read a comma-separated file or folder with a header.
@@ -114,10 +136,10 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
     is spent inferring types; without it, types are inferred. Quotes inside
     quoted fields are escaped by doubling them unless ``escape`` says otherwise.
     """
-    reader = spark.read.option("header", True).option("escape", escape)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
+        return spark.read.option("header", True).option("escape", escape).option("multiLine", True).option(
+            "inferSchema", True).csv(path)
+    raw = read_csv(spark, path, escape)
     present = {c.lower(): c for c in raw.columns}
     columns = []
     for field in StructType.fromDDL(schema):
@@ -143,8 +165,7 @@ def read_feed(spark: SparkSession, folder: str, name: str,
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         path = f"{base}/{name}.csv"
-        raw = (spark.read.option("header", True).option("escape", csv_escape)
-               .option("multiLine", False).csv(path))
+        raw = read_csv(spark, path, csv_escape)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(raw, feed, path)

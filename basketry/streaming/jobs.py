@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators.profiles import SHOPPER_COLUMNS, STATE_COLUMNS
 from basketry.session import work_root
-from basketry.streaming.sinks import LatestTable, append_table, feed_stream
+from basketry.sources.raw import read_feed
+from basketry.streaming.sinks import LatestTable, append_table, feed_stream, run_to_end
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
@@ -125,6 +126,55 @@ def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None
     return current_view(spark, "stream_client_counters", out_dir)
 
 
+MATCH_WITHIN = "48 HOURS"
+
+
+def matched_arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Arriving lines with their orders, if both arrive within ``MATCH_WITHIN`` of each other.
+
+    Both feeds come in order of arrival, so their watermarks follow the latest
+    arrival closely. A line or order is kept until no partner can come any more; a
+    line then leaves as unmatched. Copies are dropped while the first one is kept,
+    and come too late after that.
+    """
+    def arrived(feed: DataFrame, key: str) -> DataFrame:
+        feed = feed.withColumn("at", F.col("ingested_at").cast("timestamp")).withWatermark("at", "1 second")
+        return feed.dropDuplicates([key, "at"])
+
+    lines = arrived(lines, "arrival_id").select(
+        "arrival_id", "order_id", "product_id", F.col("at").alias("line_at"))
+    orders = arrived(orders, "order_id").select(
+        F.col("order_id").alias("ordered"), F.col("user_id").alias("client_id"),
+        F.col("order_hour_of_day").alias("purchase_hour"), F.col("order_dow").alias("purchase_day"), F.col("at").alias("order_at"))
+    near = F.expr(f"order_at BETWEEN line_at - INTERVAL {MATCH_WITHIN} AND line_at + INTERVAL {MATCH_WITHIN}")
+    return lines.join(orders, (F.col("order_id") == F.col("ordered")) & near, "left").select(
+        "arrival_id", "order_id", "product_id", F.col("ordered").isNotNull().alias("matched"),
+        "client_id", "purchase_hour", "purchase_day")
+
+
+def run_match_line_arrivals(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
+                            trigger: dict | None = None):
+    """Append matched and unmatched lines to parts of their own of the table ``lines``."""
+    found = matched_arrivals(*[feed_stream(spark, folder, n, files_per_trigger) for n in ("line_arrivals", "shop_orders")])
+    return run_to_end(found.writeStream.outputMode("append").format("parquet").partitionBy("matched")
+                      .option("path", f"{out_dir}/lines").option("checkpointLocation", f"{out_dir}/_checkpoints/lines"), trigger)
+
+
+def stream_match_line_arrivals(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """Arriving order lines with their orders, or set aside if the order doesn't come in time.
+
+    Lines that still wait when the feeds end are added as unmatched; the job
+    itself keeps waiting for their orders when it goes on.
+    """
+    out_dir = _job_dir(spark, "line_arrivals", out_dir)
+    run_match_line_arrivals(spark, folder, out_dir, files_per_trigger, trigger)
+    done = _appended(spark, f"{out_dir}/lines", _ARRIVALS).select(*[c.split()[0] for c in _ARRIVALS.split(", ")])
+    waiting = read_feed(spark, folder, "line_arrivals").dropDuplicates(["arrival_id"]).join(done, "arrival_id", "left_anti")
+    return done.unionByName(waiting.select("arrival_id", "order_id", "product_id", F.lit(False).alias("matched")),
+                            allowMissingColumns=True)
+
+
 def stream_dedupe_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
                          files_per_trigger: int | None = None,
                          trigger: dict | None = None) -> DataFrame:
@@ -223,6 +273,8 @@ _ORDERS = ("order_id bigint, user_id bigint, eval_set string, order_number int,
            "order_dow int, order_hour_of_day int, days_since_prior_order double, "
            "store_id bigint, payment_method string, placed_at timestamp_ntz, "
            "ingested_at timestamp_ntz")
+_ARRIVALS = ("arrival_id bigint, order_id bigint, product_id bigint, matched boolean, client_id bigint, "
+             "purchase_hour int, purchase_day int")
 _LATE = ("order_id bigint, store_id bigint, placed_at timestamp_ntz, "
          "ingested_at timestamp_ntz, delay_seconds bigint")
 
