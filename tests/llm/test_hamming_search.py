@@ -17,7 +17,7 @@ def test_matches_all_pairs(spark):
     odd = [(900, None), (920, [1.0, None] * 32), (940, [1.0]), (None, centres[1])]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     codes = hamming_search.sign_codes(vectors)
-    found = hamming_search.nearest_codes(codes, codes.filter(F.col("id") % 20 == 0), k=7, block_rows=150).collect()
+    found = hamming_search.nearest_codes(codes, codes.filter(F.col("id") % 20 == 0), k=7, bucket_codes=50).collect()
     bits = {i: sum((x > 0) << n for n, x in enumerate(v)) for i, v in rows}
     for query in (i for i in bits if i % 20 == 0):
         nearest = sorted(((bits[query] ^ b).bit_count(), i) for i, b in bits.items() if i != query)[:7]
