@@ -53,12 +53,16 @@ class Symbols(NamedTuple):
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities of states at the start and midway, of moves, and of symbols by state."""
+    """Probabilities of states at the start and midway, of moves, and of symbols by state.
+
+    Expected counts come in the same form, with the natural log ``likelihood`` of their texts.
+    """
 
     start: np.ndarray
     midway: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
+    likelihood: float = 0.0
 
 
 def _ending(word: bytes) -> int:
@@ -156,20 +160,29 @@ def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> Hidden
     ids = (starts + np.arange(lengths[0])[:, None])[inside]
     for k in range(states):
         emits[:, k] = np.bincount(flat[ids], forward[:, :, k][inside], len(emits))
-    return HiddenMarkovModel(forward[0][first].sum(0), forward[0][~first].sum(0), moves * model.moves, emits)
+    return HiddenMarkovModel(forward[0][first].sum(0), forward[0][~first].sum(0), moves * model.moves, emits,
+                             float(np.log(scale).sum(dtype=float)))
 
 
-def train(encoded: DataFrame, symbols: Symbols, states: int = 8, passes: int = 4, seed: int = 3) -> HiddenMarkovModel:
-    """Baum-Welch over all ``encoded`` texts, from a random start fixed by ``seed``."""
+def train(encoded: DataFrame, symbols: Symbols, states: int = 8, gain: float = 0.005, seed: int = 3) -> HiddenMarkovModel:
+    """Baum-Welch over all ``encoded`` texts, from a random start fixed by ``seed``.
+
+    Passes end when one raises the log likelihood by less than ``gain`` a word.
+    The first few hardly move before the states part, so they don't count.
+    """
     rng = np.random.default_rng(seed)
     usual = (symbols.counts + symbols.kinds + 1) / (symbols.counts + symbols.kinds + 1).sum()
     emits = usual[:, None] * (0.1 + rng.exponential(size=(len(usual), states)))
     even = np.full(states, 1 / states)
     moves = np.eye(states) * 0.5 + rng.uniform(0.4, 0.6, (states, states)) / states
     model = _normalised(HiddenMarkovModel(even, even, moves, emits), usual, 0)
-    for _ in range(passes):
-        model = _normalised(_add_up(encoded, model), usual, 1.0)
-    return model
+    before, done = -math.inf, 0
+    while True:
+        counts = _add_up(encoded, model)
+        model, done = _normalised(counts, usual, 1.0), done + 1
+        if done > 4 and counts.likelihood - before <= gain * counts.emits.sum():
+            return model
+        before = counts.likelihood
 
 
 def _normalised(counts: HiddenMarkovModel, usual: np.ndarray, prior: float) -> HiddenMarkovModel:
@@ -186,7 +199,7 @@ def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     states, size = len(model.start), len(model.emits)
 
     def run(batches):
-        total = np.zeros((2 + states + size, states))
+        total = np.zeros((3 + states + size, states))
         for batch in batches:
             texts, held = [], 0
             for i, value in enumerate(batch.column(0)):
@@ -194,7 +207,7 @@ def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
                 held += len(texts[-1])
                 if held > 250_000 or i == batch.num_rows - 1:
                     found = expected_counts(model, texts)
-                    total += np.vstack([found.start, found.midway, found.moves, found.emits])
+                    total += np.vstack([np.full(states, found.likelihood / states), found.start, found.midway, found.moves, found.emits])
                     texts, held = [], 0
         blocks = range(0, len(total), _BLOCK)
         yield pa.RecordBatch.from_arrays(
@@ -212,7 +225,7 @@ def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
             .groupBy("block", F.col("task") % slots).applyInPandas(add, "block int, counts binary")
             .groupBy("block").applyInPandas(add, "block int, counts binary").orderBy("block").collect())
     total = np.concatenate([np.frombuffer(r["counts"], np.float32) for r in sums]).reshape(-1, states).astype(float)
-    return HiddenMarkovModel(total[0], total[1], total[2:2 + states], total[2 + states:])
+    return HiddenMarkovModel(total[1], total[2], total[3:3 + states], total[3 + states:], total[0].sum())
 
 
 def log_likelihoods(model: HiddenMarkovModel, texts: list[np.ndarray]) -> np.ndarray:
@@ -270,7 +283,7 @@ def _rare_words(encoded: DataFrame, training: str) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, training: str, keep: list[str], text: str = "text", frequent: int = 50_000,
-                states: int = 8, passes: int = 4) -> DataFrame:
+                states: int = 8, gain: float = 0.005) -> DataFrame:
     """``keep`` with the model's and the word counts' log10 probability of each text.
 
     Learns from the rows where the boolean column ``training`` is true. Words
@@ -286,7 +299,7 @@ def score_texts(docs: DataFrame, training: str, keep: list[str], text: str = "te
     flagged = docs.withColumn("__training", F.coalesce(F.col(training), F.lit(False)))
     symbols = learn_symbols(flagged.filter("__training"), text, frequent)
     encoded = encode(flagged, symbols, [*keep, "__training"], text)
-    model = train(encoded.filter("__training"), symbols, states, passes)
+    model = train(encoded.filter("__training"), symbols, states, gain)
     rare = 1 + len(symbols.words)
     known = np.log10(symbols.counts + 1.0)
     known[rare:] = 0

@@ -10,7 +10,6 @@ texts is one matrix product.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,6 @@ from basketry.llm.text import in_fold, map_texts
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalpha() and not chr(b).isspace())
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r\x1c\x1d\x1e\x1f", b" " * 9)
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
@@ -31,6 +29,10 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def presence(texts: list[str]) -> np.ndarray:
     """One row of n-gram presence bits per whole text."""
     bits = np.zeros((len(texts), BUCKETS), np.float32)
@@ -64,7 +66,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
               .filter(F.col("rank") <= share[F.col("label")]).collect())
     taken: dict[str, list[str]] = {name: [] for name in sorted(counts)}
     for r in sorted(picked, key=lambda r: (r["rank"], r["text"])):
-        if len(taken[r["label"]]) < each and _LETTER.search(r["text"]):
+        if len(taken[r["label"]]) < each and has_letter(r["text"]):
             taken[r["label"]].append(r["text"])
     labels = [name for name in taken if taken[name]]
     if not labels:
@@ -98,7 +100,7 @@ def predict(model: LanguageModel, docs: DataFrame, text: str = "text",
     def score(texts):
         found = [UNDETERMINED] * len(texts)
         sure = [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if labels and t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if labels and t and has_letter(t)]
         for at in range(0, len(known), batch):
             rows = known[at:at + batch]
             product = presence([texts[i] for i in rows]) @ weights

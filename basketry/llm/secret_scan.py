@@ -57,25 +57,26 @@ def _next_to(a: str, b: str) -> bool:
 def guess_cost(value: str, ranks: dict[str, int], longest: int = 32) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes.
 
-    A segment has at most ``longest`` characters, so the time grows in
-    proportion to the value.
+    Words have at most ``longest`` characters, so the time grows in proportion to
+    the value. Repeats and keyboard walks are priced at any length.
     """
     low, size = value.lower(), len(value)
     best = [0.0] + [math.inf] * size
     tries = {"digit": 1.0, "letter": math.log10(26), "other": math.log10(33)}
+    walk, again = [size] * (size + 1), [[0] * (size + 1) for _ in range(9)]
+    for i in range(size - 2, -1, -1):  # where a walk from i ends, and how far the text from i equals that some characters on
+        walk[i] = walk[i + 1] if _next_to(low[i], low[i + 1]) else i + 1
+        for unit in range(1, min(9, size - i)):
+            again[unit][i] = again[unit][i + 1] + 1 if low[i] == low[i + unit] else 0
     for i in range(size):
         c = value[i]
         kind = "digit" if c.isdigit() else "letter" if c.isalpha() else "other"
         best[i + 1] = min(best[i + 1], best[i] + tries[kind] + (0.3 if c.isupper() else 0))
-        end, limit = i + 1, min(size, i + longest)
-        while end < limit and _next_to(low[end - 1], low[end]):
-            end += 1
-        for j in range(i + 3, end + 1):
+        end, limit = walk[i], min(size, i + longest)
+        for j in {*range(i + 3, min(end, limit) + 1), max(end, i + 3)} if end >= i + 3 else ():
             best[j] = min(best[j], best[i] + math.log10(47 * (j - i)) + 0.1 * (j - i))
         for unit in range(1, 9):
-            times = 1
-            while low.startswith(low[i:i + unit], i + times * unit) and i + (times + 1) * unit <= limit:
-                times += 1
+            times = 1 + again[unit][i] // unit
             if times > 1 and unit * times > 2:
                 cost = min(unit * tries["letter"], guess_cost(value[i:i + unit], ranks) if unit > 2 else 9)
                 best[i + unit * times] = min(best[i + unit * times], best[i] + cost + math.log10(times))

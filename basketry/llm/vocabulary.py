@@ -41,13 +41,17 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
 
     A histogram over classes of counts, each two percent wide, gives the lowest
     class that still fits, so no task and no sort sends more than its share of
-    the result to the driver. Words of a class that doesn't fit whole are left out.
+    the result to the driver. Words of a class that doesn't fit whole are left out;
+    if that is the first class already, those with the smallest hashes are taken.
     """
     level = F.floor(F.log("count") * 50)
     fits, lowest = 0, None
     for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         fits += r["count"]
         if fits > most:
+            if lowest is None:
+                part = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < int(0.9 * (1 << 20) * most / fits)
+                return counts.filter((level == r["level"]) & part)
             break
         lowest = r["level"]
     return counts.filter(level >= lowest) if lowest is not None else counts.limit(0)

@@ -40,3 +40,8 @@ def test_no_labelled_rows_know_no_language(spark):
     model = language_id.fit(spark.createDataFrame([(1, "ka", None)], "doc_id long, text string, lang string"))
     rows = language_id.predict(model, spark.createDataFrame([(1, "karo")], "doc_id long, text string")).collect()
     assert [r.lang_pred for r in rows] == ["und"]
+
+
+def test_fractions_and_powers_are_no_letters():
+    assert not any(map(language_id.has_letter, ("½ ²", "③ 12", "_-", "")))
+    assert all(map(language_id.has_letter, ("ª", "1é", "語")))
