@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from basketry.session import work_root
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over the shuffle partitions: for small tables whose rows cause much work each."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder; read it back.
 

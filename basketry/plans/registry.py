@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from basketry.plans import jobs, mining, segments, tables
+from basketry.plans import habits, history, jobs, mining, segments, tables
 from basketry.streaming import jobs as streams
 
 
@@ -40,6 +40,8 @@ JOBS = {
         "segment_clients_by_rfm", "segmentation_report", "segment_rules_learned",
         "segment_demographics", "segment_migration", "predict_next_basket", "curate_csv_folder", "export_segments", "upsert_shopper_profiles",
         "retail_analytics_end_to_end", "exploratory_report")),
+    **_pick(habits, ("closed_itemsets", "category_take_up_sequences", "time_to_next_order")),
+    **_pick(history, ("profile_at_order_time", "unusual_baskets")),
     **_pick(streams, (
         "stream_basket_lines", "stream_upsert_shopper_profiles", "stream_dedupe_orders",
         "stream_hourly_store_orders", "stream_late_orders", "stream_client_counters",
