@@ -31,21 +31,21 @@ def by_hash_range(docs: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.Re
     here); the number stands in one range of each document only, so every
     document appears at least once.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     keys = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-    part = (mix(keys) % np.uint64(parts)).astype(np.int64)
-    own = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(part * len(sets) + own, kind="stable")
-    here = np.bincount(part * len(sets) + own, minlength=parts * len(sets)).reshape(parts, len(sets))
-    home = docs % parts
-    keys, ends = keys[order], np.cumsum(here.sum(1))
-    entries = []
-    for p in range(parts):
-        rows = np.flatnonzero((here[p] > 0) | (home == p))
-        entries.append(np.stack([docs[rows], np.where(home[rows] == p, sizes[rows], -1),
-                                 here[p][rows]], 1).astype(np.int64).tobytes())
-    full = [p for p in range(parts) if entries[p]]
+    # One number for each range and document; only those that occur are kept.
+    cell = (mix(keys) % np.uint64(parts)).astype(np.int64) * len(sets) + np.repeat(np.arange(len(sets)), sizes)
+    keys = keys[np.argsort(cell, kind="stable")]
+    filled, counts = np.unique(cell, return_counts=True)
+    cells = np.union1d(filled, docs % parts * len(sets) + np.arange(len(sets)))
+    here = np.zeros(len(cells), np.int64)
+    here[np.searchsorted(cells, filled)] = counts
+    part, row = np.divmod(cells, max(1, len(sets)))
+    entries = np.stack([docs[row], np.where(docs[row] % parts == part, sizes[row], -1), here], 1).astype(np.int64)
+    full, first = np.unique(part, return_index=True)
+    last = np.append(first[1:], len(cells))
+    ends = np.append(0, np.cumsum(here))
     return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([entries[p] for p in full], pa.binary()),
-         pa.array([packed(keys[ends[p] - here[p].sum():ends[p]]) for p in full], pa.binary())],
+        [pa.array(full, pa.int32()), pa.array([entries[a:b].tobytes() for a, b in zip(first, last)], pa.binary()),
+         pa.array([packed(keys[ends[a]:ends[b]]) for a, b in zip(first, last)], pa.binary())],
         ["part", "docs", "keys"])
