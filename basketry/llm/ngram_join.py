@@ -47,8 +47,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     without a key are left out; other columns are ignored. ``frequent`` is the
     number of documents from which a shingle counts as frequent;
     ``block_shingles`` bounds the shingles that one task compares. Neither
-    changes the result.
+    changes the result. ``percent`` must be over 50: a single frequent shingle
+    is then never all that two different sets share, so pairs suffice as index.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be over 50 and at most 100, not {percent}")
     keyed = docs.filter(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     copies = keyed.select("doc", F.md5(F.col("text").cast("binary")).alias("digest"))

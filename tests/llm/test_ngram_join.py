@@ -47,3 +47,10 @@ def test_links_all_similar_documents(spark, seed, settings):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in found}
     assert got == _by_all_pairs(rows, settings.get("width", 4), settings.get("percent", 85))
     assert len(found) == len(rows)
+
+
+def test_thresholds_that_could_lose_links_are_rejected(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a b")], "doc_id long, text string")
+    for percent in (0, 50, 101):
+        with pytest.raises(ValueError):
+            similar_documents(docs, percent=percent)
