@@ -35,8 +35,10 @@ def by_hash_range(docs: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.Re
     keys = np.concatenate(sets) if sets else np.empty(0, np.uint64)
     # One number for each range and document; only those that occur are kept.
     cell = (mix(keys) % np.uint64(parts)).astype(np.int64) * len(sets) + np.repeat(np.arange(len(sets)), sizes)
-    keys = keys[np.argsort(cell, kind="stable")]
-    filled, counts = np.unique(cell, return_counts=True)
+    order = np.argsort(cell, kind="stable")
+    keys, cell = keys[order], cell[order]
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    filled, counts = cell[first], np.diff(first, append=len(cell))
     cells = np.union1d(filled, docs % parts * len(sets) + np.arange(len(sets)))
     here = np.zeros(len(cells), np.int64)
     here[np.searchsorted(cells, filled)] = counts
