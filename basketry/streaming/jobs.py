@@ -9,18 +9,12 @@ example ``{"processingTime": "1 minute"}``) the queries keep running and the
 returned table reads whatever batches have committed when it is queried.
 
 Order lines and orders arrive in either order, and orders are re-delivered.
-:func:`order_baskets` keeps one streaming aggregate per ``order_id`` over
-both feeds, entirely in the JVM with state in the RocksDB store: the order's
-fields (the maximum of a struct, so copies change nothing and a missing order
-leaves NULLs), whether the order has arrived, and the list of its lines'
-products (as structs, so NULL products are kept). Each micro-batch upserts
-the orders it touched. The enriched line table is that per-order table with
-its product lists exploded, so a line seen before its order is enriched as
-soon as the order arrives, and a line whose order never comes keeps NULL
-fields. Per-client order and line counts are a roll-up of a sibling per-order
-aggregate that keeps only the line count, so its state stays small however
-large a basket is. A stream-stream join could not do this: lines carry no event time, so
-a left join could neither emit unmatched lines nor bound its state.
+A stream-stream join keeps both until they meet, so a line is appended to the
+table of enriched lines once, with its order's fields, whichever came first.
+The client counters follow that table and the orders, and keep one row per
+client. Neither lines nor the orders of old baskets carry a time limit, so the
+join's state keeps them all, on disk in the RocksDB store;
+:func:`matched_arrivals` is the form for lines that must come within two days.
 """
 
 from __future__ import annotations
@@ -38,83 +32,63 @@ from basketry.streaming.sinks import LatestTable, append_table, feed_stream, run
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
-BASKET_SCHEMA = ("order_id bigint, arrived boolean, client_id bigint, purchase_hour int, "
-                 "purchase_day int, products array<struct<product_id:bigint>>")
-ORDER_COUNT_SCHEMA = ("order_id bigint, arrived boolean, client_id bigint, "
-                      "purchase_hour int, purchase_day int, lines bigint")
-
-
 def _job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or f"{work_root(spark)}/basketry/streams/{job}/{uuid.uuid4().hex}"
 
 
-def order_baskets(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
-                  with_lines: bool = True) -> DataFrame:
-    """Streaming per-order aggregate of the order feed and both line feeds.
+def _arriving_orders(spark: SparkSession, folder: str, files_per_trigger: int | None) -> DataFrame:
+    """Each order at its first delivery."""
+    return feed_stream(spark, folder, "shop_orders", files_per_trigger).dropDuplicates(["order_id"])
 
-    With ``with_lines`` the aggregate keeps the order's line products (for
-    the enriched line table); without, only their count, so the state per
-    order stays a few numbers however large the basket.
-    """
-    null_long = F.lit(None).cast("bigint")
-    orders = feed_stream(spark, folder, "shop_orders", files_per_trigger).select(
-        "order_id", F.lit(True).alias("is_order"), null_long.alias("product_id"),
-        F.struct(F.col("user_id").alias("client_id"),
-                 F.col("order_hour_of_day").alias("purchase_hour"),
-                 F.col("order_dow").alias("purchase_day")).alias("fields"))
-    empty_fields = F.lit(None).cast(
-        "struct<client_id:bigint,purchase_hour:int,purchase_day:int>")
-    lines = [feed_stream(spark, folder, name, files_per_trigger).select(
-        "order_id", F.lit(False).alias("is_order"), "product_id", empty_fields.alias("fields"))
-        for name in ("order_lines_prior", "order_lines_train")]
-    events = orders.unionByName(lines[0]).unionByName(lines[1])
-    if with_lines:
-        line_item = F.when(~F.col("is_order"),
-                           F.struct(F.col("product_id").alias("product_id")))
-        lines_col, lines_agg = "products", F.collect_list(line_item)
-    else:
-        lines_col, lines_agg = "lines", F.count(F.when(~F.col("is_order"), 1))
-    return (events.groupBy("order_id")
-            .agg(F.max("is_order").alias("arrived"),
-                 F.max("fields").alias("fields"),
-                 lines_agg.alias(lines_col))
-            .select("order_id", "arrived", "fields.client_id", "fields.purchase_hour",
-                    "fields.purchase_day", lines_col))
-
-
-def run_order_baskets(spark: SparkSession, folder: str, out_dir: str,
-                      files_per_trigger: int | None = None,
-                      trigger: dict | None = None, with_lines: bool = True):
-    """Keep the per-order table current (``baskets`` or ``order_counts``)."""
-    name = "baskets" if with_lines else "order_counts"
-    table = LatestTable(f"{out_dir}/{name}", ["order_id"])
-    return table.sink(order_baskets(spark, folder, files_per_trigger, with_lines),
-                      f"{out_dir}/_checkpoints/{name}", trigger)
-
-
-def enriched_lines(baskets: DataFrame) -> DataFrame:
-    """The basket-line table: one row per line of the per-order table."""
-    return baskets.select(
-        F.col("order_id").alias("basket_id"), F.explode("products").alias("p"),
-        "client_id", "purchase_hour", "purchase_day").select(
-        "basket_id", "p.product_id", "client_id", "purchase_hour", "purchase_day")
-
-
-def client_counters(order_counts: DataFrame) -> DataFrame:
-    """Per client of an arrived order: its orders and its lines."""
-    return (order_counts.where(F.col("arrived") & F.col("client_id").isNotNull())
-            .groupBy(F.col("client_id").alias("client"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum("lines").cast("bigint").alias("products")))
+
+def run_basket_lines(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
+                     trigger: dict | None = None):
+    """Append each order line to the table ``lines`` once its order is there too."""
+    prior, train = (feed_stream(spark, folder, name, files_per_trigger).select("order_id", "product_id")
+                    for name in ("order_lines_prior", "order_lines_train"))
+    orders = _arriving_orders(spark, folder, files_per_trigger).select(
+        "order_id", F.col("user_id").alias("client_id"), F.col("order_hour_of_day").alias("purchase_hour"),
+        F.col("order_dow").alias("purchase_day"))
+    lines = prior.unionByName(train).join(orders, "order_id").withColumnRenamed("order_id", "basket_id")
+    return append_table(lines, f"{out_dir}/lines", f"{out_dir}/_checkpoints/lines", trigger)
 
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
                         files_per_trigger: int | None = None,
                         trigger: dict | None = None) -> DataFrame:
-    """Basket lines kept current as orders and lines arrive in any order."""
+    """Basket lines kept current as orders and lines arrive in any order.
+
+    Lines whose order has not come are not in the stored table yet; they are
+    added here from their feeds, with NULL order fields.
+    """
     out_dir = _job_dir(spark, "basket_lines", out_dir)
-    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger)
-    return current_view(spark, "stream_basket_lines", out_dir)
+    run_basket_lines(spark, folder, out_dir, files_per_trigger, trigger)
+    done = current_view(spark, "stream_basket_lines", out_dir)
+    feeds = [read_feed(spark, folder, name).select(F.col("order_id").alias("basket_id"), "product_id")
+             for name in ("order_lines_prior", "order_lines_train")]
+    waiting = feeds[0].unionByName(feeds[1]).join(done.select("basket_id").distinct(), "basket_id", "left_anti")
+    return done.unionByName(waiting, allowMissingColumns=True)
+
+
+def run_client_counters(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
+                        trigger: dict | None = None):
+    """Keep the table ``counters`` current: one row per client with its orders and lines.
+
+    Lines are counted as they reach the table of enriched lines, which this job also fills.
+    """
+    lines_job = run_basket_lines(spark, folder, out_dir, files_per_trigger, trigger)
+    if trigger is not None:
+        lines_job.processAllAvailable()  # The table of lines must exist before it can be followed.
+    reader = spark.readStream.schema(_BASKET_LINES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    lines = reader.parquet(f"{out_dir}/lines").select(
+        F.col("client_id").alias("client"), F.lit(0).alias("orders"), F.lit(1).alias("products"))
+    orders = _arriving_orders(spark, folder, files_per_trigger).select(
+        F.col("user_id").alias("client"), F.lit(1).alias("orders"), F.lit(0).alias("products"))
+    counters = (orders.unionByName(lines).where(F.col("client").isNotNull())
+                .groupBy("client").agg(F.sum("orders").alias("orders"), F.sum("products").alias("products")))
+    return LatestTable(f"{out_dir}/counters", ["client"]).sink(counters, f"{out_dir}/_checkpoints/counters", trigger)
 
 
 def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -122,7 +96,7 @@ def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None
                            trigger: dict | None = None) -> DataFrame:
     """Per-client order and line counts kept current as feeds arrive."""
     out_dir = _job_dir(spark, "client_counters", out_dir)
-    run_order_baskets(spark, folder, out_dir, files_per_trigger, trigger, with_lines=False)
+    run_client_counters(spark, folder, out_dir, files_per_trigger, trigger)
     return current_view(spark, "stream_client_counters", out_dir)
 
 
@@ -273,6 +247,7 @@ _ORDERS = ("order_id bigint, user_id bigint, eval_set string, order_number int,
            "order_dow int, order_hour_of_day int, days_since_prior_order double, "
            "store_id bigint, payment_method string, placed_at timestamp_ntz, "
            "ingested_at timestamp_ntz")
+_BASKET_LINES = "basket_id bigint, product_id bigint, client_id bigint, purchase_hour int, purchase_day int"
 _ARRIVALS = ("arrival_id bigint, order_id bigint, product_id bigint, matched boolean, client_id bigint, "
              "purchase_hour int, purchase_day int")
 _LATE = ("order_id bigint, store_id bigint, placed_at timestamp_ntz, "
@@ -294,11 +269,9 @@ def current_view(spark: SparkSession, job: str, out_dir: str) -> DataFrame:
     wanted.
     """
     if job == "stream_basket_lines":
-        return enriched_lines(
-            LatestTable(f"{out_dir}/baskets", ["order_id"]).read(spark, BASKET_SCHEMA))
+        return _appended(spark, f"{out_dir}/lines", _BASKET_LINES)
     if job == "stream_client_counters":
-        return client_counters(
-            LatestTable(f"{out_dir}/order_counts", ["order_id"]).read(spark, ORDER_COUNT_SCHEMA))
+        return LatestTable(f"{out_dir}/counters", ["client"]).read(spark, "client bigint, orders bigint, products bigint")
     if job == "stream_dedupe_orders":
         return _appended(spark, f"{out_dir}/orders", _ORDERS)
     if job == "stream_late_orders":

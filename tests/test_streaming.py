@@ -81,6 +81,42 @@ def test_continuous_trigger_keeps_running(spark, sf0001, tmp_path):
     assert got == expected, diff(got, expected)
 
 
+def test_counters_follow_running_line_table(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    streams.stream_client_counters(spark, sf0001, out, trigger={"processingTime": "1 second"})
+    running = list(spark.streams.active)
+    assert len(running) == 2
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    got = spark_rows(streams.current_view(spark, "stream_client_counters", out))
+    expected = sql_rows(duck(sf0001), reference.load("stream_client_counters"))
+    assert got == expected, diff(got, expected)
+
+
+def test_batch_cut_off_before_its_commit_is_not_repeated(spark, two_deliveries, monkeypatch):
+    """The job fails after a batch's rows are written but before the batch counts as done."""
+    from basketry.streaming.sinks import LatestTable
+    root, base = two_deliveries
+    src, out = os.path.join(root, "cut", "src"), os.path.join(root, "cut", "out")
+    _deliver(spark, src, base, first=True)
+    write = LatestTable.write_batch
+
+    def fail_after_writing(self, batch, batch_id):
+        write(self, batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped inside a batch")
+
+    monkeypatch.setattr(LatestTable, "write_batch", fail_after_writing)
+    with pytest.raises(Exception, match="stopped inside a batch"):
+        streams.stream_client_counters(spark, src, out, files_per_trigger=1)
+    monkeypatch.setattr(LatestTable, "write_batch", write)
+    _deliver(spark, src, base, first=False)
+    got = spark_rows(streams.stream_client_counters(spark, src, out, files_per_trigger=1))
+    expected = sql_rows(duck(src), reference.load("stream_client_counters"))
+    assert got == expected, diff(got, expected)
+
+
 def test_compacted_upsert_table_reads_the_same(spark, two_deliveries):
     from basketry.streaming.sinks import LatestTable
     root, base = two_deliveries
