@@ -26,8 +26,8 @@ from basketry.llm.text import lower_ascii, segment_hashes
 from basketry.llm.vocabulary import frequent_words, word_counts
 
 ENDINGS = 256
-#: Words in a stretch of text over which expected counts are taken at once.
-STRETCH = 128
+#: Longer texts are taken in stretches of so many words when expected counts are added up.
+STRETCH = 2048
 _BLOCK = 4096
 
 
@@ -53,13 +53,12 @@ class Symbols(NamedTuple):
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities of states at the start and midway, of moves, and of symbols by state.
+    """Probabilities of states at the start, of moves, and of symbols by state.
 
     Expected counts come in the same form, with the natural log ``likelihood`` of their texts.
     """
 
     start: np.ndarray
-    midway: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
     likelihood: float = 0.0
@@ -121,46 +120,83 @@ def encode(docs: DataFrame, symbols: Symbols, keep: list[str], text: str = "text
     return materialize(source.mapInArrow(run, f"{kept}, symbols binary, rare binary"))
 
 
-def _stretches(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of some texts, and the start, length and being-first of their stretches, longest first."""
-    sizes = np.array([len(t) for t in texts])
+def _carried(model: HiddenMarkovModel, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+             first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text says about each stretch of long texts, given in order.
+
+    By state: the probability of the first word's state from all words before,
+    and how likely (to scale) all words after are from the state next to the last.
+    """
+    states, order = len(model.start), np.argsort(-lengths, kind="stable")
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
+    # For each stretch, the chance (to scale) of its words and of the next state, by the state it starts in.
+    likeliest = np.ascontiguousarray((model.emits / model.emits.max(1, keepdims=True)).T)
+    now, ordered = np.repeat(np.eye(states, dtype=np.float32)[:, :, None], len(starts), 2), starts[order]
+    for t, n in enumerate(active):
+        now[:, :, :n] = model.moves.T @ (now[:, :, :n] * likeliest[:, flat[ordered[:n] + t]])
+        if t % 8 == 7:
+            now[:, :, :n] /= now[:, :, :n].sum((0, 1))
+    through = np.empty((len(starts), states, states), np.float32)
+    through[order] = now.transpose(2, 0, 1)
+    before, after = np.tile(model.start.astype(np.float32), (len(starts), 1)), np.ones((len(starts), states), np.float32)
+    for i in np.flatnonzero(~first):
+        before[i] = before[i - 1] @ through[i - 1]
+        before[i] /= before[i].sum()
+    for i in np.flatnonzero(~first)[::-1]:
+        after[i - 1] = through[i] @ after[i]
+        after[i - 1] /= after[i - 1].sum()
+    return before, after
+
+
+def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> HiddenMarkovModel:
+    """Expected uses of every probability of ``model`` in some texts (forward-backward).
+
+    Long texts are cut into stretches that advance together, each from the
+    state probabilities that the rest of its text gives, so the counts are those of whole texts.
+    """
+    flat, sizes = np.concatenate(texts).astype(np.int64), np.array([len(t) for t in texts])
     pieces = -(-sizes // STRETCH)
     within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + within * STRETCH
     lengths = np.minimum(np.repeat(sizes, pieces) - within * STRETCH, STRETCH)
+    first, cut = within == 0, np.repeat(pieces > 1, pieces)
+    before = np.tile(model.start.astype(np.float32), (len(starts), 1))
+    after = np.ones_like(before)
+    if cut.any():
+        before[cut], after[cut] = _carried(model, flat, starts[cut], lengths[cut], first[cut])
     order = np.argsort(-lengths, kind="stable")
-    return np.concatenate(texts).astype(np.int64), starts[order], lengths[order], within[order] == 0
+    starts, lengths, first = starts[order], lengths[order], first[order]
+    before, after = before[order].T, after[order].T
 
-
-def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> HiddenMarkovModel:
-    """Expected uses of every probability of ``model`` in some texts (forward-backward)."""
-    flat, starts, lengths, first = _stretches(texts)
-    states = len(model.start)
+    # One row a state; words are held by their place in a stretch, so each step works on a slice.
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
-    forward = np.zeros((lengths[0], len(starts), states), np.float32)
-    scale = np.ones((lengths[0], len(starts), 1), np.float32)
-    seen = np.zeros_like(forward)
-    before = np.where(first[:, None], model.start, model.midway).astype(np.float32)
+    at = np.append(0, np.cumsum(active))
+    ids = np.concatenate([flat[starts[:n] + t] for t, n in enumerate(active)])
+    seen = np.stack([chances[ids] for chances in np.ascontiguousarray(model.emits.T)])
+    forward, scale = np.empty_like(seen), np.empty(len(ids), np.float32)
+    onward = np.ascontiguousarray(model.moves.T)
     for t, n in enumerate(active):
-        seen[t, :n] = model.emits[flat[starts[:n] + t]]
-        now = before[:n] * seen[t, :n]
-        scale[t, :n] = now.sum(1, keepdims=True)
-        forward[t, :n] = now / scale[t, :n]
-        before = forward[t, :n] @ model.moves
-    moves, emits = np.zeros_like(model.moves), np.zeros(model.emits.shape)
-    backward = np.ones((len(starts), states), np.float32)
+        here = slice(at[t], at[t + 1])
+        now = before[:, :n] * seen[:, here]
+        now /= now.sum(0, out=scale[here])
+        forward[:, here] = now
+        before = onward @ now
+    seen /= scale
+    ends = forward[:, at[lengths - 1] + np.arange(len(lengths))]
+    backward = model.moves @ after
+    fits = (ends * backward).sum(0)
+    backward /= fits
+    goes_on = (after != 1).any(0)
+    moves = ends[:, goes_on] @ (after / fits)[:, goes_on].T
     for t in range(lengths[0] - 1, -1, -1):
         if t + 1 < lengths[0]:
             n = active[t + 1]
-            later = seen[t + 1, :n] * backward[:n] / scale[t + 1, :n]
-            moves = moves + forward[t, :n].T @ later
-            backward[:n] = later @ model.moves.T
-        forward[t, :active[t]] *= backward[:active[t]]
-    inside = np.arange(lengths[0])[:, None] < lengths
-    ids = (starts + np.arange(lengths[0])[:, None])[inside]
-    for k in range(states):
-        emits[:, k] = np.bincount(flat[ids], forward[:, :, k][inside], len(emits))
-    return HiddenMarkovModel(forward[0][first].sum(0), forward[0][~first].sum(0), moves * model.moves, emits,
+            later = seen[:, at[t + 1]:at[t + 2]] * backward[:, :n]
+            moves = moves + forward[:, at[t]:at[t] + n] @ later.T
+            backward[:, :n] = model.moves @ later
+        forward[:, at[t]:at[t + 1]] *= backward[:, :active[t]]
+    emits = np.stack([np.bincount(ids, weights, len(model.emits)) for weights in forward], 1)
+    return HiddenMarkovModel(forward[:, :active[0]][:, first].sum(1), moves * model.moves, emits,
                              float(np.log(scale).sum(dtype=float)))
 
 
@@ -175,7 +211,7 @@ def train(encoded: DataFrame, symbols: Symbols, states: int = 8, gain: float = 0
     emits = usual[:, None] * (0.1 + rng.exponential(size=(len(usual), states)))
     even = np.full(states, 1 / states)
     moves = np.eye(states) * 0.5 + rng.uniform(0.4, 0.6, (states, states)) / states
-    model = _normalised(HiddenMarkovModel(even, even, moves, emits), usual, 0)
+    model = _normalised(HiddenMarkovModel(even, moves, emits), usual, 0)
     before, done = -math.inf, 0
     while True:
         counts = _add_up(encoded, model)
@@ -189,9 +225,9 @@ def _normalised(counts: HiddenMarkovModel, usual: np.ndarray, prior: float) -> H
     """Probabilities from counts; with a ``prior`` of 1, a hundredth of each state's words is usual text."""
     emits = counts.emits + prior * (0.01 * counts.emits.sum(0) + 1e-3) * usual[:, None]
     moves = counts.moves + 1e-3 * prior + 1e-9
+    start = counts.start + 1e-3 * prior + 1e-9
     return HiddenMarkovModel(
-        *((v + 1e-3 * prior + 1e-9) / (v + 1e-3 * prior + 1e-9).sum() for v in (counts.start, counts.midway)),
-        (moves / moves.sum(1, keepdims=True)).astype(np.float32), (emits / emits.sum(0)).astype(np.float32))
+        start / start.sum(), (moves / moves.sum(1, keepdims=True)).astype(np.float32), (emits / emits.sum(0)).astype(np.float32))
 
 
 def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
@@ -199,15 +235,15 @@ def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     states, size = len(model.start), len(model.emits)
 
     def run(batches):
-        total = np.zeros((3 + states + size, states))
+        total = np.zeros((2 + states + size, states))
         for batch in batches:
             texts, held = [], 0
             for i, value in enumerate(batch.column(0)):
                 texts.append(np.frombuffer(value.as_py(), np.uint16))
                 held += len(texts[-1])
-                if held > 250_000 or i == batch.num_rows - 1:
+                if held > 1_000_000 or i == batch.num_rows - 1:
                     found = expected_counts(model, texts)
-                    total += np.vstack([np.full(states, found.likelihood / states), found.start, found.midway, found.moves, found.emits])
+                    total += np.vstack([np.full(states, found.likelihood / states), found.start, found.moves, found.emits])
                     texts, held = [], 0
         blocks = range(0, len(total), _BLOCK)
         yield pa.RecordBatch.from_arrays(
@@ -225,7 +261,7 @@ def _add_up(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
             .groupBy("block", F.col("task") % slots).applyInPandas(add, "block int, counts binary")
             .groupBy("block").applyInPandas(add, "block int, counts binary").orderBy("block").collect())
     total = np.concatenate([np.frombuffer(r["counts"], np.float32) for r in sums]).reshape(-1, states).astype(float)
-    return HiddenMarkovModel(total[1], total[2], total[3:3 + states], total[3 + states:], total[0].sum())
+    return HiddenMarkovModel(total[1], total[2:2 + states], total[2 + states:], total[0].sum())
 
 
 def log_likelihoods(model: HiddenMarkovModel, texts: list[np.ndarray]) -> np.ndarray:

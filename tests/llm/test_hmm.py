@@ -15,8 +15,8 @@ from basketry.llm import hmm
 def _small_model(states, symbols):
     rng = np.random.default_rng(2)
     scaled = lambda a, axis: (a / a.sum(axis, keepdims=True)).astype(np.float32)
-    return hmm.HiddenMarkovModel(scaled(rng.random(states), 0), scaled(rng.random(states), 0),
-                                 scaled(rng.random((states, states)), 1), scaled(rng.random((symbols, states)), 0))
+    return hmm.HiddenMarkovModel(scaled(rng.random(states), 0), scaled(rng.random((states, states)), 1),
+                                 scaled(rng.random((symbols, states)), 0))
 
 
 def test_likelihood_sums_over_all_paths():
@@ -33,14 +33,35 @@ def test_likelihood_sums_over_all_paths():
         assert abs(got - math.log10(total)) < 1e-4
 
 
-def test_expected_counts_add_up():
+def _plain_counts(model, text):
+    """Forward-backward over one whole text, word by word."""
+    forward, backward = [model.start * model.emits[text[0]]], [np.ones(len(model.start))]
+    for word in text[1:]:
+        forward.append(forward[-1] / forward[-1].sum() @ model.moves * model.emits[word])
+    for word in text[:0:-1]:
+        later = model.moves @ (model.emits[word] * backward[-1])
+        backward.append(later / later.sum())
+    backward.reverse()
+    moves, emits = np.zeros(model.moves.shape), np.zeros(model.emits.shape)
+    for t, word in enumerate(text):
+        here = forward[t] * backward[t]
+        emits[word] += here / here.sum()
+        if t + 1 < len(text):
+            pair = forward[t][:, None] * model.moves * (model.emits[text[t + 1]] * backward[t + 1])
+            moves += pair / pair.sum()
+    first = forward[0] * backward[0]
+    return first / first.sum(), moves, emits, sum(math.log(f.sum()) for f in forward)
+
+
+def test_expected_counts_are_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(hmm, "STRETCH", 16)
     rng = np.random.default_rng(3)
-    texts = [rng.integers(0, 5, n).astype(np.uint16) for n in (1, 7, 300, 128, 129)]
-    found = hmm.expected_counts(_small_model(3, 5), texts)
-    words = Counter(int(w) for t in texts for w in t)
-    assert np.allclose(found.emits.sum(1), [words[i] for i in range(5)], atol=0.01)
-    assert np.isclose(found.start.sum(), 5) and np.isclose(found.midway.sum(), 3)
-    assert np.isclose(found.moves.sum(), sum(words.values()) - 8, atol=0.01)
+    texts = [rng.integers(0, 5, n).astype(np.uint16) for n in (1, 7, 300, 16, 17, 33, 160)]
+    model = _small_model(3, 5)
+    found = hmm.expected_counts(model, texts)
+    plain = [_plain_counts(model, t) for t in texts]
+    for got, parts in zip(found, zip(*plain)):
+        assert np.allclose(got, sum(parts), rtol=1e-4, atol=1e-3)
 
 
 def test_scores(spark):
