@@ -237,19 +237,17 @@ def predict_next_basket(spark: SparkSession, folder: str, out_dir: str | None =
 def mine_learned_segments(spark: SparkSession, lines: DataFrame, segments: DataFrame,
                           names: DataFrame, out_dir: str,
                           thresholds: dict[int, tuple[float, float]] | None = None,
-                          default: tuple[float, float] = (0.01, 0.15)) -> DataFrame:
+                          default: tuple[float, float] = (0.01, 0.15), least: int = 1) -> DataFrame:
     """Rules within each segment, from curated ``lines`` and any client segmentation.
 
     Writes the tables ``transactions``, ``transaction_counts`` (per segment),
     ``itemsets`` and ``rules`` under ``out_dir`` and returns the rules read back.
     """
-    seg = segments.select(F.col("client").alias("client_id"), "segment")
-    baskets = lines.select("basket_id", "product_id", "client_id").join(seg, "client_id")
-    curated.write_table(M.basket_items(baskets, names), f"{out_dir}/transactions")
+    curated.write_table(M.client_basket_items(lines, names, segments), f"{out_dir}/transactions")
     transactions = spark.read.parquet(f"{out_dir}/transactions")
     curated.write_table(transactions.groupBy("segment").agg(F.count(F.lit(1)).alias("transactions")),
                         f"{out_dir}/transaction_counts")
-    itemsets, rules = M.mine_segments(transactions, thresholds, default)
+    itemsets, rules = M.mine_segments(transactions, thresholds, default, least=least)
     curated.write_table(itemsets, f"{out_dir}/itemsets")
     curated.write_table(rules, f"{out_dir}/rules")
     return spark.read.parquet(f"{out_dir}/rules")
@@ -273,13 +271,14 @@ def retail_analytics_end_to_end(spark: SparkSession, folder: str,
                                 raw_format: str = "parquet") -> DataFrame:
     """Raw feeds to curated tables (reused when complete), learned segments,
     and association rules mined within every segment; rules are written
-    under the output folder and returned read back."""
+    under the output folder and returned read back. Item sets bought only once
+    make no rules, however small a segment is."""
     out_dir = out_dir or default_dir(spark, "end-to-end", fresh=True)
     tables, _, _ = load_or_build(spark, folder, f"{out_dir}/curated", raw_format=raw_format)
     run = run_segmentation(spark, tables["clients"], f"{out_dir}/segments")
     names = tables["catalog"].select("product_id", F.col("product_name").alias("item"))
     return mine_learned_segments(spark, tables["lines"], run.segments, names, out_dir,
-                                 thresholds, default)
+                                 thresholds, default, least=2)
 
 
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.functions.lineage import materialize
 from basketry.operators import clients as C
 from basketry.operators import curation as T
 from basketry.operators import reports as R
@@ -240,5 +241,10 @@ def reorder_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, units, lines and baskets by month, store and department, with all totals."""
-    return R.sales_cube(*order_lines(spark, folder), _orders(spark, folder), catalog(spark, folder))
+    """Revenue, units, lines and baskets by month, store and department, with all totals.
+
+    The products' departments are saved first: Spark then knows their size and
+    broadcasts them while they are small, instead of shuffling all lines by product.
+    """
+    departments = materialize(catalog(spark, folder).select("product_id", "department"))
+    return R.sales_cube(*order_lines(spark, folder), _orders(spark, folder), departments)

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.functions.lineage import materialize
 from basketry.operators import mining as M
 from basketry.plans import mining as jobs
 from tests.helpers import norm
@@ -127,6 +128,30 @@ def test_lines_are_not_shuffled_by_product(spark, sf001):
     assert "BroadcastHashJoin" in final and "hashpartitioning(product_id" not in final
 
 
+def test_baskets_meet_their_segments_without_moving_lines_by_client(spark, sf001):
+    from basketry.plans.tables import lines
+    segments = materialize(spark.range(1, 500).selectExpr("id AS client", "CAST(id % 3 AS int) AS segment"))
+    baskets = M.client_basket_items(lines(spark, sf001), jobs.item_names(spark, sf001), segments)
+    first = lines(spark, sf001).where("client_id BETWEEN 1 AND 499").groupBy("basket_id").agg(F.count("product_id").alias("k"))
+    assert baskets.select("basket_id", "k").exceptAll(first).count() == 0 and baskets.count() == first.count()
+    plan = baskets._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" not in plan and "hashpartitioning(client_id" not in plan
+
+
+def test_sales_cube_keeps_lines_off_the_product_shuffle(spark, sf001):
+    from basketry.plans.tables import sales_cube
+    plan = sales_cube(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(product_id" not in plan
+
+
+def test_item_sets_bought_once_make_no_rules(spark):
+    rows = [(i, i, 0, [f"only{i}", f"also{i}", "tea", "milk"][: 4 if i < 2 else 1], 4) for i in range(5)]
+    baskets = spark.createDataFrame(rows, "basket_id long, client_id long, segment int, items array<string>, k long")
+    itemsets, rules = M.mine_segments(baskets, default=(0.01, 0.15), least=2)
+    assert {tuple(r["items"]) for r in itemsets.collect()} == {("tea",), ("milk",), ("milk", "tea")}
+    assert {tuple(r["antecedent"]) for r in rules.collect()} == {("tea",), ("milk",)}
+
+
 def test_rules_within_learned_segments_match_brute_force(spark, sf0001, scratch_dir):
     from basketry.plans.jobs import segment_rules_learned
     rules = segment_rules_learned(spark, sf0001, scratch_dir, thresholds={0: (0.2, 0.3)}, default=(0.1, 0.2))
