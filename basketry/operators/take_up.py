@@ -1,20 +1,18 @@
 """In which order clients take up product categories.
 
-Sequences grow by one category at a time. For each sequence and each client whom
-it fits, the table keeps only what the client took up afterwards, so a longer
-sequence is counted without going back to the orders. Counts are combined before
-they are shuffled, and the sequences that too few clients share are dropped
-before the next step.
+Each client is reduced to the order in which the categories came. Sequences are
+searched and counted in blocks of clients (:mod:`basketry.operators.patterns`), so no table
+of clients and the sequences that fit them is ever made.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.lineage import materialize, spread
+from basketry.operators.patterns import frequent_patterns
 from basketry.sources.raw import distinct_orders
 
 
@@ -34,28 +32,20 @@ def take_up_sequences(firsts: DataFrame, share: float = 0.1) -> DataFrame:
     it. ``firsts`` is the table of :func:`first_purchases`, saved, as it is read twice.
     """
     clients = firsts.select("client").distinct().count()
-    least = F.ceil(F.lit(float(share)) * F.lit(clients))
+    least = math.ceil(float(share) * clients)
     names = [r["category"] for r in firsts.groupBy("category").count().where(F.col("count") >= least).orderBy("category").collect()]
     if not names:
         return firsts.sparkSession.createDataFrame([], "categories array<string>, clients long, share double")
-    # Sequences and later purchases hold the categories' numbers, since names may be long.
+    # Sequences hold the categories' numbers, since names may be long.
     named = F.array(*[F.lit(n) for n in names])
     number = F.array_position(named, F.col("category")).cast("int")
     steps = firsts.withColumn("category", number).where("category > 0").groupBy("client").agg(
         F.collect_list(F.struct("first_order", "category")).alias("steps"))
     orders = F.array_sort(F.array_distinct(F.transform("steps", lambda s: s["first_order"])))
-    rest = F.transform("steps", lambda s: F.struct(
-        F.array_position("orders", s["first_order"]).cast("int").alias("at"), s["category"].alias("category")))
-    rows = materialize(spread(steps.withColumn("orders", orders).select(
-        F.array().cast("array<int>").alias("categories"), rest.alias("rest"))))
-    found = []
-    while not rows.isEmpty():
-        grown = rows.select("categories", "rest", F.explode("rest").alias("next")).select(
-            F.concat("categories", F.array("next.category")).alias("categories"),
-            F.filter("rest", lambda s: s["at"] > F.col("next.at")).alias("rest"))
-        counts = materialize(grown.groupBy("categories").agg(F.count(F.lit(1)).alias("clients")).where(F.col("clients") >= least))
-        found.append(counts)
-        rows = materialize(grown.where(F.size("rest") > 0).join(counts.select("categories"), "categories"))
-    return reduce(DataFrame.unionByName, found).select(
-        F.transform("categories", lambda c: F.element_at(named, c)).alias("categories"), "clients",
-        (F.col("clients") / F.lit(clients)).alias("share"))
+    rows = steps.withColumn("orders", orders).select(
+        F.lit(0).alias("segment"), F.col("steps.category").alias("items"),
+        F.transform("steps", lambda s: F.array_position("orders", s["first_order"]).cast("int")).alias("places"))
+    found = frequent_patterns(rows, {0: least}, ordered=True)
+    return found.select(
+        F.transform("pattern", lambda c: F.element_at(named, c)).alias("categories"), F.col("n").alias("clients"),
+        (F.col("n") / F.lit(clients)).alias("share"))
