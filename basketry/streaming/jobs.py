@@ -9,12 +9,10 @@ example ``{"processingTime": "1 minute"}``) the queries keep running and the
 returned table reads whatever batches have committed when it is queried.
 
 Order lines and orders arrive in either order, and orders are re-delivered.
-A stream-stream join keeps both until they meet, so a line is appended to the
-table of enriched lines once, with its order's fields, whichever came first.
-The client counters follow that table and the orders, and keep one row per
-client. Neither lines nor the orders of old baskets carry a time limit, so the
-join's state keeps them all, on disk in the RocksDB store;
-:func:`matched_arrivals` is the form for lines that must come within two days.
+:class:`basketry.streaming.matching.MatchedLines` keeps both in tables until they meet, so
+a line gets its order's fields once, whichever came first. The client counters follow
+the batches of these tables and keep one row per client. Neither lines nor the orders
+of old baskets carry a time limit there; arriving lines wait for two days.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.profiles import SHOPPER_COLUMNS, STATE_COLUMNS
 from basketry.session import work_root
-from basketry.sources.raw import read_feed
+from basketry.streaming.matching import BATCHES, MatchedLines, arrival
 from basketry.streaming.sinks import LatestTable, append_table, feed_stream, run_to_end
 
 LATE_AFTER = "INTERVAL 48 HOURS"
@@ -36,21 +34,18 @@ def _job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or f"{work_root(spark)}/basketry/streams/{job}/{uuid.uuid4().hex}"
 
 
-def _arriving_orders(spark: SparkSession, folder: str, files_per_trigger: int | None) -> DataFrame:
-    """Each order at its first delivery."""
-    return feed_stream(spark, folder, "shop_orders", files_per_trigger).dropDuplicates(["order_id"])
+def _order_fields(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", F.col("user_id").alias("client_id"), F.col("order_hour_of_day").alias("purchase_hour"),
+                         F.col("order_dow").alias("purchase_day"), arrival(orders).alias("order_at"))
 
 
 def run_basket_lines(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
                      trigger: dict | None = None):
-    """Append each order line to the table ``lines`` once its order is there too."""
+    """Append each order line to the matched part of the table ``lines`` once its order is there too."""
     prior, train = (feed_stream(spark, folder, name, files_per_trigger).select("order_id", "product_id")
                     for name in ("order_lines_prior", "order_lines_train"))
-    orders = _arriving_orders(spark, folder, files_per_trigger).select(
-        "order_id", F.col("user_id").alias("client_id"), F.col("order_hour_of_day").alias("purchase_hour"),
-        F.col("order_dow").alias("purchase_day"))
-    lines = prior.unionByName(train).join(orders, "order_id").withColumnRenamed("order_id", "basket_id")
-    return append_table(lines, f"{out_dir}/lines", f"{out_dir}/_checkpoints/lines", trigger)
+    orders = _order_fields(feed_stream(spark, folder, "shop_orders", files_per_trigger))
+    return MatchedLines(out_dir).sink(prior.unionByName(train), orders, trigger)
 
 
 def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -58,37 +53,43 @@ def stream_basket_lines(spark: SparkSession, folder: str, out_dir: str | None =
                         trigger: dict | None = None) -> DataFrame:
     """Basket lines kept current as orders and lines arrive in any order.
 
-    Lines whose order has not come are not in the stored table yet; they are
-    added here from their feeds, with NULL order fields.
+    Lines whose order has not come have NULL order fields.
     """
     out_dir = _job_dir(spark, "basket_lines", out_dir)
     run_basket_lines(spark, folder, out_dir, files_per_trigger, trigger)
-    done = current_view(spark, "stream_basket_lines", out_dir)
-    feeds = [read_feed(spark, folder, name).select(F.col("order_id").alias("basket_id"), "product_id")
-             for name in ("order_lines_prior", "order_lines_train")]
-    waiting = feeds[0].unionByName(feeds[1]).join(done.select("basket_id").distinct(), "basket_id", "left_anti")
-    return done.unionByName(waiting, allowMissingColumns=True)
+    return current_view(spark, "stream_basket_lines", out_dir)
 
 
 def run_client_counters(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
                         trigger: dict | None = None):
     """Keep the table ``counters`` current: one row per client with its orders and lines.
 
-    Lines are counted as they reach the table of enriched lines, which this job also fills.
+    Each complete batch of the table of lines, which this job also fills, is counted once.
     """
     lines_job = run_basket_lines(spark, folder, out_dir, files_per_trigger, trigger)
     if trigger is not None:
-        lines_job.processAllAvailable()  # The table of lines must exist before it can be followed.
-    reader = spark.readStream.schema(_BASKET_LINES)
+        lines_job.processAllAvailable()  # The table of batches must exist before it can be followed.
+    reader = spark.readStream.schema(BATCHES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.parquet(f"{out_dir}/lines").select(
-        F.col("client_id").alias("client"), F.lit(0).alias("orders"), F.lit(1).alias("products"))
-    orders = _arriving_orders(spark, folder, files_per_trigger).select(
-        F.col("user_id").alias("client"), F.lit(1).alias("orders"), F.lit(0).alias("products"))
-    counters = (orders.unionByName(lines).where(F.col("client").isNotNull())
-                .groupBy("client").agg(F.sum("orders").alias("orders"), F.sum("products").alias("products")))
-    return LatestTable(f"{out_dir}/counters", ["client"]).sink(counters, f"{out_dir}/_checkpoints/counters", trigger)
+    matched, counters = MatchedLines(out_dir), LatestTable(f"{out_dir}/counters", ["client"])
+
+    def count(batches: DataFrame, batch_id: int) -> None:
+        session = batches.sparkSession
+        new = F.col("batch").isin([r["batch"] for r in batches.collect()])
+        orders, lines = (table.where(new & F.col("client_id").isNotNull()).groupBy(F.col("client_id").alias("client")).agg(
+            F.count(F.lit(1)).alias(name)) for name, table in (
+                ("orders", matched.orders(session)), ("products", matched.lines(session).where("matched"))))
+        changes = orders.join(lines, "client", "full")
+        if batch_id > 0:
+            totals = counters.read(session, _COUNTERS, before=batch_id)
+            changes = changes.join(totals.toDF("client", "orders_before", "products_before"), "client", "left")
+        counters.write_batch(changes.select("client", *[
+            sum((F.coalesce(c, F.lit(0)) for c in changes.columns if c.startswith(name)), F.lit(0)).cast("bigint").alias(name)
+            for name in ("orders", "products")]), batch_id)
+
+    return run_to_end(reader.json(f"{out_dir}/batches").writeStream.foreachBatch(count).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/counters"), trigger)
 
 
 def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -100,53 +101,34 @@ def stream_client_counters(spark: SparkSession, folder: str, out_dir: str | None
     return current_view(spark, "stream_client_counters", out_dir)
 
 
-MATCH_WITHIN = "48 HOURS"
-
-
-def matched_arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Arriving lines with their orders, if both arrive within ``MATCH_WITHIN`` of each other.
-
-    Both feeds come in order of arrival, so their watermarks follow the latest
-    arrival closely. A line or order is kept until no partner can come any more; a
-    line then leaves as unmatched. Copies are dropped while the first one is kept,
-    and come too late after that.
-    """
-    def arrived(feed: DataFrame, key: str) -> DataFrame:
-        feed = feed.withColumn("at", F.col("ingested_at").cast("timestamp")).withWatermark("at", "1 second")
-        return feed.dropDuplicates([key, "at"])
-
-    lines = arrived(lines, "arrival_id").select(
-        "arrival_id", "order_id", "product_id", F.col("at").alias("line_at"))
-    orders = arrived(orders, "order_id").select(
-        F.col("order_id").alias("ordered"), F.col("user_id").alias("client_id"),
-        F.col("order_hour_of_day").alias("purchase_hour"), F.col("order_dow").alias("purchase_day"), F.col("at").alias("order_at"))
-    near = F.expr(f"order_at BETWEEN line_at - INTERVAL {MATCH_WITHIN} AND line_at + INTERVAL {MATCH_WITHIN}")
-    return lines.join(orders, (F.col("order_id") == F.col("ordered")) & near, "left").select(
-        "arrival_id", "order_id", "product_id", F.col("ordered").isNotNull().alias("matched"),
-        "client_id", "purchase_hour", "purchase_day")
+MATCH_WITHIN = 48 * 3600 * 1_000_000
 
 
 def run_match_line_arrivals(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
                             trigger: dict | None = None):
-    """Append matched and unmatched lines to parts of their own of the table ``lines``."""
-    found = matched_arrivals(*[feed_stream(spark, folder, n, files_per_trigger) for n in ("line_arrivals", "shop_orders")])
-    return run_to_end(found.writeStream.outputMode("append").format("parquet").partitionBy("matched")
-                      .option("path", f"{out_dir}/lines").option("checkpointLocation", f"{out_dir}/_checkpoints/lines"), trigger)
+    """Write matched and unmatched lines to parts of their own of the table ``lines``.
+
+    Both feeds come in order of arrival, so a line is set aside as unmatched once
+    orders arrive that are more than ``MATCH_WITHIN`` microseconds later.
+    """
+    lines = feed_stream(spark, folder, "line_arrivals", files_per_trigger)
+    orders = _order_fields(feed_stream(spark, folder, "shop_orders", files_per_trigger))
+    lines = lines.select("arrival_id", "order_id", "product_id", arrival(lines).alias("line_at"))
+    return MatchedLines(out_dir, MATCH_WITHIN).sink(lines, orders, trigger)
 
 
 def stream_match_line_arrivals(spark: SparkSession, folder: str, out_dir: str | None = None,
                                files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Arriving order lines with their orders, or set aside if the order doesn't come in time.
 
-    Lines that still wait when the feeds end are added as unmatched; the job
+    Lines that still wait when the feeds end are shown as unmatched; the job
     itself keeps waiting for their orders when it goes on.
     """
     out_dir = _job_dir(spark, "line_arrivals", out_dir)
     run_match_line_arrivals(spark, folder, out_dir, files_per_trigger, trigger)
-    done = _appended(spark, f"{out_dir}/lines", _ARRIVALS).select(*[c.split()[0] for c in _ARRIVALS.split(", ")])
-    waiting = read_feed(spark, folder, "line_arrivals").dropDuplicates(["arrival_id"]).join(done, "arrival_id", "left_anti")
-    return done.unionByName(waiting.select("arrival_id", "order_id", "product_id", F.lit(False).alias("matched")),
-                            allowMissingColumns=True)
+    return MatchedLines(out_dir).current(spark).select(
+        "arrival_id", "order_id", "product_id", F.coalesce("matched", F.lit(False)).alias("matched"),
+        "client_id", "purchase_hour", "purchase_day")
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -247,9 +229,7 @@ _ORDERS = ("order_id bigint, user_id bigint, eval_set string, order_number int,
            "order_dow int, order_hour_of_day int, days_since_prior_order double, "
            "store_id bigint, payment_method string, placed_at timestamp_ntz, "
            "ingested_at timestamp_ntz")
-_BASKET_LINES = "basket_id bigint, product_id bigint, client_id bigint, purchase_hour int, purchase_day int"
-_ARRIVALS = ("arrival_id bigint, order_id bigint, product_id bigint, matched boolean, client_id bigint, "
-             "purchase_hour int, purchase_day int")
+_COUNTERS = "client bigint, orders bigint, products bigint"
 _LATE = ("order_id bigint, store_id bigint, placed_at timestamp_ntz, "
          "ingested_at timestamp_ntz, delay_seconds bigint")
 
@@ -269,9 +249,10 @@ def current_view(spark: SparkSession, job: str, out_dir: str) -> DataFrame:
     wanted.
     """
     if job == "stream_basket_lines":
-        return _appended(spark, f"{out_dir}/lines", _BASKET_LINES)
+        return MatchedLines(out_dir).current(spark).select(
+            F.col("order_id").alias("basket_id"), "product_id", "client_id", "purchase_hour", "purchase_day")
     if job == "stream_client_counters":
-        return LatestTable(f"{out_dir}/counters", ["client"]).read(spark, "client bigint, orders bigint, products bigint")
+        return LatestTable(f"{out_dir}/counters", ["client"]).read(spark, _COUNTERS)
     if job == "stream_dedupe_orders":
         return _appended(spark, f"{out_dir}/orders", _ORDERS)
     if job == "stream_late_orders":

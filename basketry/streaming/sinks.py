@@ -89,23 +89,25 @@ class LatestTable:
                           .foreachBatch(self.write_batch)
                           .option("checkpointLocation", checkpoint), trigger)
 
-    def _snapshot(self, spark: SparkSession) -> int | None:
+    def _snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
         try:
             row = (spark.read.schema("upto long").json(f"{self.path}/_snapshot_log")
-                   .agg(F.max("upto").alias("upto")).first())
+                   .where(F.lit(True) if before is None else F.col("upto") < before).agg(F.max("upto").alias("upto")).first())
         except AnalysisException:
             return None
         return row["upto"]
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
         """Current rows: per key, the row written by the latest batch.
 
         Reads the latest snapshot (see :meth:`compact`) and only the batches
-        written after it.
+        written after it. With ``before``, the rows are those before that batch.
         """
-        upto = self._snapshot(spark)
+        upto = self._snapshot(spark, before)
         try:
             history = spark.read.parquet(self.path)
+            if before is not None:
+                history = history.where(F.col("batch") < F.lit(before))
             if upto is not None:
                 history = history.where(F.col("batch") > F.lit(upto))
         except AnalysisException:

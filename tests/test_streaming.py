@@ -146,3 +146,8 @@ def test_sink_compacts_on_its_own(spark, sf0001, tmp_path):
     assert table._snapshot(spark) == 2
     got = sorted(tuple(r) for r in table.read(spark, "k long, v long").collect())
     assert got == [(1, 11), (2, 21), (3, 30)]
+
+
+@pytest.mark.parametrize("run", [streams.run_basket_lines, streams.run_client_counters])
+def test_lines_and_orders_take_no_stream_state(spark, sf0001, tmp_path, run):
+    assert not run(spark, sf0001, str(tmp_path / "out")).recentProgress[-1]["stateOperators"]
