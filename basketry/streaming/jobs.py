@@ -41,7 +41,10 @@ def _order_fields(orders: DataFrame) -> DataFrame:
 
 def run_basket_lines(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None,
                      trigger: dict | None = None):
-    """Append each order line to the matched part of the table ``lines`` once its order is there too."""
+    """Append each order line to the matched part of the table ``lines`` once its order is there too.
+
+    Lines that wait are written again with each batch until their order comes.
+    """
     prior, train = (feed_stream(spark, folder, name, files_per_trigger).select("order_id", "product_id")
                     for name in ("order_lines_prior", "order_lines_train"))
     orders = _order_fields(feed_stream(spark, folder, "shop_orders", files_per_trigger))
