@@ -46,3 +46,22 @@ def test_matches_across_a_stop_and_keeps_no_old_state(spark, sf0001, scratch_dir
         F.col("ingested_at") >= F.lit(dt.datetime(2026, 12, 28)).cast("timestamp_ntz")).count() for n in ("line_arrivals", "shop_orders")]
     assert kept <= 2 * sum(latest) + 50
     assert spark.read.parquet(f"{out}/lines/matched=false").count() > 0
+
+
+def test_lines_before_any_order_still_find_theirs(spark, scratch_dir):
+    """A line waits alone in the first batch; its order comes with later lines."""
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    def deliver(lines, orders):
+        for name, rows, ddl in (("line_arrivals", lines, "arrival_id long, order_id long, product_id long, at string"),
+                                ("shop_orders", orders, "order_id long, user_id long, order_dow int, order_hour_of_day int, "
+                                                        "days_since_prior_order double, at string")):
+            spark.createDataFrame(rows, ddl).withColumn("ingested_at", F.expr("CAST(at AS timestamp_ntz)")).drop("at").coalesce(
+                1).write.mode("append").parquet(f"{source}/{name}.parquet")
+    deliver([(1, 7, 3, "2026-01-01 00:00:00"), (2, 8, 3, "2026-01-01 00:00:00")], [])
+    assert {r["matched"] for r in streams.stream_match_line_arrivals(spark, source, out).collect()} == {False}
+    deliver([(3, 7, 4, "2026-01-04 00:00:00"), (3, 7, 4, "2026-01-04 00:00:00")],
+            [(7, 5, 1, 9, None, "2026-01-03 00:00:00"), (8, 5, 1, 9, None, "2026-01-03 00:00:01")])
+    query = streams.run_match_line_arrivals(spark, source, out)
+    assert not query.recentProgress[-1]["stateOperators"]
+    got = {r["arrival_id"]: r["matched"] for r in streams.stream_match_line_arrivals(spark, source, out).collect()}
+    assert got == {1: True, 2: False, 3: True}
