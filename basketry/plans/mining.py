@@ -2,7 +2,7 @@
 
 Transactions are the baskets of clients in the rule-based RFM segments
 (:func:`basketry.plans.segments.fixed_segments`). They are saved once per
-job and every mining pass reads them back, so FP-growth's several passes do
+job and every mining pass reads them back, so several passes do
 not recompute the joins behind them.
 """
 

@@ -166,3 +166,19 @@ def test_rules_within_learned_segments_match_brute_force(spark, sf0001, scratch_
         assert {frozenset(r["items"]): r["freq"] for r in itemsets if r["segment"] == segment} == expected
         assert {(tuple(r["antecedent"]), tuple(r["consequent"])): (norm(r["confidence"]), norm(r["lift"]), norm(r["support"]))
                 for r in rules.where(F.col("segment") == segment).collect()} == brute_rules(expected, len(baskets), confidence)
+
+
+def test_segments_larger_than_a_block_match_brute_force(spark, monkeypatch):
+    import random
+    from basketry.operators import patterns
+    monkeypatch.setattr(patterns, "BLOCK", 50)
+    rng = random.Random(2)
+    rows = [(i, i % 2, [f"item{j}" for j in range(8) if rng.random() < 0.1 * (j + 1)]) for i in range(500)]
+    itemsets, rules = M.mine_segments(spark.createDataFrame(rows, "basket_id long, segment int, items array<string>"),
+                                      thresholds={1: (0.2, 0.6)}, default=(0.05, 0.3))
+    for segment, (support, confidence) in ((0, (0.05, 0.3)), (1, (0.2, 0.6))):
+        baskets = [frozenset(items) for _, s, items in rows if s == segment]
+        expected = brute_itemsets(baskets, support)
+        assert {frozenset(r["items"]): r["freq"] for r in itemsets.where(F.col("segment") == segment).collect()} == expected
+        assert {(tuple(r["antecedent"]), tuple(r["consequent"])): (norm(r["confidence"]), norm(r["lift"]), norm(r["support"]))
+                for r in rules.where(F.col("segment") == segment).collect()} == brute_rules(expected, len(baskets), confidence)
