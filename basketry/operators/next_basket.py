@@ -55,7 +55,8 @@ def candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFra
 def predict(rows: DataFrame, folds: int = 3) -> DataFrame:
     """``rows`` of :func:`candidates` as (client, order_id, product_id, bought, probability).
 
-    Without known baskets of other shoppers the probability is a half.
+    Without known baskets of other shoppers the probability is a half. Digits that depend
+    on the order in which Spark adds up the rows are rounded off.
     """
     data = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select(
         "client", "order_id", "product_id", "bought", F.col("bought").cast("double").alias("label"), "features",
@@ -65,9 +66,9 @@ def predict(rows: DataFrame, folds: int = 3) -> DataFrame:
     for fold in range(folds):
         own = data.filter(F.col("fold") == fold)
         if sum(n for f, n in known.items() if f != fold):
-            model = LogisticRegression(regParam=1e-4, probabilityCol="chances").fit(
+            model = LogisticRegression(regParam=1e-4, tol=1e-10, probabilityCol="chances").fit(
                 data.filter((F.col("fold") != fold) & F.col("label").isNotNull()))
-            own = model.transform(own).withColumn("probability", vector_to_array("chances")[1])
+            own = model.transform(own).withColumn("probability", F.round(vector_to_array("chances")[1], 7))
         else:
             own = own.withColumn("probability", F.lit(0.5))
         own = own.select("client", "order_id", "product_id", "bought", "probability")
