@@ -41,12 +41,13 @@ def basket_lines(prior: DataFrame, train: DataFrame, orders: DataFrame
     A left join from the lines: the row count equals the line count, a line
     of an unknown order keeps NULL order fields, and orders without lines do
     not appear. Orders are de-duplicated on ``order_id`` first, so a
-    re-delivered order cannot multiply its lines.
+    re-delivered order cannot multiply its lines. Each task looks its lines up
+    in a hash table of its orders, so the lines are never sorted.
     """
     o = distinct_orders(orders, ("order_id", "user_id", "order_hour_of_day",
                                  "order_dow"))
     return (_lines(prior, train)
-            .join(o, "order_id", "left")
+            .join(o.hint("shuffle_hash"), "order_id", "left")
             .select(F.col("order_id").alias("basket_id"), "product_id",
                     F.col("user_id").alias("client_id"),
                     F.col("order_hour_of_day").alias("purchase_hour"),
