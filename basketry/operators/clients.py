@@ -121,16 +121,22 @@ def client_weekday_pivot(rollup: DataFrame) -> DataFrame:
 def order_facts(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
     """One row per distinct order: its fields and its line counts.
 
-    Lines are counted per order first, then joined to the de-duplicated
-    orders; both sides are aggregates on ``order_id``, so the join needs no
-    further shuffle. Orders without lines keep ``lines`` NULL.
+    Orders and lines are stacked and grouped on ``order_id`` once: a task then
+    holds one entry per order, where a join would hold and sort both sides.
+    Copies of an order are equal, so their maximum is any one of them. Orders
+    without lines have ``lines`` and ``products`` NULL.
     """
-    per_order = (prior.select("order_id", "product_id")
-                 .unionByName(train.select("order_id", "product_id"))
-                 .groupBy("order_id")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.count("product_id").alias("products")))
-    return distinct_orders(orders, ORDER_FIELDS).join(per_order, "order_id", "left")
+    fields = [c for c in ORDER_FIELDS if c != "order_id"]
+    lines = (prior.select("order_id", "product_id")
+             .unionByName(train.select("order_id", "product_id"))
+             .where(F.col("order_id").isNotNull())
+             .select("order_id", F.lit(1).alias("line"), F.col("product_id").isNotNull().cast("int").alias("product")))
+    return (orders.select(*ORDER_FIELDS, F.lit(True).alias("ordered"))
+            .unionByName(lines, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(*[F.max(c).alias(c) for c in fields], F.max("ordered").alias("ordered"),
+                 F.sum("line").alias("lines"), F.sum("product").alias("products"))
+            .where("ordered").drop("ordered"))
 
 
 _HOUR_SUMS = ["orders", "complete_orders", "gap_sum", "baskets", "hour_products", "lines", *WEEKDAYS]

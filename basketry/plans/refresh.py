@@ -46,7 +46,7 @@ def apply_delivery(spark: SparkSession, folder: str, orders: DataFrame, prior: D
     new = materialize(delivered if known is None else delivered.join(known, "order_id", "left_anti"))
     if known is None or not new.isEmpty():
         ids = new.select("order_id")
-        lines = [feed if known is None else feed.join(ids, "order_id", "left_semi")
+        lines = [feed if known is None else feed.join(ids.hint("shuffle_hash"), "order_id", "left_semi")
                  for feed in (f.select("order_id", "product_id") for f in (prior, train))]
 
         def write(path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import curation
+from basketry.operators import clients, curation
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +26,11 @@ def test_basket_lines_are_looked_up_unsorted(feeds):
     assert "ShuffledHashJoin" in _plan(lines)
     assert sorted(map(str, lines.select("basket_id", "product_id", "client_id").collect())) == [
         f"Row(basket_id={b}, product_id={p}, client_id={c})" for b, p, c in ((1, 7, 5), (1, 7, 5), (1, None, 5), (3, None, None), (4, 7, None))]
+
+
+def test_order_facts_group_orders_and_lines_at_once(feeds):
+    orders, prior, train = feeds
+    facts = clients.order_facts(orders, prior, train)
+    assert "Join" not in _plan(facts)
+    got = {r.order_id: (r.user_id, r.order_hour_of_day, r.days_since_prior_order, r.lines, r.products) for r in facts.collect()}
+    assert got == {1: (5, 9, 3.0, 3, 2), 2: (5, None, None, None, None), 3: (None, 8, 1.0, 1, 0)}
