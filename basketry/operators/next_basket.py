@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from basketry.functions.lineage import materialize
 from basketry.operators.segmentation import fold_of
@@ -32,24 +32,33 @@ def candidates(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFra
 
     ``bought`` is NULL for orders whose lines aren't known.
     """
-    known = distinct_orders(orders, ("order_id", "user_id", "eval_set", "placed_at")).filter("user_id IS NOT NULL")
-    past = known.filter("eval_set = 'prior'").select("order_id", F.col("user_id").alias("client"), "placed_at")
-    targets = known.filter("eval_set IN ('train', 'test')").select(
-        "order_id", F.col("user_id").alias("client"), "eval_set", F.col("placed_at").alias("ordered_at"))
-    bought_before = prior.filter("product_id IS NOT NULL").select("order_id", "product_id").distinct()
-    habits = materialize(bought_before.join(past, "order_id").groupBy("client", "product_id").agg(
-        F.count("*").alias("times"), F.max("placed_at").alias("last_at")))
-    clients = past.groupBy("client").agg(F.count("*").alias("past_orders"))
-    general = habits.join(clients, "client").groupBy("product_id").agg(
-        _log_odds(F.sum("times"), F.sum("past_orders")).alias("general_rate"))
-    in_basket = train.select("order_id", "product_id").distinct().withColumn("found", F.lit(True))
-    days = F.greatest(F.lit(0), F.date_diff("ordered_at", "last_at"))
-    return (habits.join(clients, "client").join(targets, "client").join(general, "product_id")
-            .join(in_basket, ["order_id", "product_id"], "left").select(
-                "client", "order_id", "product_id",
-                F.when(F.col("eval_set") == "train", F.coalesce("found", F.lit(False))).alias("bought"),
-                _log_odds(F.col("times"), F.col("past_orders")).alias("own_rate"), F.log1p(days).alias("days_since"),
-                F.log1p("past_orders").alias("past_orders"), "general_rate"))
+    orders = orders.where("user_id IS NOT NULL").select(
+        "order_id", F.col("user_id").alias("client"), F.to_date("placed_at").alias("day"), "eval_set",
+        (F.col("eval_set") == "train").alias("known"))
+    past = distinct_orders(orders.where("eval_set = 'prior'"), ("order_id", "client", "day"))
+    # There are far fewer orders than lines, so each line gets its client's number of past orders through its order.
+    past = past.join(past.groupBy("client").agg(F.count("*").alias("past_orders")), "client")
+    baskets = train.groupBy("order_id").agg(F.collect_set("product_id").alias("basket"))
+    targets = distinct_orders(orders.where("eval_set IN ('train', 'test')"), ("order_id", "client", "day", "known")).join(
+        baskets, "order_id", "left").withColumnRenamed("day", "ordered_on").withColumn(
+        "first", F.col("order_id").eqNullSafe(F.min("order_id").over(Window.partitionBy("client"))))
+    # Lines are dealt out twice, by order and by client; all that needs them together happens there.
+    bought_before = prior.where("product_id IS NOT NULL").select("order_id", "product_id").repartition("order_id").distinct()
+    found = F.coalesce(F.array_contains("basket", F.col("product_id")), F.lit(False))
+    habits = materialize(
+        bought_before.join(past.hint("shuffle_hash"), "order_id").drop("order_id").repartition("client")
+        .groupBy("client", "product_id").agg(
+            F.count("*").alias("times"), F.max("day").alias("last_on"), F.max("past_orders").alias("past_orders"))
+        .join(targets.hint("shuffle_hash"), "client", "left").select(
+            "client", "order_id", "product_id", "times", "past_orders", "known", "first",
+            F.when(F.col("known"), found).alias("bought"),
+            F.greatest(F.lit(0), F.date_diff("ordered_on", "last_on")).alias("days")))
+    # A client with several latest orders has a row for each, and counts once.
+    general = materialize(habits.where("coalesce(first, true)").groupBy("product_id").agg(
+        _log_odds(F.sum("times"), F.sum("past_orders")).alias("general_rate")))
+    return habits.where("known IS NOT NULL").join(general, "product_id").select(
+        "client", "order_id", "product_id", "bought", _log_odds(F.col("times"), F.col("past_orders")).alias("own_rate"),
+        F.log1p("days").alias("days_since"), F.log1p("past_orders").alias("past_orders"), "general_rate")
 
 
 def predict(rows: DataFrame, folds: int = 3) -> DataFrame:
@@ -58,9 +67,11 @@ def predict(rows: DataFrame, folds: int = 3) -> DataFrame:
     Without known baskets of other shoppers the probability is a half. Digits that depend
     on the order in which Spark adds up the rows are rounded off.
     """
-    data = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select(
+    # Plain columns repeat few values and take far less room than vectors, which are put together on reading.
+    saved = materialize(rows.select("client", "order_id", "product_id", "bought", *FEATURES))
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(saved).select(
         "client", "order_id", "product_id", "bought", F.col("bought").cast("double").alias("label"), "features",
-        fold_of(F.col("client"), folds).alias("fold")))
+        fold_of(F.col("client"), folds).alias("fold"))
     known = {r["fold"]: r["count"] for r in data.filter("label IS NOT NULL").groupBy("fold").count().collect()}
     out = None
     for fold in range(folds):

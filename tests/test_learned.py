@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,23 @@ def test_exact_quartiles_within_groups(spark):
             expected.append((group, c, rank(0.25), rank(0.5), rank(0.75)))
     got, expected = spark_rows(found.select("g", "column", "p25", "p50", "p75")), rows_of(expected)
     assert got == expected, diff(got, expected)
+
+
+def test_a_client_with_two_latest_orders_counts_once_in_general_rates(spark):
+    orders = [(1, 1, "prior", 1), (2, 1, "prior", 2), (3, 1, "train", 9), (4, 1, "test", 12), (5, 2, "prior", 1), (6, 3, "prior", 1)]
+    orders = spark.createDataFrame(orders + orders[:3], "order_id long, user_id long, eval_set string, day int").withColumn(
+        "placed_at", F.expr("make_timestamp_ntz(2026, 1, day, 23, 0, 0)"))
+    lines = lambda *rows: spark.createDataFrame(rows, "order_id long, product_id long")
+    rows = next_basket.candidates(orders, lines((1, 7), (1, 7), (2, 7), (2, 8), (5, 7), (6, 8), (2, None)), lines((3, 8), (3, None)))
+    got = {(r.order_id, r.product_id): (r.bought, round(math.expm1(r.days_since)), round(math.exp(r.general_rate), 6)) for r in rows.collect()}
+    assert got == {(3, 7): (False, 7, 7.0), (3, 8): (True, 7, round(2.5 / 1.5, 6)),
+                   (4, 7): (None, 10, 7.0), (4, 8): (None, 10, round(2.5 / 1.5, 6))}
+
+
+def test_next_basket_candidates_move_the_lines_twice(spark):
+    """By order and by client; saved rows are not dealt out again."""
+    orders = spark.createDataFrame([(1, 1, "prior"), (2, 1, "train")], "order_id long, user_id long, eval_set string").withColumn(
+        "placed_at", F.expr("make_timestamp_ntz(2026, 1, order_id, 0, 0, 0)"))
+    lines = spark.createDataFrame([(1, 7)], "order_id long, product_id long")
+    plan = next_basket.candidates(orders, lines, lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
