@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import clients, curation
+from basketry.operators import clients, curation, mining
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +34,12 @@ def test_order_facts_group_orders_and_lines_at_once(feeds):
     assert "Join" not in _plan(facts)
     got = {r.order_id: (r.user_id, r.order_hour_of_day, r.days_since_prior_order, r.lines, r.products) for r in facts.collect()}
     assert got == {1: (5, 9, 3.0, 3, 2), 2: (5, None, None, None, None), 3: (None, 8, 1.0, 1, 0)}
+
+
+def test_item_sets_are_collected_in_every_partition(spark, feeds):
+    orders, prior, train = feeds
+    segments = spark.createDataFrame([(5, 1)], "client long, segment int")
+    names = spark.createDataFrame([(7, "tea")], "product_id long, item string")
+    baskets = mining.basket_items(mining.segmented_lines(prior, train, orders, segments), names)
+    assert baskets.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in baskets.collect()] == [(1, ["tea"], 2, 5, 1)]
