@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from basketry.operators import clients, curation, mining
+from basketry.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +46,15 @@ def test_item_sets_are_collected_in_every_partition(spark, feeds):
     baskets = mining.basket_items(mining.segmented_lines(prior, train, orders, segments), names)
     assert baskets.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [tuple(r) for r in baskets.collect()] == [(1, ["tea"], 2, 5, 1)]
+
+
+def test_end_to_end_job_deals_lines_by_basket_before_naming_items(spark, feeds, monkeypatch):
+    orders, prior, train = feeds
+    tables = {"lines": curation.basket_lines(prior, train, orders).coalesce(1), "clients": None,
+              "catalog": spark.createDataFrame([(7, "tea")], "product_id long, product_name string")}
+    monkeypatch.setattr(jobs, "load_or_build", lambda *a, **k: (tables, {}, True))
+    monkeypatch.setattr(jobs, "run_segmentation", lambda *a: SimpleNamespace(segments=None))
+    monkeypatch.setattr(jobs, "mine_learned_segments", lambda spark, lines, *a, **k: lines)
+    lines = jobs.retail_analytics_end_to_end(spark, "unused", "unused")
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lines.count() == 5
