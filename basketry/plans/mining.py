@@ -24,10 +24,15 @@ CONFIDENCE = 0.15
 
 
 def item_names(spark: SparkSession, folder: str, item_col: str = "product_name") -> DataFrame:
-    """(product_id, item), saved so that Spark plans joins with its actual size."""
+    """(product_id, item, common), saved so that Spark plans joins with its actual size.
+
+    ``common`` marks the products in the most order lines.
+    """
     source = (distinct_products(read_feed(spark, folder, "products")) if item_col == "product_name"
               else catalog(spark, folder))
-    return materialize(source.select("product_id", F.col(item_col).alias("item")))
+    prior, train = order_lines(spark, folder)
+    return M.mark_common(source.select("product_id", F.col(item_col).alias("item")), "product_id",
+                         prior.select("product_id").unionByName(train.select("product_id")).groupBy("product_id").count())
 
 
 def segmented_lines(spark: SparkSession, folder: str) -> DataFrame:

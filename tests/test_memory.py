@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import clients, curation, mining
 from basketry.plans import jobs
@@ -58,3 +59,26 @@ def test_end_to_end_job_deals_lines_by_basket_before_naming_items(spark, feeds,
     lines = jobs.retail_analytics_end_to_end(spark, "unused", "unused")
     assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert lines.count() == 5
+
+
+def test_common_products_and_clients_do_not_meet_in_one_task(spark):
+    lines = spark.createDataFrame([(b, p, 5) for b in range(200) for p in (7, 7, None, 8 + b % 3)],
+                                  "basket_id long, product_id long, client_id long")
+    names = spark.createDataFrame([(7, "tea"), (8, "milk"), (9, None)], "product_id long, item string")
+    segments = spark.createDataFrame([(5, None), (6, 1)], "client long, segment int")
+    marked = (mining.mark_common(names, "product_id", lines.groupBy("product_id").count()),
+              mining.mark_common(segments, "client", spark.createDataFrame([(5, 200)], "client long, count long")))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(before, ("-1", "false")):
+            spark.conf.set(key, value)
+        named = mining._look_up(lines, marked[0], "product_id", "item").where("product_id = 7")
+        baskets = mining.client_basket_items(lines, *marked)
+        for rows in (named, baskets):
+            assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        found = sorted(map(tuple, baskets.collect()))
+        assert found == sorted(map(tuple, mining.client_basket_items(lines, names, segments).collect()))
+        assert found[:2] == [(0, ["milk", "tea"], 3, 5, None), (1, ["tea"], 3, 5, None)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
