category_take_up_sequences: shuffle order lines less often

Symptom: On 0.11 GB of tables the query shuffled 753 MB and took 1102 CPU seconds a GB.
Evidence: Lines were shuffled by product, by order and category, by order and by client, each time with the category's name; finding the place of each first order sorted a client's orders again for every category.
Fix: A number stands for the category while lines go to their orders and then, as first orders, to their clients; doubles are no longer removed in between, as the earliest order is the same with them. Places come from rank().
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1520 -> 861 s, shuffle 7.44 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.37 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 671 MB; at 6 GB of input CPU 7905 -> 4315 s, shuffle 52.85 -> 34.98 GB, spill 2.53 -> 0.36 GB, read 11.40 -> 8.36 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 1645 -> 873 MB; with hot keys, at 1 GB of input CPU 1400 -> 728 s, shuffle 5.60 -> 3.19 GB, spill 0.00 -> 0.01 GB, read 1.71 -> 1.27 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 872 -> 810 MB.

@@ -9,20 +9,30 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.lineage import materialize
 from basketry.operators.patterns import frequent_patterns
 from basketry.sources.raw import distinct_orders
 
 
 def first_purchases(orders: DataFrame, prior: DataFrame, train: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(client, category, first_order): the order, as (placed_at, order_id), in which a client took up a category."""
+    """(client, category, first_order): the order, as (placed_at, order_id), in which a client took up a category.
+
+    A number stands for a category's name while lines are shuffled: once to their orders
+    and once, as first orders, to their clients.
+    """
+    named = catalog.where("category IS NOT NULL").select("product_id", "category")
+    numbers = materialize(named.select("category").distinct().withColumn("number", F.monotonically_increasing_id()))
+    # Saved, so that Spark knows its size and broadcasts it only while it is small.
+    numbered = materialize(named.join(numbers, "category").select("product_id", "number"))
     placed = distinct_orders(orders, ("order_id", "user_id", "placed_at")).where("user_id IS NOT NULL")
     lines = prior.select("order_id", "product_id").unionByName(train.select("order_id", "product_id"))
-    bought = lines.join(catalog.where("category IS NOT NULL").select("product_id", "category"), "product_id")
-    return bought.select("order_id", "category").distinct().join(placed, "order_id").groupBy(
-        F.col("user_id").alias("client"), "category").agg(F.min(F.struct("placed_at", "order_id")).alias("first_order"))
+    return (lines.join(numbered, "product_id").select("order_id", "number")
+            .join(placed.hint("shuffle_hash"), "order_id")
+            .groupBy(F.col("user_id").alias("client"), "number").agg(F.min(F.struct("placed_at", "order_id")).alias("first_order"))
+            .join(numbers, "number").select("client", "category", "first_order"))
 
 
 def take_up_sequences(firsts: DataFrame, share: float = 0.1) -> DataFrame:
@@ -39,12 +49,10 @@ def take_up_sequences(firsts: DataFrame, share: float = 0.1) -> DataFrame:
     # Sequences hold the categories' numbers, since names may be long.
     named = F.array(*[F.lit(n) for n in names])
     number = F.array_position(named, F.col("category")).cast("int")
-    steps = firsts.withColumn("category", number).where("category > 0").groupBy("client").agg(
-        F.collect_list(F.struct("first_order", "category")).alias("steps"))
-    orders = F.array_sort(F.array_distinct(F.transform("steps", lambda s: s["first_order"])))
-    rows = steps.withColumn("orders", orders).select(
-        F.lit(0).alias("segment"), F.col("steps.category").alias("items"),
-        F.transform("steps", lambda s: F.array_position("orders", s["first_order"]).cast("int")).alias("places"))
+    place = F.rank().over(Window.partitionBy("client").orderBy("first_order"))
+    steps = firsts.withColumn("category", number).where("category > 0").withColumn("place", place).groupBy("client").agg(
+        F.collect_list(F.struct("category", "place")).alias("steps"))
+    rows = steps.select(F.lit(0).alias("segment"), F.col("steps.category").alias("items"), F.col("steps.place").alias("places"))
     found = frequent_patterns(rows, {0: least}, ordered=True)
     return found.select(
         F.transform("pattern", lambda c: F.element_at(named, c)).alias("categories"), F.col("n").alias("clients"),

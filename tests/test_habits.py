@@ -66,6 +66,22 @@ def test_take_up_sequences(spark):
     assert take_up_sequences(firsts.limit(0)).isEmpty()
 
 
+def test_first_purchases_shuffle_lines_once_to_orders_and_once_to_clients(spark):
+    orders = spark.createDataFrame(
+        [(1, 5, "02"), (1, 5, "02"), (2, 5, "01"), (3, 5, "01"), (4, None, "01"), (5, 6, None), (6, 6, "01"), (7, 7, "01")],
+        "order_id long, user_id long, day string").select(
+        "order_id", "user_id", F.concat(F.lit("2026-03-"), "day").cast("timestamp_ntz").alias("placed_at"))
+    lines = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 3), (3, 2), (4, 1), (5, 4), (6, 4), (6, 5), (7, None), (8, 1)],
+                                  "order_id long, product_id long")
+    catalog = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "b"), (3, "e"), (4, ""), (5, None), (None, "a"), (None, "c")],
+                                    "product_id long, category string")
+    firsts = first_purchases(orders, lines, lines.limit(0), catalog)
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # lines, orders, first orders
+    assert sorted((r.client, r.category, r.first_order.order_id) for r in firsts.collect()) == [
+        (5, "a", 1), (5, "b", 2), (5, "e", 2), (6, "", 5)]
+
+
 def test_time_to_next_order_matches_a_hand_worked_table(spark):
     orders = [(1, 1, "01 09:00"), (2, 1, "01 23:00"), (3, 1, "04 08:00"), (3, 1, "04 08:00"),
               (4, 2, "02 10:00"), (5, 2, "05 09:00"), (6, 3, "08 10:00"), (7, None, "11 00:10")]
