@@ -160,3 +160,20 @@ def test_stopped_merge_keeps_previous_version(spark, sf0001, scratch_dir):
     assert sorted(current_shoppers(jobs.read_shopper_state(spark, table)).collect()) == first
     again = sorted(jobs.merge_shopper_table(spark, changes, table).collect())
     assert again == first
+
+
+def test_csv_curation_counts_each_saved_table_once(spark, tmp_path, monkeypatch):
+    feeds = {"shop_orders": "order_id,user_id,order_dow,order_hour_of_day,days_since_prior_order\n1,5,0,9,3.0\n1,5,0,9,3.0\n2,,1,8,\n",
+             "order_lines_prior": "order_id,product_id\n1,7\n1,7\n2,\n9,8\n", "order_lines_train": "order_id,product_id\n",
+             "products": 'product_id,product_name,aisle_id,department_id\n7,"",1,\n', "aisles": "aisle_id,aisle\n1,tea\n",
+             "departments": "department_id,department\n"}
+    for name, text in feeds.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    frame, counted = type(spark.range(1)), []
+    monkeypatch.setattr(frame, "count", lambda self, count=frame.count: counted.append(self.columns) or count(self))
+    found = {(r.table_name, r.column_name): (r.filled, r.distinct_values)
+             for r in jobs.curate_csv_folder(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert len(counted) == len(curated.CURATED_TABLES)
+    assert found["lines", "basket_id"] == (4, 3) and found["lines", "product_id"] == (3, 2)
+    assert found["clients", "client"] == (1, 1) and found["catalog", "product_name"] == (1, 1)
+    assert found["catalog", "department"] == (0, 0)
